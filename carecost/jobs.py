@@ -10,7 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from carecost.operators import cleaning, encounters
+from carecost.functions import columns as C
+from carecost.operators import cleaning, encounters, inference, models, profile
 from carecost.plans import marts, storage
 from carecost.sources.tables import load_tables
 
@@ -121,3 +122,426 @@ def _check_unique(df: DataFrame, key: str) -> None:
     dup = df.groupBy(key).count().filter(F.col("count") > 1).limit(1).count()
     if dup:
         raise ValueError(f"{key} is not unique in the result")
+
+
+# ------------------------------------------------------------- shared inputs
+
+EXPLORATION = "exploration_mart"
+MODELLING = "modelling_mart"
+PATIENT_YEAR = "patient_year_mart"
+
+
+def _exploration(spark: SparkSession, folder: str) -> DataFrame:
+    return marts.exploration_frame(load_tables(spark, folder))
+
+
+def _modelling(spark: SparkSession, folder: str) -> DataFrame:
+    return marts.modelling_frame(load_tables(spark, folder))
+
+
+def _patient_year(spark: SparkSession, folder: str) -> DataFrame:
+    return marts.patient_year_frame(load_tables(spark, folder))
+
+
+def _with_log(df: DataFrame, cost: str = "tot_bill") -> DataFrame:
+    return df.withColumn("log_bill", C.log_cost(F.col(cost)))
+
+
+DEMOGRAPHIC_FACTORS = ["gender_c", "resident_status_c", "race_c", "age_grp"]
+SYMPTOM_FACTORS = [*C.SYMPTOMS]
+
+
+# ------------------------------------------------------------------ profiles
+
+
+def resident_cost_minimum_slice(spark: SparkSession, folder: str) -> DataFrame:
+    """How mean admission cost differs by resident status (patients, admissions, mean cost)."""
+    t = load_tables(spark, folder)
+    totals = encounters.admission_totals(t.bill_id, t.bill_amount)
+    codes = cleaning.patient_dimension(t.demographics).select(F.col("patient_id").alias("d_pid"), "resident_status_c")
+    joined = totals.join(codes, F.col("patient_id") == F.col("d_pid"), "left").filter(F.col("resident_status_c").isNotNull())
+    return joined.groupBy("resident_status_c").agg(
+        F.count_distinct("patient_id").alias("n_patients"),
+        F.count(F.lit(1)).alias("n_admissions"),
+        F.avg(F.col("tot_bill").cast("double")).alias("mean_tot_bill"),
+    )
+
+
+def demographic_cost_profile(spark: SparkSession, folder: str) -> DataFrame:
+    """Per level of gender, residency, race and age group: distinct patients, rows and mean cost."""
+    p = profile.factor_profile(_exploration(spark, folder), DEMOGRAPHIC_FACTORS, "tot_bill")
+    return p.select("factor", "level", F.col("n_entities").alias("n_patients"), "n_rows", F.col("mean_value").alias("mean_tot_bill"))
+
+
+def clinical_cost_profile(spark: SparkSession, folder: str) -> DataFrame:
+    """Per level of history flags, history count and symptoms: distinct patients or admissions and mean cost."""
+    factors = ["no_med_hist", *C.HISTORY_CLEAN, "no_sym", *SYMPTOM_FACTORS]
+    entity_of = {f: "id_" for f in ["no_sym", *SYMPTOM_FACTORS]}
+    p = profile.factor_profile(_modelling(spark, folder), factors, "tot_bill", entity_of=entity_of)
+    return p.select("factor", "level", "n_entities", "n_rows", F.col("mean_value").alias("mean_tot_bill"))
+
+
+def stratified_cost_profile(spark: SparkSession, folder: str) -> DataFrame:
+    """Clinical cost profile within each age group, plus yearly encounters by age group."""
+
+    def strat(df: DataFrame, source: str, factors: list[str], cost: str) -> DataFrame:
+        long = profile.unpivot_factors(df.withColumn("__lb", C.log_cost(F.col(cost))), factors, ["age_grp", cost, "__lb"])
+        return long.filter(F.col("level").isNotNull()).groupBy("age_grp", "factor", "level").agg(
+            F.count(F.lit(1)).alias("n_rows"),
+            F.avg(F.col(cost).cast("double")).alias("mean_tot_bill"),
+            F.avg("__lb").alias("mean_log_bill"),
+        ).select(F.lit(source).alias("source"), "age_grp", "factor", "level", "n_rows", "mean_tot_bill", "mean_log_bill")
+
+    adm = strat(_modelling(spark, folder), "admission", [*C.HISTORY_CLEAN, *SYMPTOM_FACTORS], "tot_bill")
+    py = strat(_patient_year(spark, folder), "patient_year", ["no_enc"], "tot_bill_yr")
+    return adm.unionByName(py)
+
+
+def cost_share(spark: SparkSession, folder: str) -> DataFrame:
+    """Percent of all admission cost from admissions with history 1 or history 6."""
+    m = _modelling(spark, folder)
+    flags = ["medical_history_1", "medical_history_6"]
+    aggs = [F.sum(F.col("tot_bill").cast("double")).alias("__tot")]
+    for f in flags:
+        aggs += [
+            F.count(F.when(F.col(f) == 1, F.lit(1))).alias(f"n_{f}"),
+            F.sum(F.when(F.col(f) == 1, F.col("tot_bill").cast("double"))).alias(f"s_{f}"),
+        ]
+    row = m.agg(*aggs)
+    structs = [
+        F.struct(
+            F.lit(f).alias("flag"),
+            F.col(f"n_{f}").cast("long").alias("flagged_rows"),
+            F.when(F.col("__tot") != 0, F.lit(100.0) * F.coalesce(F.col(f"s_{f}"), F.lit(0.0)) / F.col("__tot")).alias("share_pct"),
+        )
+        for f in flags
+    ]
+    return row.select(F.explode(F.array(*structs)).alias("s")).select("s.*")
+
+
+def level_frequency(spark: SparkSession, folder: str) -> DataFrame:
+    """Rows and share of rows per level of the demographic factors and the BMI band."""
+    return profile.level_frequency(_modelling(spark, folder), [*DEMOGRAPHIC_FACTORS, "bmi_risk"])
+
+
+def global_means(spark: SparkSession, folder: str) -> DataFrame:
+    """Overall mean admission cost and mean BMI of the modelling mart."""
+    return _modelling(spark, folder).agg(
+        F.count(F.lit(1)).alias("n_rows"),
+        F.avg(F.col("tot_bill").cast("double")).alias("mean_tot_bill"),
+        F.avg(F.col("bmi").cast("double")).alias("mean_bmi"),
+    )
+
+
+def cohort_cost_summary(spark: SparkSession, folder: str, cohort: dict | None = None) -> DataFrame:
+    """Mean cost of a cohort given by equality filters (default: older Foreign admissions with history 1)."""
+    cohort = cohort or {"age_grp": 1, "foreigner": 1, "medical_history_1": 1}
+    m = _modelling(spark, folder)
+    cond = F.lit(True)
+    for col, val in cohort.items():
+        cond = cond & (F.col(col) == F.lit(val))
+    return m.filter(cond).agg(
+        F.count(F.lit(1)).alias("n_rows"),
+        F.count_distinct("patient_id").alias("n_patients"),
+        F.avg(F.col("tot_bill").cast("double")).alias("mean_tot_bill"),
+        F.avg(C.log_cost(F.col("tot_bill"))).alias("mean_log_bill"),
+    )
+
+
+def age_band_profile(spark: SparkSession, folder: str) -> DataFrame:
+    """Admission cost by the five-band age grouping."""
+    m = _exploration(spark, folder)
+    return m.groupBy(C.age_band(F.col("age_at_adm")).alias("age_band")).agg(
+        F.count(F.lit(1)).alias("n_rows"),
+        F.count_distinct("patient_id").alias("n_patients"),
+        F.avg(F.col("tot_bill").cast("double")).alias("mean_tot_bill"),
+        F.avg(C.log_cost(F.col("tot_bill"))).alias("mean_log_bill"),
+    )
+
+
+def monthly_cost_trend(spark: SparkSession, folder: str) -> DataFrame:
+    """Admissions, readmissions and cost per admission month (clinical calendar parts)."""
+    m = marts.exploration_frame(load_tables(spark, folder), extended=True)
+    return (
+        m.filter(F.col("yr_adm").isNotNull() & F.col("mth_adm").isNotNull())
+        .groupBy("yr_adm", "mth_adm")
+        .agg(
+            F.count(F.lit(1)).alias("n_admissions"),
+            F.count(F.when(F.col("readm30day") == 1, F.lit(1))).alias("n_readmissions"),
+            F.coalesce(F.sum("tot_bill"), F.lit(0)).cast("decimal(20,2)").alias("total_bill"),
+            F.avg(F.col("tot_bill").cast("double")).alias("mean_tot_bill"),
+            F.avg(F.col("los").cast("double")).alias("mean_los"),
+        )
+    )
+
+
+def distinct_patients(spark: SparkSession, folder: str) -> DataFrame:
+    """Exact number of patients and admissions in the exploration mart."""
+    return _exploration(spark, folder).agg(
+        F.count_distinct("patient_id").alias("n_patients"), F.count(F.lit(1)).alias("n_admissions")
+    )
+
+
+def mart_preview(spark: SparkSession, folder: str) -> DataFrame:
+    """First five admissions of the modelling mart by admission id."""
+    return _modelling(spark, folder).orderBy("id_").limit(5)
+
+
+def column_info(spark: SparkSession, folder: str) -> DataFrame:
+    """Type and non-NULL count of every exploration-mart column."""
+    return profile.column_info(_exploration(spark, folder))
+
+
+def mart_duplicate_rows(spark: SparkSession, folder: str) -> DataFrame:
+    """Rows repeating an earlier row in each mart, as a join fan-out check."""
+    t = load_tables(spark, folder)
+    parts = []
+    for name, frame in [
+        (EXPLORATION, marts.exploration_frame(t)),
+        (MODELLING, marts.modelling_frame(t)),
+        (PATIENT_YEAR, marts.patient_year_frame(t)),
+    ]:
+        parts.append(profile.duplicate_count(frame).select(F.lit(name).alias("mart"), "row_count", "duplicate_rows"))
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
+
+
+def mart_describe(spark: SparkSession, folder: str) -> DataFrame:
+    """Count, mean, deviation, min, exact quartiles and max of every numeric exploration-mart column and log cost."""
+    m = _with_log(_exploration(spark, folder))
+    cols = [c for c in m.columns if c != "patient_id"]
+    return profile.describe(m, cols)
+
+
+def distribution_histograms(spark: SparkSession, folder: str) -> DataFrame:
+    """Freedman-Diaconis histograms of cost, log cost and BMI."""
+    e = profile.histogram(_with_log(_exploration(spark, folder)), ["tot_bill", "log_bill"])
+    b = profile.histogram(_modelling(spark, folder), ["bmi"])
+    return e.unionByName(b)
+
+
+def cost_density(spark: SparkSession, folder: str) -> DataFrame:
+    """Gaussian kernel density curves of cost and log cost."""
+    return profile.kernel_density(_with_log(_exploration(spark, folder)), ["tot_bill", "log_bill"])
+
+
+def _box_input(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
+    e = profile.unpivot_factors(_with_log(_exploration(spark, folder)), DEMOGRAPHIC_FACTORS, ["log_bill"]).select(
+        "factor", F.lit(-1).alias("stratum"), "level", F.col("log_bill").alias("v")
+    )
+    py = _patient_year(spark, folder).select(
+        F.lit("no_enc").alias("factor"),
+        F.col("age_grp").alias("stratum"),
+        F.col("no_enc").alias("level"),
+        C.log_cost(F.col("tot_bill_yr")).alias("v"),
+    )
+    return e.filter(F.col("level").isNotNull()), py.filter(F.col("level").isNotNull() & F.col("stratum").isNotNull())
+
+
+def box_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Box-plot numbers of log cost per demographic level and per encounter count within age group."""
+    e, py = _box_input(spark, folder)
+    return profile.box_summary(e.unionByName(py), ["factor", "stratum", "level"], "v")
+
+
+def approx_box_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Box-plot numbers per demographic level with approximate quartiles, for very large marts."""
+    e, _ = _box_input(spark, folder)
+    return profile.box_summary(e, ["factor", "stratum", "level"], "v", approx=True)
+
+
+def group_points(spark: SparkSession, folder: str) -> DataFrame:
+    """A reproducible capped set of admissions per demographic level for point plots."""
+    return profile.group_points(_with_log(_exploration(spark, folder)), DEMOGRAPHIC_FACTORS, "id_", "log_bill", cap=500)
+
+
+def approx_distinct_patients(spark: SparkSession, folder: str) -> DataFrame:
+    """Approximate distinct billed patients overall and per admission year (HyperLogLog++)."""
+    bills = load_tables(spark, folder).bill_id
+    scoped = bills.select(
+        "patient_id",
+        F.explode(F.array(F.lit("all"), F.year("date_of_admission").cast("string"))).alias("scope"),
+    ).filter(F.col("scope").isNotNull())
+    return scoped.groupBy("scope").agg(F.approx_count_distinct("patient_id", 0.005).cast("double").alias("approx_patients"))
+
+
+def approx_cost_quantiles(spark: SparkSession, folder: str) -> DataFrame:
+    """Approximate percentiles of admission cost overall and per admission year."""
+    t = load_tables(spark, folder)
+    totals = encounters.admission_totals(t.bill_id, t.bill_amount).filter(F.col("tot_bill").isNotNull())
+    probs = [0.01, 0.05, 0.25, 0.5, 0.75, 0.95, 0.99]
+    scoped = totals.select(
+        F.col("tot_bill").cast("double").alias("v"),
+        F.explode(F.array(F.lit("all"), F.year("date_of_admission").cast("string"))).alias("scope"),
+    ).filter(F.col("scope").isNotNull())
+    agg = scoped.groupBy("scope").agg(F.count(F.lit(1)).alias("n"), F.percentile_approx("v", probs, 10000).alias("qs"))
+    return agg.select(
+        "scope", "n", F.posexplode("qs").alias("i", "value")
+    ).select("scope", F.element_at(F.array(*[F.lit(p) for p in probs]), F.col("i") + 1).alias("p"), "n", "value")
+
+
+# --------------------------------------------------------------- correlation
+
+_MEASURES = ["los", "yr_adm", "age_at_adm", "no_med_hist", "no_meds", "no_sym", "bmi", *C.LABS, "log_bill"]
+
+
+def trend_line(spark: SparkSession, folder: str) -> DataFrame:
+    """Least-squares trend lines of cost on stay, year, history and symptom counts, and of BMI on cost."""
+    e = inference.pair_moments(_exploration(spark, folder), [("los", "tot_bill"), ("yr_adm", "tot_bill")]).withColumn("source", F.lit(EXPLORATION))
+    m = inference.pair_moments(
+        _modelling(spark, folder), [("no_med_hist", "tot_bill"), ("no_sym", "tot_bill"), ("tot_bill", "bmi")]
+    ).withColumn("source", F.lit(MODELLING))
+    return inference.trend_line(e.unionByName(m)).select("x", "y", "source", "n", "slope", "intercept")
+
+
+def trend_band(spark: SparkSession, folder: str) -> DataFrame:
+    """95% confidence bands around the trend of cost on stay and of BMI on cost."""
+    a = inference.trend_band(_exploration(spark, folder), "los", "tot_bill")
+    b = inference.trend_band(_modelling(spark, folder), "tot_bill", "bmi")
+    return a.unionByName(b)
+
+
+def pearson_tests(spark: SparkSession, folder: str) -> DataFrame:
+    """Pearson r and two-sided p of cost against stay, year, history count, symptom count and BMI."""
+    e = inference.pair_moments(_exploration(spark, folder), [("los", "tot_bill"), ("yr_adm", "tot_bill")]).withColumn("source", F.lit(EXPLORATION))
+    m = inference.pair_moments(
+        _modelling(spark, folder), [("no_med_hist", "tot_bill"), ("no_sym", "tot_bill"), ("bmi", "tot_bill")]
+    ).withColumn("source", F.lit(MODELLING))
+    return inference.pearson_test(e.unionByName(m)).select("x", "source", "n", "r", "t", "p_value")
+
+
+def correlation_matrix(spark: SparkSession, folder: str) -> DataFrame:
+    """Pairwise-complete Pearson correlations among ten admission measures and log cost."""
+    return inference.correlation_matrix(_with_log(_exploration(spark, folder)), _MEASURES)
+
+
+def correlation_matrix_square(spark: SparkSession, folder: str) -> DataFrame:
+    """The correlation matrix laid out square."""
+    return inference.square_matrix(correlation_matrix(spark, folder), "x", "y", "r", _MEASURES).select("x", *_MEASURES)
+
+
+def shapiro_wilk_cost(spark: SparkSession, folder: str) -> DataFrame:
+    """Shapiro-Wilk normality of cost and of log cost."""
+    return inference.shapiro_wilk(_with_log(_exploration(spark, folder)), ["tot_bill", "log_bill"])
+
+
+# ---------------------------------------------------------------------- ANOVA
+
+_BINARY = [0, 1]
+_ANOVA_COLUMNS = "test, source, factor, stratum, k, n, df_between, df_within, f_stat, p_value"
+
+
+def _anova(df: DataFrame, source: str, specs, stratum_col: str | None = None) -> DataFrame:
+    res = inference.anova_tests(df, "log_bill", specs, stratum_col)
+    return res.withColumn("source", F.lit(source)).select(*[c.strip() for c in _ANOVA_COLUMNS.split(",")])
+
+
+def anova_oneway(spark: SparkSession, folder: str) -> DataFrame:
+    """One-way ANOVAs of log cost across hand-listed levels of demographic, encounter and history-count factors."""
+    e = _anova(
+        _with_log(_exploration(spark, folder)),
+        EXPLORATION,
+        [
+            ("gender_c", "gender_c", -1, [0, 1]),
+            ("resident_status_c", "resident_status_c", -1, [0, 1, 2]),
+            ("race_c", "race_c", -1, [1, 2, 3, 4]),
+            ("age_grp", "age_grp", -1, [0, 1]),
+        ],
+    )
+    m = _anova(_with_log(_modelling(spark, folder)), MODELLING, [("no_med_hist", "no_med_hist", -1, [0, 1, 2, 3, 4, 5])])
+    p = _anova(_with_log(_patient_year(spark, folder), "tot_bill_yr"), PATIENT_YEAR, [("no_enc", "no_enc", -1, [1, 2, 3])])
+    return e.unionByName(m).unionByName(p)
+
+
+def anova_screen(spark: SparkSession, folder: str) -> DataFrame:
+    """Two-level ANOVA of log cost for each history flag and symptom."""
+    specs = [("screen", f, -1, _BINARY) for f in [*C.HISTORY_CLEAN, *SYMPTOM_FACTORS]]
+    return _anova(_with_log(_modelling(spark, folder)), MODELLING, specs)
+
+
+def anova_stratified(spark: SparkSession, folder: str) -> DataFrame:
+    """ANOVA of log cost within each age group for encounters, history flags, symptoms and BMI band."""
+    specs = []
+    for s in (0, 1):
+        specs += [("stratified", f, s, _BINARY) for f in [*C.HISTORY_CLEAN, *SYMPTOM_FACTORS]]
+        specs.append(("stratified", "bmi_risk", s, [1, 2, 3, 4]))
+    m = _anova(_with_log(_modelling(spark, folder)), MODELLING, specs, "age_grp")
+    py_specs = [("stratified", "no_enc", 0, [1, 2]), ("stratified", "no_enc", 1, [1, 2, 3])]
+    p = _anova(_with_log(_patient_year(spark, folder), "tot_bill_yr"), PATIENT_YEAR, py_specs, "age_grp")
+    return m.unionByName(p)
+
+
+def significant_factors(spark: SparkSession, folder: str) -> DataFrame:
+    """Verdict per ANOVA: whether equal mean log cost is rejected at the 1% level."""
+    allv = anova_oneway(spark, folder).unionByName(anova_screen(spark, folder)).unionByName(anova_stratified(spark, folder))
+    return allv.select("test", "factor", "stratum", "f_stat", "p_value", (F.col("p_value") < 0.01).alias("reject"))
+
+
+def _tukey_input(spark: SparkSession, folder: str) -> DataFrame:
+    e = inference.long_values(_with_log(_exploration(spark, folder)), ["race_c"], "log_bill")
+    m = inference.long_values(_with_log(_modelling(spark, folder)), ["no_sym", "bmi_risk"], "log_bill")
+    return e.unionByName(m)
+
+
+def tukey_hsd(spark: SparkSession, folder: str) -> DataFrame:
+    """Tukey-Kramer pairwise comparisons of mean log cost across race, symptom count and BMI band."""
+    return inference.tukey_hsd(_tukey_input(spark, folder))
+
+
+def tukey_intervals(spark: SparkSession, folder: str) -> DataFrame:
+    """One simultaneous 95% interval per level of mean log cost."""
+    return inference.tukey_intervals(_tukey_input(spark, folder))
+
+
+# ---------------------------------------------------------------- chi-square
+
+EXPLORE_SET = ["gender_c", "resident_status_c", "race_c", *C.HISTORY_CLEAN, *C.MEDICATIONS, *SYMPTOM_FACTORS]
+PATIENT_YEAR_SET = [
+    "medical_history_1",
+    "medical_history_6",
+    "medical_history_7",
+    "medical_history_2_c",
+    "medical_history_3_c",
+    "medical_history_4",
+    "medical_history_5_c",
+    "bmi_high",
+    "age_grp",
+    "readm",
+    "resident_status_c",
+    "race_c",
+    "symptom_5",
+]
+MODELLING_SET = [c for c in PATIENT_YEAR_SET if c != "readm"] + ["symptom_4", "symptom_3", "symptom_2", "symptom_1"]
+
+
+def chi2_feature_matrix(spark: SparkSession, folder: str) -> DataFrame:
+    """Feature-selection chi-square and p-value for every ordered column pair of three column sets."""
+    t = load_tables(spark, folder)
+    parts = [
+        ("explore", marts.exploration_frame(t), EXPLORE_SET),
+        ("patient_year", marts.patient_year_frame(t), PATIENT_YEAR_SET),
+        ("modelling", marts.modelling_frame(t), MODELLING_SET),
+    ]
+    out = None
+    for name, frame, cols in parts:
+        res = inference.chi2_feature_scores(frame, cols).select(
+            F.lit(name).alias("column_set"), "feature", "class_col", "n", "chi2", "p_value"
+        )
+        out = res if out is None else out.unionByName(res)
+    return out
+
+
+def chi2_matrix_square(spark: SparkSession, folder: str) -> DataFrame:
+    """Exploration-set chi-square p-values laid out square (diagonal 0)."""
+    long = inference.chi2_feature_scores(_exploration(spark, folder), EXPLORE_SET)
+    names = spark.createDataFrame([(c,) for c in EXPLORE_SET], "feature string")
+    sq = inference.square_matrix(long, "feature", "class_col", "p_value", EXPLORE_SET)
+    full = names.join(sq, "feature", "left")
+    return full.select("feature", *[F.when(F.col("feature") == c, F.lit(0.0)).otherwise(F.col(c)).alias(c) for c in EXPLORE_SET])
+
+
+def chi2_independence_matrix(spark: SparkSession, folder: str) -> DataFrame:
+    """Pearson chi-square tests of independence for every unordered pair of the exploration set."""
+    return inference.chi2_independence(_exploration(spark, folder), EXPLORE_SET)
