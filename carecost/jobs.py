@@ -545,3 +545,200 @@ def chi2_matrix_square(spark: SparkSession, folder: str) -> DataFrame:
 def chi2_independence_matrix(spark: SparkSession, folder: str) -> DataFrame:
     """Pearson chi-square tests of independence for every unordered pair of the exploration set."""
     return inference.chi2_independence(_exploration(spark, folder), EXPLORE_SET)
+
+
+# -------------------------------------------------------------------- models
+
+_TREE_SCREEN_EXCLUDE = {"id_", "patient_id", "tot_bill", "age_grp"}
+SCREEN_FEATURES = [c for c in marts.EXPLORATION_COLUMNS if c not in _TREE_SCREEN_EXCLUDE]
+
+
+def _design(spark: SparkSession, folder: str) -> DataFrame:
+    return models.design_matrix(_modelling(spark, folder))
+
+
+def design_matrix(spark: SparkSession, folder: str) -> DataFrame:
+    """Design rows of the log-cost model: constant, the 14 predictors and log cost."""
+    return _design(spark, folder)
+
+
+def _fit(spark: SparkSession, folder: str):
+    design = _design(spark, folder).persist()
+    return design, models.fit_least_squares(design)
+
+
+def variance_inflation(spark: SparkSession, folder: str) -> DataFrame:
+    """Uncentred and centred variance inflation factors of the 14 predictors."""
+    return models.variance_inflation(spark, _design(spark, folder))
+
+
+def ols_coefficients(spark: SparkSession, folder: str) -> DataFrame:
+    """Least-squares coefficients of log cost with standard errors, t, p and 95% intervals."""
+    _, fit = _fit(spark, folder)
+    return models.coefficient_table(spark, fit)
+
+
+def ols_fit_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Fit statistics of the log-cost model."""
+    _, fit = _fit(spark, folder)
+    return models.fit_summary(spark, fit)
+
+
+def ols_diagnostics(spark: SparkSession, folder: str) -> DataFrame:
+    """Residual diagnostics of the log-cost model."""
+    design, fit = _fit(spark, folder)
+    return models.diagnostics(spark, design, fit)
+
+
+def ols_residuals(spark: SparkSession, folder: str) -> DataFrame:
+    """Fitted log cost, residual and expected cost per design row."""
+    design, fit = _fit(spark, folder)
+    return models.residuals(design, fit)
+
+
+def percent_effects(spark: SparkSession, folder: str) -> DataFrame:
+    """Each predictor's percent effect on admission cost."""
+    _, fit = _fit(spark, folder)
+    return models.percent_effects(models.coefficient_table(spark, fit))
+
+
+def cost_driver_effects(spark: SparkSession, folder: str) -> DataFrame:
+    """End-to-end: raw tables to the published modelling mart, the coefficient table and percent effects."""
+    mart = modelling_mart(spark, folder)
+    design = models.design_matrix(mart)
+    fit = models.fit_least_squares(design)
+    coefs = storage.replace_table(spark, models.coefficient_table(spark, fit), "ols_coefficients")
+    return models.percent_effects(coefs).select(
+        "feature", F.lit(fit.n).cast("long").alias("n"), "coef", "effect_pct", "effect_pct_rounded", "p_value"
+    )
+
+
+def _screen_rows(spark: SparkSession, folder: str) -> DataFrame:
+    m = _exploration(spark, folder)
+    ok = F.col("tot_bill") > 0
+    for f in SCREEN_FEATURES:
+        ok = ok & F.col(f).isNotNull()
+    return m.filter(ok).select(
+        "id_", *[F.col(f).cast("double").alias(f) for f in SCREEN_FEATURES], C.log_cost(F.col("tot_bill")).alias("log_bill")
+    )
+
+
+def _model_rows(spark: SparkSession, folder: str) -> DataFrame:
+    m = _modelling(spark, folder)
+    d = models.design_matrix(m)
+    return d.join(m.select("id_", F.col("tot_bill").cast("double").alias("tot_bill")), "id_")
+
+
+def _screen_tree(spark: SparkSession, folder: str):
+    rows = _screen_rows(spark, folder).persist()
+    model = models.fit_tree(rows, SCREEN_FEATURES, "log_bill", max_depth=30)
+    return rows, model
+
+
+def _model_tree(spark: SparkSession, folder: str):
+    rows = _model_rows(spark, folder).persist()
+    model = models.fit_tree(rows, models.PREDICTORS, "tot_bill", max_depth=14)
+    return rows, model
+
+
+def regression_tree_screen(spark: SparkSession, folder: str) -> DataFrame:
+    """Deepest squared-error tree of log cost on the 36 exploration features; the model is saved."""
+    rows, model = _screen_tree(spark, folder)
+    models.save_model(model, storage.table_location(spark, "regression_tree_screen_model"))
+    return models.score_tree(model, rows, SCREEN_FEATURES).select("id_", "leaf", "prediction")
+
+
+def regression_tree_model(spark: SparkSession, folder: str) -> DataFrame:
+    """Depth-14 squared-error tree of raw cost on the 14 binary predictors; the model is saved."""
+    rows, model = _model_tree(spark, folder)
+    models.save_model(model, storage.table_location(spark, "regression_tree_model_model"))
+    scored = models.score_tree(model, rows, models.PREDICTORS)
+    return scored.select("id_", models.cell_code(models.PREDICTORS).alias("cell"), "prediction")
+
+
+def tree_r2(spark: SparkSession, folder: str) -> DataFrame:
+    """Training R-squared of both trees."""
+    rows, model = _screen_tree(spark, folder)
+    a = models.r2_of(models.score_tree(model, rows, SCREEN_FEATURES), "log_bill", "screen")
+    rows2, model2 = _model_tree(spark, folder)
+    b = models.r2_of(models.score_tree(model2, rows2, models.PREDICTORS), "tot_bill", "model")
+    return a.unionByName(b)
+
+
+def tree_importances(spark: SparkSession, folder: str) -> DataFrame:
+    """Normalised impurity-decrease importance of each feature in both trees, ranked."""
+    _, model = _screen_tree(spark, folder)
+    _, model2 = _model_tree(spark, folder)
+    a = models.tree_importances(spark, model, SCREEN_FEATURES, "screen")
+    b = models.tree_importances(spark, model2, models.PREDICTORS, "model")
+    return a.unionByName(b)
+
+
+def tree_top_features(spark: SparkSession, folder: str, k: int = 15) -> DataFrame:
+    """The 15 most important features of the screening tree."""
+    _, model = _screen_tree(spark, folder)
+    imp = models.tree_importances(spark, model, SCREEN_FEATURES, "screen")
+    return imp.filter(F.col("rank") <= k).select("rank", "feature", "importance")
+
+
+def tree_segments(spark: SparkSession, folder: str) -> DataFrame:
+    """Leaf segments of the model tree: rule, size, mean and variance of cost."""
+    rows, model = _model_tree(spark, folder)
+    path = models.save_model(model, storage.table_location(spark, "regression_tree_model_model"))
+    scored = models.score_tree(model, rows, models.PREDICTORS)
+    stats = scored.groupBy("leaf").agg(
+        F.count(F.lit(1)).alias("n"), F.avg("tot_bill").alias("mean"), F.var_pop("tot_bill").alias("variance")
+    )
+    rules = models.leaf_rules(spark, path, models.PREDICTORS)
+    return stats.join(rules, "leaf", "left").select("leaf", "rule", "n", "mean", "variance")
+
+
+# ---------------------------------------------------------- end-to-end jobs
+
+
+def readmission_cost_by_encounters(spark: SparkSession, folder: str) -> DataFrame:
+    """Does yearly cost differ with the number of admissions in a year, overall and within age groups."""
+    mart = patient_year_mart(spark, folder)
+    specs = [("enc", "no_enc", -1, [1, 2, 3]), ("enc", "no_enc", 0, [1, 2]), ("enc", "no_enc", 1, [1, 2, 3])]
+    res = inference.anova_tests(_with_log(mart, "tot_bill_yr"), "log_bill", specs, "age_grp")
+    return res.select("stratum", "k", "n", "f_stat", "p_value", (F.col("p_value") < 0.01).alias("reject"))
+
+
+def raw_load_validation(spark: SparkSession, folder: str, fail_on_conflict: bool = True) -> DataFrame:
+    """Row counts, exact repeats, missing keys and conflicting keys of the four raw tables.
+
+    Raises when a key carries two different rows and ``fail_on_conflict`` is set.
+    """
+    from carecost.sources.tables import KEYS, SCHEMAS, read_raw
+
+    parts = []
+    for name in SCHEMAS:
+        raw = read_raw(spark, folder, name)
+        keys = KEYS[name]
+        groups = raw.groupBy(*raw.columns).agg(F.count(F.lit(1)).alias("__n"))
+        key_null = F.lit(False)
+        for k in keys:
+            key_null = key_null | F.col(k).isNull()
+        counts = groups.agg(
+            F.sum("__n").alias("row_count"),
+            (F.sum("__n") - F.count(F.lit(1))).alias("repeated_rows"),
+            F.sum(F.when(key_null, F.col("__n")).otherwise(0)).alias("null_key_rows"),
+        )
+        conflicts = groups.filter(~key_null).groupBy(*keys).count().filter(F.col("count") > 1).agg(F.count(F.lit(1)).alias("conflicting_keys"))
+        parts.append(
+            counts.join(conflicts, how="left").select(
+                F.lit(name).alias("table_name"),
+                F.coalesce("row_count", F.lit(0)).cast("long").alias("row_count"),
+                F.coalesce("repeated_rows", F.lit(0)).cast("long").alias("repeated_rows"),
+                F.coalesce("null_key_rows", F.lit(0)).cast("long").alias("null_key_rows"),
+                F.coalesce("conflicting_keys", F.lit(0)).cast("long").alias("conflicting_keys"),
+            )
+        )
+    report = parts[0]
+    for p in parts[1:]:
+        report = report.unionByName(p)
+    rows = report.collect()
+    bad = [r["table_name"] for r in rows if r["conflicting_keys"] > 0]
+    if bad and fail_on_conflict:
+        raise ValueError(f"keys carry conflicting rows in: {', '.join(bad)}")
+    return spark.createDataFrame(rows, report.schema)

@@ -9,15 +9,20 @@ single scan: factors are unpivoted and the test key is part of the grouping.
 from __future__ import annotations
 
 import math
+import sys
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark import cloudpickle
 from pyspark.sql import types as T
 
 from carecost.functions import distributions as D
 from carecost.operators.profile import rank_ranges
 
+# The Shapiro-Wilk UDFs below are shipped by value with their helpers.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 # ------------------------------------------------------------------ Pearson
 
 

@@ -219,15 +219,15 @@ def histogram(df: DataFrame, variables: Sequence[str], max_bins: int = 50, bucke
     """
     long = df.select(*[F.col(c).cast("double").alias(c) for c in variables]).unpivot([], list(variables), "variable", "v")
     long = long.filter(F.col("v").isNotNull())
-    stats = long.groupBy("variable").agg(F.count(F.lit(1)).alias("N"), F.min("v").alias("vmin"), F.max("v").alias("vmax"))
+    stats = long.groupBy("variable").agg(F.count(F.lit(1)).alias("__total"), F.min("v").alias("vmin"), F.max("v").alias("vmax"))
     qs = quantile_columns(long, ["variable"], "v", {0.25: "q1", 0.75: "q3"}, buckets)
     iqr = F.col("q3") - F.col("q1")
-    width = F.lit(2.0) * iqr * F.pow(F.col("N").cast("double"), F.lit(-1.0 / 3.0))
+    width = F.lit(2.0) * iqr * F.pow(F.col("__total").cast("double"), F.lit(-1.0 / 3.0))
     fd_bins = F.least(F.lit(max_bins).cast("double"), F.ceil(F.try_divide(F.col("vmax") - F.col("vmin"), width)).cast("double"))
     bins = F.greatest(
-        F.lit(1), F.when(iqr == 0, F.floor(F.sqrt(F.col("N").cast("double")))).otherwise(F.coalesce(fd_bins, F.lit(1.0))).cast("int")
+        F.lit(1), F.when(iqr == 0, F.floor(F.sqrt(F.col("__total").cast("double")))).otherwise(F.coalesce(fd_bins, F.lit(1.0))).cast("int")
     )
-    spec = stats.join(qs.drop("n"), "variable").select("variable", "N", "vmin", "vmax", bins.alias("bins"))
+    spec = stats.join(qs.drop("n"), "variable").select("variable", "__total", "vmin", "vmax", bins.alias("bins"))
     span = F.col("vmax") - F.col("vmin")
     idx = F.when(span == 0, F.col("bins")).otherwise(
         F.least(F.floor((F.col("v") - F.col("vmin")) / span * F.col("bins")).cast("int") + 1, F.col("bins"))
@@ -235,13 +235,13 @@ def histogram(df: DataFrame, variables: Sequence[str], max_bins: int = 50, bucke
     counts = long.join(F.broadcast(spec.select("variable", "vmin", "vmax", "bins")), "variable").groupBy("variable", idx.alias("bin")).agg(
         F.count(F.lit(1)).alias("cnt")
     )
-    grid = spec.select("variable", "N", "vmin", "vmax", "bins", F.explode(F.sequence(F.lit(1), F.col("bins"))).alias("bin"))
+    grid = spec.select("variable", "__total", "vmin", "vmax", "bins", F.explode(F.sequence(F.lit(1), F.col("bins"))).alias("bin"))
     lower = F.col("vmin") + (F.col("bin") - 1) * span / F.col("bins")
     upper = F.when(F.col("bin") == F.col("bins"), F.col("vmax")).otherwise(F.col("vmin") + F.col("bin") * span / F.col("bins"))
     out = grid.join(counts, ["variable", "bin"], "left").select(
-        "variable", "bin", lower.alias("lower"), upper.alias("upper"), F.coalesce(F.col("cnt"), F.lit(0)).cast("long").alias("n"), "N"
+        "variable", "bin", lower.alias("lower"), upper.alias("upper"), F.coalesce(F.col("cnt"), F.lit(0)).cast("long").alias("n"), "__total"
     )
-    density = F.when(F.col("upper") > F.col("lower"), F.col("n") / (F.col("N") * (F.col("upper") - F.col("lower"))))
+    density = F.when(F.col("upper") > F.col("lower"), F.col("n") / (F.col("__total") * (F.col("upper") - F.col("lower"))))
     return out.select("variable", "bin", "lower", "upper", "n", density.alias("density"))
 
 
@@ -255,23 +255,23 @@ def kernel_density(df: DataFrame, variables: Sequence[str], points: int = 100) -
     long = df.select(*[F.col(c).cast("double").alias(c) for c in variables]).unpivot([], list(variables), "variable", "v")
     long = long.filter(F.col("v").isNotNull())
     stats = long.groupBy("variable").agg(
-        F.count(F.lit(1)).alias("N"), F.stddev_samp("v").alias("sd"), F.min("v").alias("vmin"), F.max("v").alias("vmax")
+        F.count(F.lit(1)).alias("__total"), F.stddev_samp("v").alias("sd"), F.min("v").alias("vmin"), F.max("v").alias("vmax")
     )
-    stats = stats.filter((F.col("N") >= 2) & (F.col("sd") > 0))
-    h = F.col("sd") * F.pow(F.col("N").cast("double"), F.lit(-0.2))
-    spec = stats.select("variable", "N", h.alias("h"), "vmin", "vmax")
+    stats = stats.filter((F.col("__total") >= 2) & (F.col("sd") > 0))
+    h = F.col("sd") * F.pow(F.col("__total").cast("double"), F.lit(-0.2))
+    spec = stats.select("variable", "__total", h.alias("h"), "vmin", "vmax")
     lo = F.col("vmin") - 3 * F.col("h")
     hi = F.col("vmax") + 3 * F.col("h")
     grid = spec.select(
-        "variable", "N", "h", F.explode(F.sequence(F.lit(0), F.lit(points - 1))).alias("point"), lo.alias("lo"), hi.alias("hi")
-    ).select("variable", "N", "h", "point", (F.col("lo") + F.col("point") * (F.col("hi") - F.col("lo")) / F.lit(points - 1)).alias("x"))
+        "variable", "__total", "h", F.explode(F.sequence(F.lit(0), F.lit(points - 1))).alias("point"), lo.alias("lo"), hi.alias("hi")
+    ).select("variable", "__total", "h", "point", (F.col("lo") + F.col("point") * (F.col("hi") - F.col("lo")) / F.lit(points - 1)).alias("x"))
     vc = long.groupBy("variable", "v").agg(F.count(F.lit(1)).alias("c"))
     # The grid is bounded (points per variable), so it is broadcast to the value counts.
     pairs = vc.join(F.broadcast(grid), "variable")
     z = (F.col("x") - F.col("v")) / F.col("h")
     kern = F.col("c") * F.exp(-0.5 * z * z) / F.lit(math.sqrt(2 * math.pi))
-    dens = pairs.groupBy("variable", "point", "x", "N", "h").agg(F.sum(kern).alias("k"))
-    return dens.select("variable", "point", "x", (F.col("k") / (F.col("N") * F.col("h"))).alias("density"), F.col("h").alias("bandwidth"))
+    dens = pairs.groupBy("variable", "point", "x", "__total", "h").agg(F.sum(kern).alias("k"))
+    return dens.select("variable", "point", "x", (F.col("k") / (F.col("__total") * F.col("h"))).alias("density"), F.col("h").alias("bandwidth"))
 
 
 def box_summary(df: DataFrame, keys: Sequence[str], value: str, approx: bool = False, accuracy: int = 10000, buckets: int = DEFAULT_BUCKETS) -> DataFrame:
