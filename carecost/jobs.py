@@ -7,6 +7,9 @@ session's shared checkpoint folder and return the table as written.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -131,16 +134,24 @@ MODELLING = "modelling_mart"
 PATIENT_YEAR = "patient_year_mart"
 
 
+# Marts published by a running study, by data folder. While a study runs, its
+# steps read the written mart instead of rebuilding it from the raw tables.
+_PUBLISHED: dict[str, dict[str, DataFrame]] = {}
+
+
 def _exploration(spark: SparkSession, folder: str) -> DataFrame:
-    return marts.exploration_frame(load_tables(spark, folder))
+    published = _PUBLISHED.get(folder, {}).get(EXPLORATION)
+    return published if published is not None else marts.exploration_frame(load_tables(spark, folder))
 
 
 def _modelling(spark: SparkSession, folder: str) -> DataFrame:
-    return marts.modelling_frame(load_tables(spark, folder))
+    published = _PUBLISHED.get(folder, {}).get(MODELLING)
+    return published if published is not None else marts.modelling_frame(load_tables(spark, folder))
 
 
 def _patient_year(spark: SparkSession, folder: str) -> DataFrame:
-    return marts.patient_year_frame(load_tables(spark, folder))
+    published = _PUBLISHED.get(folder, {}).get(PATIENT_YEAR)
+    return published if published is not None else marts.patient_year_frame(load_tables(spark, folder))
 
 
 def _with_log(df: DataFrame, cost: str = "tot_bill") -> DataFrame:
@@ -403,6 +414,13 @@ def trend_band(spark: SparkSession, folder: str) -> DataFrame:
     return a.unionByName(b)
 
 
+def bootstrap_trend_band(spark: SparkSession, folder: str) -> DataFrame:
+    """Bootstrap 95% bands around the trend of cost on stay and of BMI on cost (1000 resamples)."""
+    a = inference.bootstrap_band(_exploration(spark, folder), "los", "tot_bill", key="id_")
+    b = inference.bootstrap_band(_modelling(spark, folder), "tot_bill", "bmi", key="id_")
+    return a.unionByName(b)
+
+
 def pearson_tests(spark: SparkSession, folder: str) -> DataFrame:
     """Pearson r and two-sided p of cost against stay, year, history count, symptom count and BMI."""
     e = inference.pair_moments(_exploration(spark, folder), [("los", "tot_bill"), ("yr_adm", "tot_bill")]).withColumn("source", F.lit(EXPLORATION))
@@ -742,3 +760,77 @@ def raw_load_validation(spark: SparkSession, folder: str, fail_on_conflict: bool
     if bad and fail_on_conflict:
         raise ValueError(f"keys carry conflicting rows in: {', '.join(bad)}")
     return spark.createDataFrame(rows, report.schema)
+
+
+# ------------------------------------------------------------------ studies
+
+
+@contextmanager
+def _publishing(spark: SparkSession, folder: str, builders: dict[str, Callable[[SparkSession, str], DataFrame]]):
+    """Publish the named marts once; steps run inside read the written tables."""
+    written = {name: build(spark, folder) for name, build in builders.items()}
+    _PUBLISHED[folder] = written
+    try:
+        yield written
+    finally:
+        _PUBLISHED.pop(folder, None)
+
+
+def _run_study(spark: SparkSession, folder: str, study: str, builders: dict, steps: dict) -> DataFrame:
+    """Publish the marts, run each step, write each step's result table and report what was written."""
+    report = []
+    with _publishing(spark, folder, builders) as written:
+        for name, df in written.items():
+            report.append((name, name, df.count(), storage.latest_version(spark, storage.table_location(spark, name))))
+        for step, job in steps.items():
+            table = f"{study}/{step}"
+            result = storage.replace_table(spark, job(spark, folder), table)
+            report.append((step, table, result.count(), storage.latest_version(spark, storage.table_location(spark, table))))
+    return spark.createDataFrame(report, "step string, result_table string, rows long, location string")
+
+
+def exploration_study(spark: SparkSession, folder: str) -> DataFrame:
+    """The exploration workflow as one job: build the exploration mart, profile it, test
+    normality and group differences, and screen drivers with correlations, chi-square
+    and a regression tree. Every step's result is written as a table; the job returns
+    one row per step with the table written and its row count.
+    """
+    steps = {
+        "mart_describe": mart_describe,
+        "distribution_histograms": distribution_histograms,
+        "demographic_cost_profile": demographic_cost_profile,
+        "box_summary": box_summary,
+        "shapiro_wilk_cost": shapiro_wilk_cost,
+        "pearson_tests": pearson_tests,
+        "anova_oneway": anova_oneway,
+        "anova_screen": anova_screen,
+        "significant_factors": significant_factors,
+        "tukey_hsd": tukey_hsd,
+        "correlation_matrix": correlation_matrix,
+        "chi2_feature_matrix": chi2_feature_matrix,
+        "chi2_independence_matrix": chi2_independence_matrix,
+        "tree_top_features": tree_top_features,
+    }
+    builders = {EXPLORATION: exploration_mart, MODELLING: modelling_mart}
+    return _run_study(spark, folder, "exploration_study", builders, steps)
+
+
+def modelling_study(spark: SparkSession, folder: str) -> DataFrame:
+    """The modelling workflow as one job: build the modelling and patient-year marts,
+    run the stratified tests, check collinearity, fit the log-cost model, derive
+    percent effects and cross-check with a regression tree. Every step's result is
+    written as a table; the job returns one row per step with its table and row count.
+    """
+    steps = {
+        "stratified_cost_profile": stratified_cost_profile,
+        "anova_stratified": anova_stratified,
+        "variance_inflation": variance_inflation,
+        "ols_coefficients": ols_coefficients,
+        "ols_fit_summary": ols_fit_summary,
+        "ols_diagnostics": ols_diagnostics,
+        "percent_effects": percent_effects,
+        "regression_tree_model": regression_tree_model,
+        "tree_segments": tree_segments,
+    }
+    builders = {MODELLING: modelling_mart, PATIENT_YEAR: patient_year_mart, EXPLORATION: exploration_mart}
+    return _run_study(spark, folder, "modelling_study", builders, steps)

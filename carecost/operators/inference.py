@@ -12,12 +12,13 @@ import math
 import sys
 from collections.abc import Sequence
 
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark import cloudpickle
 from pyspark.sql import types as T
 
 from carecost.functions import distributions as D
+from carecost.functions.distributions import norm_ppf, norm_sf
 from carecost.operators.profile import rank_ranges
 
 # The Shapiro-Wilk UDFs below are shipped by value with their helpers.
@@ -414,7 +415,7 @@ def _poly(coef: Sequence[float], x: float) -> float:
 
 
 def _normal_score(i: float, n: float) -> float:
-    return D.norm_ppf((i - 0.375) / (n + 0.25))
+    return norm_ppf((i - 0.375) / (n + 0.25))
 
 
 @F.pandas_udf(T.StructType([T.StructField("sm", T.DoubleType()), T.StructField("smm", T.DoubleType())]))
@@ -423,7 +424,7 @@ def _score_sums(start, count, n, value):
     import numpy as np
     import pandas as pd
 
-    inv = np.frompyfunc(D.norm_ppf, 1, 1)
+    inv = np.frompyfunc(norm_ppf, 1, 1)
     sm, smm = [], []
     for s, c, nn, v in zip(start, count, n, value):
         ranks = np.arange(int(s) + 1, int(s) + int(c) + 1, dtype=float)
@@ -511,7 +512,7 @@ def _sw_weights_and_p(n, sst, sum_mx, sum_mm, x1, x2, xn1, xn):
         sd = math.exp(_poly(_SW_SMALL_LOGSD, n))
         y = -math.log(gamma - math.log(1 - w))
         z = (y - mu) / sd
-    return w, D.norm_sf(z)
+    return w, norm_sf(z)
 
 
 @F.pandas_udf(T.StructType([T.StructField("w", T.DoubleType()), T.StructField("p", T.DoubleType())]))
@@ -525,3 +526,75 @@ def _sw_finish(n, sst, sum_mx, sum_mm, x1, x2, xn1, xn):
         ws.append(w)
         ps.append(p)
     return pd.DataFrame({"w": pd.Series(ws, dtype="float64"), "p": pd.Series(ps, dtype="float64")})
+
+
+# ----------------------------------------------------------- bootstrap band
+
+
+def _poisson_one(u):
+    """Poisson(1) draw from a uniform ``u`` by inverting the CDF (13 steps cover 1 - 1e-10)."""
+    cdf, term, expr = 0.0, math.exp(-1.0), None
+    for k in range(13):
+        cdf += term
+        term /= k + 1
+        expr = F.when(u < cdf, F.lit(k)) if expr is None else expr.when(u < cdf, F.lit(k))
+    return expr.otherwise(F.lit(13)).cast("double")
+
+
+def bootstrap_band(df: DataFrame, x: str, y: str, key: str, replicates: int = 1000, points: int = 100, seed: int = 222, level: float = 0.95) -> DataFrame:
+    """Percentile band of the least-squares line of ``y`` on ``x`` over bootstrap resamples.
+
+    Each row gets an independent Poisson(1) weight per replicate, drawn from a
+    hash of (key, replicate, seed), so resamples are reproducible and need no
+    shuffle of the rows: every replicate's weighted moments are summed in one
+    grouped aggregate (partial sums per task), and the band comes from the
+    replicate fits at 100 grid points.
+    """
+    xc, yc = F.col(x).cast("double"), F.col(y).cast("double")
+    rows = df.filter(xc.isNotNull() & yc.isNotNull()).select(F.col(key).alias("__k"), xc.alias("__x"), yc.alias("__y"))
+    full = rows.agg(
+        F.count(F.lit(1)).alias("n"),
+        F.avg("__x").alias("mx"),
+        F.avg("__y").alias("my"),
+        F.regr_sxx("__y", "__x").alias("sxx"),
+        F.regr_sxy("__y", "__x").alias("sxy"),
+        F.min("__x").alias("xmin"),
+        F.max("__x").alias("xmax"),
+    ).first()
+    if full["n"] is None or full["n"] < 3 or not full["sxx"]:
+        schema = "x_name string, y_name string, point int, x double, fit double, lower double, upper double, replicates int"
+        return df.sparkSession.createDataFrame([], schema)
+    mx, my = float(full["mx"]), float(full["my"])
+    slope = full["sxy"] / full["sxx"]
+    intercept = my - slope * mx
+    u = (F.xxhash64(F.col("__k"), F.col("b"), F.lit(seed)).bitwiseAND(F.lit((1 << 53) - 1))) / F.lit(float(1 << 53))
+    dx, dy = F.col("__x") - F.lit(mx), F.col("__y") - F.lit(my)
+    reps = rows.select("__k", "__x", "__y", F.explode(F.sequence(F.lit(0), F.lit(replicates - 1))).alias("b"))
+    reps = reps.withColumn("w", _poisson_one(u))
+    sums = reps.groupBy("b").agg(
+        F.sum("w").alias("sw"),
+        F.sum(F.col("w") * dx).alias("sx"),
+        F.sum(F.col("w") * dy).alias("sy"),
+        F.sum(F.col("w") * dx * dx).alias("sxx"),
+        F.sum(F.col("w") * dx * dy).alias("sxy"),
+    )
+    den = F.col("sw") * F.col("sxx") - F.col("sx") * F.col("sx")
+    bs = (F.col("sw") * F.col("sxy") - F.col("sx") * F.col("sy")) / den
+    fits = sums.filter(den > 0).select("b", "sw", "sx", "sy", bs.alias("bs"))
+    fits = fits.select("b", "bs", ((F.col("sy") - F.col("bs") * F.col("sx")) / F.col("sw")).alias("ba"))
+    xmin, xmax = float(full["xmin"]), float(full["xmax"])
+    grid_x = F.lit(xmin) + F.col("point") * F.lit((xmax - xmin) / (points - 1))
+    at = fits.select("b", "bs", "ba", F.explode(F.sequence(F.lit(0), F.lit(points - 1))).alias("point")).withColumn("x", grid_x)
+    at = at.withColumn("f", F.lit(my) + F.col("ba") + F.col("bs") * (F.col("x") - F.lit(mx)))
+    lo, hi = (1 - level) / 2, 1 - (1 - level) / 2
+    band = at.groupBy("point", "x").agg(F.percentile("f", [lo, hi]).alias("q"), F.count(F.lit(1)).cast("int").alias("replicates"))
+    return band.select(
+        F.lit(x).alias("x_name"),
+        F.lit(y).alias("y_name"),
+        F.col("point").cast("int").alias("point"),
+        "x",
+        (F.lit(intercept) + F.lit(slope) * F.col("x")).alias("fit"),
+        F.col("q")[0].alias("lower"),
+        F.col("q")[1].alias("upper"),
+        "replicates",
+    )
