@@ -19,7 +19,7 @@ from pyspark.sql import types as T
 
 from carecost.functions import distributions as D
 from carecost.functions.distributions import norm_ppf, norm_sf
-from carecost.operators.profile import rank_ranges
+from carecost.operators.profile import counted_moments, ranges_of_counts, value_counts
 
 # The Shapiro-Wilk UDFs below are shipped by value with their helpers.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -28,33 +28,30 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
 def pair_moments(df: DataFrame, pairs: Sequence[tuple[str, str]]) -> DataFrame:
-    """Pairwise-complete n, means and centred sums (Sxx, Syy, Sxy) per (x, y), in one aggregate."""
-    aggs = []
-    for i, (x, y) in enumerate(pairs):
-        xc, yc = F.col(x).cast("double"), F.col(y).cast("double")
-        aggs += [
-            F.regr_count(yc, xc).alias(f"n{i}"),
-            F.regr_avgx(yc, xc).alias(f"mx{i}"),
-            F.regr_avgy(yc, xc).alias(f"my{i}"),
-            F.regr_sxx(yc, xc).alias(f"sxx{i}"),
-            F.regr_syy(yc, xc).alias(f"syy{i}"),
-            F.regr_sxy(yc, xc).alias(f"sxy{i}"),
-        ]
-    row = df.agg(*aggs)
-    structs = [
-        F.struct(
-            F.lit(x).alias("x"),
-            F.lit(y).alias("y"),
-            F.col(f"n{i}").cast("long").alias("n"),
-            F.col(f"mx{i}").alias("mean_x"),
-            F.col(f"my{i}").alias("mean_y"),
-            F.col(f"sxx{i}").alias("sxx"),
-            F.col(f"syy{i}").alias("syy"),
-            F.col(f"sxy{i}").alias("sxy"),
-        )
-        for i, (x, y) in enumerate(pairs)
-    ]
-    return row.select(F.explode(F.array(*structs)).alias("m")).select("m.*")
+    """Pairwise-complete n, means and centred sums (Sxx, Syy, Sxy) per (x, y).
+
+    Each row is spread into one (pair, x, y) entry per pair and the moments come
+    from one aggregate grouped by pair: six functions per group instead of six
+    per pair keep the aggregate narrow enough for generated code, and partial
+    aggregation leaves one row per pair and task to shuffle.
+    """
+    pairs = list(pairs)
+    entries = F.array(
+        *[F.struct(F.lit(i).alias("pair"), F.col(x).cast("double").alias("x"), F.col(y).cast("double").alias("y")) for i, (x, y) in enumerate(pairs)]
+    )
+    long = df.select(F.explode(entries).alias("e")).select("e.*").filter(F.col("x").isNotNull() & F.col("y").isNotNull())
+    sums = long.groupBy("pair").agg(
+        F.count(F.lit(1)).alias("n"),
+        F.avg("x").alias("mean_x"),
+        F.avg("y").alias("mean_y"),
+        F.regr_sxx("y", "x").alias("sxx"),
+        F.regr_syy("y", "x").alias("syy"),
+        F.regr_sxy("y", "x").alias("sxy"),
+    )
+    names = df.sparkSession.createDataFrame([(i, x, y) for i, (x, y) in enumerate(pairs)], "pair int, x string, y string")
+    return names.join(sums, "pair", "left").select(
+        "x", "y", F.coalesce(F.col("n"), F.lit(0)).cast("long").alias("n"), "mean_x", "mean_y", "sxx", "syy", "sxy"
+    )
 
 
 def correlation_column(n="n", sxx="sxx", syy="syy", sxy="sxy"):
@@ -121,8 +118,13 @@ def correlation_matrix(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     pairs = [(a, b) for i, a in enumerate(columns) for b in columns[i:]]
     m = pair_moments(df, pairs).withColumn("r", correlation_column())
     m = m.withColumn("r", F.when((F.col("x") == F.col("y")) & F.col("r").isNotNull(), F.lit(1.0)).otherwise(F.col("r")))
-    mirrored = m.filter(F.col("x") != F.col("y")).select(F.col("y").alias("x"), F.col("x").alias("y"), "n", "r")
-    return m.select("x", "y", "n", "r").unionByName(mirrored)
+    # Each computed pair also fills its mirror cell, from the same single aggregate.
+    both = F.array(
+        F.struct(F.col("x").alias("x"), F.col("y").alias("y")),
+        F.struct(F.col("y").alias("x"), F.col("x").alias("y")),
+    )
+    cells = F.when(F.col("x") == F.col("y"), F.slice(both, 1, 1)).otherwise(both)
+    return m.select(F.explode(cells).alias("c"), "n", "r").select("c.x", "c.y", "n", "r")
 
 
 def square_matrix(long: DataFrame, row: str, col: str, value: str, order: Sequence[str], diagonal: float | None = None) -> DataFrame:
@@ -437,13 +439,13 @@ def _score_sums(start, count, n, value):
 def shapiro_wilk(df: DataFrame, variables: Sequence[str]) -> DataFrame:
     """Shapiro-Wilk W and p-value per variable, using all values.
 
-    Ranks come from ``rank_ranges`` (value-range buckets, no single-task
+    Ranks come from ``ranges_of_counts`` (value-range buckets, no single-task
     sort). Each distinct value's run of ranks is split into chunks of at most
     4096 ranks so a heavily repeated value spreads over many tasks.
     """
     long = df.select(*[F.col(c).cast("double").alias(c) for c in variables]).unpivot([], list(variables), "variable", "x")
-    long = long.filter(F.col("x").isNotNull())
-    ranges = rank_ranges(long, ["variable"], "x")
+    vc = value_counts(long, ["variable"], "x")
+    ranges = ranges_of_counts(vc, ["variable"], "x")
     chunks = ranges.select(
         "variable",
         "x",
@@ -464,7 +466,7 @@ def shapiro_wilk(df: DataFrame, variables: Sequence[str]) -> DataFrame:
     )
     edges = edge.groupBy("variable").agg(*[F.max(c).alias(c) for c in ["x1", "x2", "xn1", "xn"]])
     totals = sums.groupBy("variable").agg(F.sum("s.sm").alias("sum_mx"), F.sum("s.smm").alias("sum_mm"))
-    moments = long.groupBy("variable").agg(F.count(F.lit(1)).alias("n"), (F.var_pop("x") * F.count(F.lit(1))).alias("sst"))
+    moments = counted_moments(vc, ["variable"], "x").select("variable", "n", F.col("m2").alias("sst"))
     joined = moments.join(totals, "variable").join(edges, "variable")
     out = joined.select("variable", "n", "sst", "sum_mx", "sum_mm", "x1", "x2", "xn1", "xn").withColumn(
         "wp", _sw_finish("n", "sst", "sum_mx", "sum_mm", "x1", "x2", "xn1", "xn")

@@ -4,10 +4,12 @@ Plots are re-aimed as the tables a plot is drawn from. Every operator is a
 few grouped aggregates; factors are unpivoted so that one scan and one
 shuffle serve all of them.
 
-Exact quantiles never sort a whole group in one task. ``order_statistics``
-collapses repeated values first, cuts each group into value ranges at
-approximate quantiles, counts the ranges, and only ranks values inside the
-few ranges that hold the wanted positions.
+Exact quantiles never sort a whole group in one task. ``value_counts``
+collapses repeated values and materialises them once; the ranking then cuts
+each group into value ranges at approximate quantiles, counts the ranges,
+and only ranks values inside the few ranges that hold the wanted positions.
+Moments, histograms and box-plot tails are read from the same counts, so an
+operator runs its input plan once.
 """
 
 from __future__ import annotations
@@ -18,6 +20,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from carecost.plans import storage
+
 DEFAULT_BUCKETS = 512
 
 
@@ -82,8 +86,34 @@ def column_info(df: DataFrame, type_names: dict[str, str] | None = None) -> Data
 # ------------------------------------------------------------ order statistics
 
 
-def _value_counts(df: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
-    return df.filter(F.col(value).isNotNull()).groupBy(*keys, value).agg(F.count(F.lit(1)).alias("__c"))
+def value_counts(df: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
+    """Distinct non-NULL values of each group with their multiplicity ``__c``, materialised once.
+
+    Every later pass of an order statistic or a moment reads these rows, so the
+    input plan runs once, and repeated values (flags, codes, rounded amounts)
+    collapse to one row before any ranking.
+    """
+    vc = df.filter(F.col(value).isNotNull()).groupBy(*keys, value).agg(F.count(F.lit(1)).alias("__c"))
+    return storage.reuse(vc)
+
+
+def counted_moments(vc: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
+    """n, mean, min, max and centred sum of squares ``m2`` per group, from value counts.
+
+    The mean is taken first and the squares are centred on it (two passes over
+    the counts), which keeps the variance accurate for large, offset values.
+    """
+    keys = list(keys)
+    v = F.col(value).cast("double")
+    first = vc.groupBy(*keys).agg(
+        F.sum("__c").alias("n"), (F.sum(F.col("__c") * v) / F.sum("__c")).alias("mean"), F.min(v).alias("min"), F.max(v).alias("max")
+    )
+    second = (
+        vc.join(first.select(*keys, F.col("mean").alias("__mean")), keys)
+        .groupBy(*keys)
+        .agg(F.sum(F.col("__c") * (v - F.col("__mean")) * (v - F.col("__mean"))).alias("m2"))
+    )
+    return first.join(second, keys)
 
 
 def _bucketed(vc: DataFrame, keys: Sequence[str], value: str, buckets: int) -> DataFrame:
@@ -100,10 +130,15 @@ def rank_ranges(df: DataFrame, keys: Sequence[str], value: str, buckets: int = D
     Output: keys..., value, first_rank, last_rank, n (the group's non-NULL count).
     With ``wanted`` (keys..., __rank), only ranges containing a wanted rank are ranked.
     """
+    return ranges_of_counts(value_counts(df, keys, value), keys, value, buckets, wanted)
+
+
+def ranges_of_counts(vc: DataFrame, keys: Sequence[str], value: str, buckets: int = DEFAULT_BUCKETS, wanted: DataFrame | None = None) -> DataFrame:
+    """``rank_ranges`` over value counts from ``value_counts``."""
     keys = list(keys)
     if not keys:
         raise ValueError("rank_ranges needs at least one group key")
-    vc = _bucketed(_value_counts(df, keys, value), keys, value, buckets)
+    vc = _bucketed(vc, keys, value, buckets)
     per_bucket = vc.groupBy(*keys, "__b").agg(F.sum("__c").alias("__bc"))
     w = Window.partitionBy(*keys).orderBy("__b")
     wall = Window.partitionBy(*keys)
@@ -145,14 +180,20 @@ def quantiles(df: DataFrame, keys: Sequence[str], value: str, probs: Sequence[fl
     if not keys:
         one = quantiles(df.withColumn("__all", F.lit(0)), ["__all"], value, probs, buckets)
         return one.drop("__all")
-    counts = group_counts(df, keys, value)
+    return quantiles_of_counts(value_counts(df, keys, value), keys, value, probs, buckets)
+
+
+def quantiles_of_counts(vc: DataFrame, keys: Sequence[str], value: str, probs: Sequence[float], buckets: int = DEFAULT_BUCKETS) -> DataFrame:
+    """``quantiles`` over value counts from ``value_counts``."""
+    keys = list(keys)
+    counts = vc.groupBy(*keys).agg(F.sum("__c").alias("n"))
     plist = F.array(*[F.lit(float(p)) for p in probs])
     targets = counts.select(*keys, "n", F.explode(plist).alias("p")).select(
         *keys, "p", "n", ((F.col("n") - 1) * F.col("p")).alias("__pos")
     )
     targets = targets.select(*keys, "p", "n", "__pos", F.floor("__pos").cast("long").alias("__lo"), F.ceil("__pos").cast("long").alias("__hi"))
     wanted = targets.select(*keys, F.col("__lo").alias("__rank")).union(targets.select(*keys, F.col("__hi").alias("__rank"))).distinct()
-    ranges = rank_ranges(df, keys, value, buckets, wanted).drop("n")
+    ranges = ranges_of_counts(vc, keys, value, buckets, wanted).drop("n")
 
     def at(rank_col: str, alias: str) -> DataFrame:
         r = ranges.alias("r")
@@ -168,6 +209,11 @@ def quantiles(df: DataFrame, keys: Sequence[str], value: str, probs: Sequence[fl
     return out.select(*keys, "p", "n", q.alias("q"))
 
 
+def quantile_columns_of_counts(vc: DataFrame, keys: Sequence[str], value: str, names: dict[float, str], buckets: int = DEFAULT_BUCKETS) -> DataFrame:
+    """Exact quantiles from value counts, one column per probability."""
+    return _pivot_quantiles(quantiles_of_counts(vc, keys, value, list(names), buckets), keys, names)
+
+
 def quantile_columns(df: DataFrame, keys: Sequence[str], value: str, names: dict[float, str], buckets: int = DEFAULT_BUCKETS) -> DataFrame:
     """Exact quantiles laid out one column per probability (``names`` maps p to a column name)."""
     return _pivot_quantiles(quantiles(df, keys, value, list(names), buckets), keys, names)
@@ -184,14 +230,9 @@ def _pivot_quantiles(q: DataFrame, keys: Sequence[str], names: dict[float, str])
 def describe(df: DataFrame, columns: Sequence[str], buckets: int = DEFAULT_BUCKETS) -> DataFrame:
     """Count, mean, sample deviation, min, quartiles and max of each column (non-NULL values)."""
     long = df.select(*[F.col(c).cast("double").alias(c) for c in columns]).unpivot([], list(columns), "column_name", "v")
-    moments = long.groupBy("column_name").agg(
-        F.count("v").alias("n"),
-        F.avg("v").alias("mean"),
-        F.stddev_samp("v").alias("sd"),
-        F.min("v").alias("min"),
-        F.max("v").alias("max"),
-    )
-    qs = quantile_columns(long, ["column_name"], "v", {0.25: "q1", 0.5: "median", 0.75: "q3"}, buckets)
+    vc = value_counts(long, ["column_name"], "v")
+    moments = counted_moments(vc, ["column_name"], "v")
+    qs = quantile_columns_of_counts(vc, ["column_name"], "v", {0.25: "q1", 0.5: "median", 0.75: "q3"}, buckets)
     names = df.sparkSession.createDataFrame([(c,) for c in columns], "column_name string")
     return (
         names.join(moments, "column_name", "left")
@@ -200,7 +241,7 @@ def describe(df: DataFrame, columns: Sequence[str], buckets: int = DEFAULT_BUCKE
             "column_name",
             F.coalesce(F.col("n"), F.lit(0)).cast("long").alias("n"),
             "mean",
-            F.when(F.col("n") >= 2, F.col("sd")).alias("sd"),
+            F.when(F.col("n") >= 2, F.sqrt(F.col("m2") / (F.col("n") - 1))).alias("sd"),
             "min",
             "q1",
             "median",
@@ -218,9 +259,9 @@ def histogram(df: DataFrame, variables: Sequence[str], max_bins: int = 50, bucke
     open above, the last closed at both ends.
     """
     long = df.select(*[F.col(c).cast("double").alias(c) for c in variables]).unpivot([], list(variables), "variable", "v")
-    long = long.filter(F.col("v").isNotNull())
-    stats = long.groupBy("variable").agg(F.count(F.lit(1)).alias("__total"), F.min("v").alias("vmin"), F.max("v").alias("vmax"))
-    qs = quantile_columns(long, ["variable"], "v", {0.25: "q1", 0.75: "q3"}, buckets)
+    vc = value_counts(long, ["variable"], "v")
+    stats = vc.groupBy("variable").agg(F.sum("__c").alias("__total"), F.min("v").alias("vmin"), F.max("v").alias("vmax"))
+    qs = quantile_columns_of_counts(vc, ["variable"], "v", {0.25: "q1", 0.75: "q3"}, buckets)
     iqr = F.col("q3") - F.col("q1")
     width = F.lit(2.0) * iqr * F.pow(F.col("__total").cast("double"), F.lit(-1.0 / 3.0))
     fd_bins = F.least(F.lit(max_bins).cast("double"), F.ceil(F.try_divide(F.col("vmax") - F.col("vmin"), width)).cast("double"))
@@ -232,8 +273,9 @@ def histogram(df: DataFrame, variables: Sequence[str], max_bins: int = 50, bucke
     idx = F.when(span == 0, F.col("bins")).otherwise(
         F.least(F.floor((F.col("v") - F.col("vmin")) / span * F.col("bins")).cast("int") + 1, F.col("bins"))
     )
-    counts = long.join(F.broadcast(spec.select("variable", "vmin", "vmax", "bins")), "variable").groupBy("variable", idx.alias("bin")).agg(
-        F.count(F.lit(1)).alias("cnt")
+    # One spec row per variable column: a bound known when the plan is built.
+    counts = vc.join(F.broadcast(spec.select("variable", "vmin", "vmax", "bins")), "variable").groupBy("variable", idx.alias("bin")).agg(
+        F.sum("__c").alias("cnt")
     )
     grid = spec.select("variable", "__total", "vmin", "vmax", "bins", F.explode(F.sequence(F.lit(1), F.col("bins"))).alias("bin"))
     lower = F.col("vmin") + (F.col("bin") - 1) * span / F.col("bins")
@@ -253,9 +295,9 @@ def kernel_density(df: DataFrame, variables: Sequence[str], points: int = 100) -
     tables per variable (grid points times distinct values).
     """
     long = df.select(*[F.col(c).cast("double").alias(c) for c in variables]).unpivot([], list(variables), "variable", "v")
-    long = long.filter(F.col("v").isNotNull())
-    stats = long.groupBy("variable").agg(
-        F.count(F.lit(1)).alias("__total"), F.stddev_samp("v").alias("sd"), F.min("v").alias("vmin"), F.max("v").alias("vmax")
+    vc = value_counts(long, ["variable"], "v")
+    stats = counted_moments(vc, ["variable"], "v").select(
+        "variable", F.col("n").alias("__total"), F.sqrt(F.col("m2") / (F.col("n") - 1)).alias("sd"), F.col("min").alias("vmin"), F.col("max").alias("vmax")
     )
     stats = stats.filter((F.col("__total") >= 2) & (F.col("sd") > 0))
     h = F.col("sd") * F.pow(F.col("__total").cast("double"), F.lit(-0.2))
@@ -265,9 +307,8 @@ def kernel_density(df: DataFrame, variables: Sequence[str], points: int = 100) -
     grid = spec.select(
         "variable", "__total", "h", F.explode(F.sequence(F.lit(0), F.lit(points - 1))).alias("point"), lo.alias("lo"), hi.alias("hi")
     ).select("variable", "__total", "h", "point", (F.col("lo") + F.col("point") * (F.col("hi") - F.col("lo")) / F.lit(points - 1)).alias("x"))
-    vc = long.groupBy("variable", "v").agg(F.count(F.lit(1)).alias("c"))
     # The grid is bounded (points per variable), so it is broadcast to the value counts.
-    pairs = vc.join(F.broadcast(grid), "variable")
+    pairs = vc.withColumnRenamed("__c", "c").join(F.broadcast(grid), "variable")
     z = (F.col("x") - F.col("v")) / F.col("h")
     kern = F.col("c") * F.exp(-0.5 * z * z) / F.lit(math.sqrt(2 * math.pi))
     dens = pairs.groupBy("variable", "point", "x", "__total", "h").agg(F.sum(kern).alias("k"))
@@ -286,15 +327,17 @@ def box_summary(df: DataFrame, keys: Sequence[str], value: str, approx: bool = F
         qs = base.groupBy(*keys).agg(
             F.count(F.lit(1)).alias("n"), F.percentile_approx("v", [0.25, 0.5, 0.75], accuracy).alias("__q")
         ).select(*keys, "n", F.col("__q")[0].alias("q1"), F.col("__q")[1].alias("median"), F.col("__q")[2].alias("q3"))
+        rows = base.withColumn("__c", F.lit(1))
     else:
-        qs = quantile_columns(base, keys, "v", {0.25: "q1", 0.5: "median", 0.75: "q3"}, buckets)
+        rows = value_counts(base, keys, "v")
+        qs = quantile_columns_of_counts(rows, keys, "v", {0.25: "q1", 0.5: "median", 0.75: "q3"}, buckets)
     iqr = F.col("q3") - F.col("q1")
     fences = qs.select(*keys, "n", "q1", "median", "q3", (F.col("q1") - 1.5 * iqr).alias("lf"), (F.col("q3") + 1.5 * iqr).alias("uf"))
-    joined = base.join(fences.select(*keys, "lf", "uf"), keys)
+    joined = rows.join(fences.select(*keys, "lf", "uf"), keys)
     tails = joined.groupBy(*keys).agg(
         F.min(F.when(F.col("v") >= F.col("lf"), F.col("v"))).alias("lower_whisker"),
         F.max(F.when(F.col("v") <= F.col("uf"), F.col("v"))).alias("upper_whisker"),
-        F.count(F.when((F.col("v") < F.col("lf")) | (F.col("v") > F.col("uf")), F.lit(1))).alias("n_outliers"),
+        F.sum(F.when((F.col("v") < F.col("lf")) | (F.col("v") > F.col("uf")), F.col("__c")).otherwise(0)).cast("long").alias("n_outliers"),
     )
     return fences.join(tails, keys).select(*keys, "n", "q1", "median", "q3", "lower_whisker", "upper_whisker", "n_outliers")
 

@@ -90,3 +90,14 @@ def replace_table(spark: SparkSession, df: DataFrame, name: str, partition_by: l
     location = table_location(spark, name)
     path = write_table(df, location, partition_by)
     return spark.read.parquet(path)
+
+
+def reuse(df: DataFrame) -> DataFrame:
+    """Materialise ``df`` once in the shared checkpoint folder and cut its lineage.
+
+    Operators that make several passes over a reduced input call this so the
+    upstream plan (scans, joins, the first aggregate) runs once; a lost
+    executor then re-reads the written rows instead of re-running that plan.
+    """
+    shared_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
