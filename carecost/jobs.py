@@ -230,6 +230,26 @@ def cost_share(spark: SparkSession, folder: str) -> DataFrame:
     return row.select(F.explode(F.array(*structs)).alias("s")).select("s.*")
 
 
+def readmission_rate_by_factor(spark: SparkSession, folder: str) -> DataFrame:
+    """Per level of gender, residency, race and age group: admissions, 30-day readmissions, their
+    share in percent, and the mean cost of readmissions against the other admissions.
+
+    Readmissions that cost more than first visits point at follow-up care as a cost driver.
+    """
+    m = marts.exploration_frame(load_tables(spark, folder), extended=True)
+    long = profile.unpivot_factors(m, DEMOGRAPHIC_FACTORS, ["readm30day", "tot_bill"]).filter(F.col("level").isNotNull())
+    readm = F.coalesce(F.col("readm30day"), F.lit(0)) == 1
+    cost = F.col("tot_bill").cast("double")
+    n_readm = F.count(F.when(readm, F.lit(1)))
+    return long.groupBy("factor", "level").agg(
+        F.count(F.lit(1)).alias("n_admissions"),
+        n_readm.alias("n_readmissions"),
+        (F.lit(100.0) * n_readm / F.count(F.lit(1))).alias("readmission_pct"),
+        F.avg(F.when(readm, cost)).alias("mean_cost_readmission"),
+        F.avg(F.when(~readm, cost)).alias("mean_cost_other"),
+    )
+
+
 def level_frequency(spark: SparkSession, folder: str) -> DataFrame:
     """Rows and share of rows per level of the demographic factors and the BMI band."""
     return profile.level_frequency(_modelling(spark, folder), [*DEMOGRAPHIC_FACTORS, "bmi_risk"])

@@ -20,6 +20,7 @@ from pyspark.sql import types as T
 from carecost.functions import distributions as D
 from carecost.functions.distributions import norm_ppf, norm_sf
 from carecost.operators.profile import counted_moments, ranges_of_counts, value_counts
+from carecost.plans import storage
 
 # The Shapiro-Wilk UDFs below are shipped by value with their helpers.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -287,6 +288,9 @@ def tukey_intervals(long: DataFrame, alpha: float = 0.05) -> DataFrame:
 
 
 def _tukey_stats(moments: DataFrame, alpha: float) -> DataFrame:
+    # One row per factor level, read several times below: written once so the
+    # input plan runs once.
+    moments = storage.reuse(moments)
     w = Window.partitionBy("factor")
     stats = moments.select(
         "factor",

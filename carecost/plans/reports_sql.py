@@ -150,6 +150,16 @@ SELECT factor, level, count(DISTINCT patient_id) AS n_patients, count(*) AS n_ro
 FROM u WHERE level IS NOT NULL GROUP BY factor, level
 """
 
+READMISSION_RATE_BY_FACTOR_SQL = f"""
+WITH e AS ({EXPLORATION_MART_EXTENDED_SQL}),
+u AS ({_unpivot("e", _DEMOGRAPHIC, "coalesce(readm30day, 0) AS r, tot_bill")})
+SELECT factor, level, count(*) AS n_admissions, count(*) FILTER (WHERE r = 1) AS n_readmissions,
+  100.0 * count(*) FILTER (WHERE r = 1) / count(*) AS readmission_pct,
+  avg(CAST(tot_bill AS DOUBLE)) FILTER (WHERE r = 1) AS mean_cost_readmission,
+  avg(CAST(tot_bill AS DOUBLE)) FILTER (WHERE r <> 1) AS mean_cost_other
+FROM u WHERE level IS NOT NULL GROUP BY factor, level
+"""
+
 CLINICAL_COST_PROFILE_SQL = f"""
 WITH m AS ({MODELLING_MART_SQL}),
 u AS ({_unpivot("m", ["no_med_hist", *_HISTORIES], "patient_id AS entity, tot_bill")}
