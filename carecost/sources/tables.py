@@ -92,10 +92,13 @@ def read_raw(spark: SparkSession, folder: str, name: str) -> DataFrame:
 def dedupe(df: DataFrame, name: str) -> DataFrame:
     """Drop exact repeated rows of raw table ``name``.
 
-    Uses the table's key: rows equal in the key are copies, so this keeps one
-    of each distinct row and hash-partitions the result on the key.
+    Rows equal in the table's key are copies, so the rows are shuffled on the
+    key alone and repeats are removed inside each partition by a hash
+    aggregate over the whole row. The result stays hash-partitioned on the
+    key, which the following join on that key reuses, and the choice of the
+    kept row never depends on task order.
     """
-    return df.dropDuplicates(KEYS[name])
+    return df.repartition(*KEYS[name]).distinct()
 
 
 @dataclass(frozen=True)
