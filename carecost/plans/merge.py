@@ -39,7 +39,17 @@ def _semi(df: DataFrame, keys: DataFrame, pid: str = "patient_id", day: str = "d
 
 
 def _write_buckets(df: DataFrame, location: str) -> None:
-    df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("bucket").parquet(location)
+    """Rewrite the buckets present in ``df``, each by one task, so a bucket is one file.
+
+    Choose the bucket count so that one bucket fits a task at the table's size.
+    """
+    (
+        df.repartition("bucket")
+        .write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy("bucket")
+        .parquet(location)
+    )
 
 
 class StoredExplorationMart:
