@@ -22,7 +22,12 @@ from pyspark.sql import functions as F
 
 from carecost.plans import storage
 
-DEFAULT_BUCKETS = 512
+# Value-range buckets per group for exact ranking: sized so a bucket holds about
+# this many distinct values, within the bounds below. More buckets spread a
+# large group over more tasks; each distinct value is compared with every cut.
+VALUES_PER_BUCKET = 50_000
+MIN_BUCKETS = 8
+MAX_BUCKETS = 512
 
 
 def unpivot_factors(df: DataFrame, factors: Sequence[str], keep: Sequence[str], name: str = "factor", level: str = "level") -> DataFrame:
@@ -116,15 +121,22 @@ def counted_moments(vc: DataFrame, keys: Sequence[str], value: str) -> DataFrame
     return first.join(second, keys)
 
 
-def _bucketed(vc: DataFrame, keys: Sequence[str], value: str, buckets: int) -> DataFrame:
+def bucket_count(vc: DataFrame, keys: Sequence[str]) -> int:
+    """Buckets for the largest group of value counts: about VALUES_PER_BUCKET distinct values each."""
+    largest = vc.groupBy(*keys).agg(F.count(F.lit(1)).alias("__d")).agg(F.max("__d")).first()[0] or 0
+    return int(min(MAX_BUCKETS, max(MIN_BUCKETS, math.ceil(largest / VALUES_PER_BUCKET))))
+
+
+def _bucketed(vc: DataFrame, keys: Sequence[str], value: str, buckets: int | None) -> DataFrame:
     """Assign each distinct value a value-range bucket cut at approximate quantiles of its group."""
+    buckets = buckets or bucket_count(vc, keys)
     probs = [i / buckets for i in range(1, buckets)]
     cuts = vc.groupBy(*keys).agg(F.percentile_approx(F.col(value), probs, 10 * buckets).alias("__cuts"))
     joined = vc.join(cuts, list(keys), "inner")
     return joined.select(*keys, value, "__c", F.size(F.filter("__cuts", lambda c: c < F.col(value))).alias("__b"))
 
 
-def rank_ranges(df: DataFrame, keys: Sequence[str], value: str, buckets: int = DEFAULT_BUCKETS, wanted: DataFrame | None = None) -> DataFrame:
+def rank_ranges(df: DataFrame, keys: Sequence[str], value: str, buckets: int | None = None, wanted: DataFrame | None = None) -> DataFrame:
     """Distinct values of each group with the 0-based rank range they occupy in sorted order.
 
     Output: keys..., value, first_rank, last_rank, n (the group's non-NULL count).
@@ -133,7 +145,7 @@ def rank_ranges(df: DataFrame, keys: Sequence[str], value: str, buckets: int = D
     return ranges_of_counts(value_counts(df, keys, value), keys, value, buckets, wanted)
 
 
-def ranges_of_counts(vc: DataFrame, keys: Sequence[str], value: str, buckets: int = DEFAULT_BUCKETS, wanted: DataFrame | None = None) -> DataFrame:
+def ranges_of_counts(vc: DataFrame, keys: Sequence[str], value: str, buckets: int | None = None, wanted: DataFrame | None = None) -> DataFrame:
     """``rank_ranges`` over value counts from ``value_counts``."""
     keys = list(keys)
     if not keys:
@@ -171,7 +183,7 @@ def group_counts(df: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
     return base.groupBy(*keys).agg(F.count(F.lit(1)).alias("n")) if keys else base.agg(F.count(F.lit(1)).alias("n"))
 
 
-def quantiles(df: DataFrame, keys: Sequence[str], value: str, probs: Sequence[float], buckets: int = DEFAULT_BUCKETS) -> DataFrame:
+def quantiles(df: DataFrame, keys: Sequence[str], value: str, probs: Sequence[float], buckets: int | None = None) -> DataFrame:
     """Exact quantiles by linear interpolation at 0-based position (n-1)p.
 
     Output: keys..., p, n, q. Only groups with at least one value appear.
@@ -183,7 +195,7 @@ def quantiles(df: DataFrame, keys: Sequence[str], value: str, probs: Sequence[fl
     return quantiles_of_counts(value_counts(df, keys, value), keys, value, probs, buckets)
 
 
-def quantiles_of_counts(vc: DataFrame, keys: Sequence[str], value: str, probs: Sequence[float], buckets: int = DEFAULT_BUCKETS) -> DataFrame:
+def quantiles_of_counts(vc: DataFrame, keys: Sequence[str], value: str, probs: Sequence[float], buckets: int | None = None) -> DataFrame:
     """``quantiles`` over value counts from ``value_counts``."""
     keys = list(keys)
     counts = vc.groupBy(*keys).agg(F.sum("__c").alias("n"))
@@ -209,12 +221,12 @@ def quantiles_of_counts(vc: DataFrame, keys: Sequence[str], value: str, probs: S
     return out.select(*keys, "p", "n", q.alias("q"))
 
 
-def quantile_columns_of_counts(vc: DataFrame, keys: Sequence[str], value: str, names: dict[float, str], buckets: int = DEFAULT_BUCKETS) -> DataFrame:
+def quantile_columns_of_counts(vc: DataFrame, keys: Sequence[str], value: str, names: dict[float, str], buckets: int | None = None) -> DataFrame:
     """Exact quantiles from value counts, one column per probability."""
     return _pivot_quantiles(quantiles_of_counts(vc, keys, value, list(names), buckets), keys, names)
 
 
-def quantile_columns(df: DataFrame, keys: Sequence[str], value: str, names: dict[float, str], buckets: int = DEFAULT_BUCKETS) -> DataFrame:
+def quantile_columns(df: DataFrame, keys: Sequence[str], value: str, names: dict[float, str], buckets: int | None = None) -> DataFrame:
     """Exact quantiles laid out one column per probability (``names`` maps p to a column name)."""
     return _pivot_quantiles(quantiles(df, keys, value, list(names), buckets), keys, names)
 
@@ -227,7 +239,7 @@ def _pivot_quantiles(q: DataFrame, keys: Sequence[str], names: dict[float, str])
 # -------------------------------------------------------------- descriptions
 
 
-def describe(df: DataFrame, columns: Sequence[str], buckets: int = DEFAULT_BUCKETS) -> DataFrame:
+def describe(df: DataFrame, columns: Sequence[str], buckets: int | None = None) -> DataFrame:
     """Count, mean, sample deviation, min, quartiles and max of each column (non-NULL values)."""
     long = df.select(*[F.col(c).cast("double").alias(c) for c in columns]).unpivot([], list(columns), "column_name", "v")
     vc = value_counts(long, ["column_name"], "v")
@@ -251,7 +263,7 @@ def describe(df: DataFrame, columns: Sequence[str], buckets: int = DEFAULT_BUCKE
     )
 
 
-def histogram(df: DataFrame, variables: Sequence[str], max_bins: int = 50, buckets: int = DEFAULT_BUCKETS) -> DataFrame:
+def histogram(df: DataFrame, variables: Sequence[str], max_bins: int = 50, buckets: int | None = None) -> DataFrame:
     """Freedman-Diaconis histograms, one per variable column, empty bins included.
 
     Width 2 IQR N^(-1/3); bins = min(max_bins, ceil(range / width)), or
@@ -315,7 +327,7 @@ def kernel_density(df: DataFrame, variables: Sequence[str], points: int = 100) -
     return dens.select("variable", "point", "x", (F.col("k") / (F.col("__total") * F.col("h"))).alias("density"), F.col("h").alias("bandwidth"))
 
 
-def box_summary(df: DataFrame, keys: Sequence[str], value: str, approx: bool = False, accuracy: int = 10000, buckets: int = DEFAULT_BUCKETS) -> DataFrame:
+def box_summary(df: DataFrame, keys: Sequence[str], value: str, approx: bool = False, accuracy: int = 10000, buckets: int | None = None) -> DataFrame:
     """Quartiles, whiskers (last values within 1.5 IQR) and outlier count per group.
 
     ``approx`` uses ``percentile_approx`` quartiles (actual values of the
