@@ -41,6 +41,29 @@ def slices(batches: Iterable[pa.RecordBatch], rows: int = 256) -> Iterator[pa.Re
             yield batch.slice(start, rows)
 
 
+def whole_groups(batches: Iterable[pa.RecordBatch], key: str) -> Iterator[pa.RecordBatch]:
+    """Cut sorted batches anew so that no group of equal keys crosses a border."""
+    rest = None
+    for batch in batches:
+        if rest is not None:
+            batch = pa.concat_batches([rest, batch])
+        keys = batch.column(key)
+        if not len(keys):
+            continue
+        changes = np.flatnonzero(keys.to_numpy(zero_copy_only=False)[1:] != keys.to_numpy(zero_copy_only=False)[:-1])
+        last = int(changes[-1]) + 1 if len(changes) else 0
+        if last:
+            yield batch.slice(0, last)
+        rest = batch.slice(last)
+    if rest is not None:
+        yield rest
+
+
+def group_borders(keys: np.ndarray) -> np.ndarray:
+    """Starts of the runs of equal keys, and the end."""
+    return np.concatenate([[0], np.flatnonzero(keys[1:] != keys[:-1]) + 1, [len(keys)]])
+
+
 def split_words(text: str | None) -> list[bytes]:
     """UTF-8 words between ASCII white space, with A-Z lower-cased; none for a null text."""
     return text.encode("utf-8", "replace").lower().split() if text else []

@@ -23,7 +23,7 @@ from carecost.llm.tokens import tokenizer
 
 CAPACITY = 1024
 END = 2
-GROUPS = 256
+GROUPS = 2048
 #: Pieces shorter than this share of a sequence are packed last.
 SHORT = 1 / 8
 
