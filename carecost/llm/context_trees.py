@@ -10,6 +10,7 @@ prefix of the longer ones and sorted codes keep each context together.
 
 from __future__ import annotations
 
+from functools import cache
 from math import log, pi
 from typing import NamedTuple
 
@@ -19,13 +20,27 @@ BITS = 8
 BYTE = np.uint64(255)
 
 
-def log_gamma(x: np.ndarray) -> np.ndarray:
+def _stirling(x: np.ndarray) -> np.ndarray:
     """Logarithm of the gamma function for positive numbers, by Stirling's series eight steps up."""
     shift = sum(np.log(x + i) for i in range(8))
     y = x + 8
     return (y - 0.5) * np.log(y) - y + 0.5 * log(2 * pi) + 1 / (12 * y) - 1 / (360 * y**3) + 1 / (1260 * y**5) - shift
 
 
+@cache
+def _small_counts(plus: float) -> np.ndarray:
+    return _stirling(np.arange(1 << 14) + plus)
+
+
+def log_gamma(counts: np.ndarray, plus: float) -> np.ndarray:
+    """Logarithm of the gamma function at whole numbers plus a positive number."""
+    table = _small_counts(plus)
+    out = table[np.minimum(counts, len(table) - 1).astype(np.int64)]
+    large = counts >= len(table)
+    out[large] = _stirling(counts[large] + plus)
+    return out
+
+
 def summed(keys: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Distinct keys in ascending order and the sum of values of each."""
     order = np.argsort(keys, kind="stable")
@@ -58,9 +73,9 @@ def estimate(windows: np.ndarray, counts: np.ndarray) -> Estimates:
         gain = np.zeros(len(totals))
         if level:
             predicted *= (here + 0.5) / (above + 1)
-            gain += log_gamma(totals + 0.5) - 0.5 * log(pi)
+            gain += log_gamma(totals, 0.5) - 0.5 * log(pi)
         if level < BITS:
-            gain -= log_gamma(totals + 1)
+            gain -= log_gamma(totals, 1.0)
         evidence += np.bincount(owner[starts], gain, len(contexts))
         above = here
     seen = np.bincount(owner, counts, len(contexts)) > 0

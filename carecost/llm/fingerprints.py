@@ -140,7 +140,7 @@ def in_blocks_with_next(docs: DataFrame) -> DataFrame:
     return (
         dealt.withColumn("place", F.explode(places))
         .select("doc_id", "text", "place.block", "place.closes")
-        .repartitionByRange(count, "block")
+        .repartitionById(count, F.col("block"))
         .sortWithinPartitions("block", "closes", "doc_id", "text")
     )
 

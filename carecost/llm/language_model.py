@@ -139,23 +139,32 @@ def _shard_answers(depth: int):
 
 
 class _Table:
-    """Values by 64-bit key for many look-ups of known keys: a hash table with a sorted list behind it."""
+    """Values by 64-bit key for many look-ups of known keys.
+
+    A slot holds 32 bits of the key beside the value as a 32-bit float, so a look-up reads memory once. Keys that lose
+    their slot to another go to a further, smaller table.
+    """
 
     def __init__(self, keys: np.ndarray, values: np.ndarray):
-        order = np.argsort(keys)
-        self.keys, self.values = keys[order], values[order]
-        self.bits = max(8, int(4 * len(keys)).bit_length())
-        self.slots = np.zeros(1 << self.bits, np.int32)
-        self.slots[self._slot(self.keys)] = np.arange(len(keys))
+        self.shift = np.uint64(64 - max(14, int(3 * len(keys)).bit_length()))
+        slots, marks = self._hash(keys)
+        self.slots = np.zeros(1 << (64 - int(self.shift)), np.uint64)
+        self.slots[slots] = marks | values.astype(np.float32).view(np.uint32)
+        lost = (self.slots[slots] ^ marks) >> np.uint64(32) != 0
+        self.further = _Table(keys[lost], values[lost]) if lost.any() else None
 
-    def _slot(self, keys: np.ndarray) -> np.ndarray:
-        return (keys * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(64 - self.bits)
+    def _hash(self, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        keys = keys * np.uint64(0x9E3779B97F4A7C15)
+        return keys >> self.shift, (keys << np.uint64(24)) & np.uint64(0xFFFFFFFF00000000) | np.uint64(1 << 32)
 
     def __getitem__(self, keys: np.ndarray) -> np.ndarray:
-        places = self.slots[self._slot(keys)]
-        missed = np.flatnonzero(self.keys[places] != keys)
-        places[missed] = np.searchsorted(self.keys, keys[missed])
-        return self.values[places]
+        slots, marks = self._hash(keys)
+        found = self.slots[slots]
+        values = found.astype(np.uint32).view(np.float32)
+        if self.further is not None:
+            missed = np.flatnonzero((found ^ marks) >> np.uint64(32))
+            values[missed] = self.further[keys[missed]]
+        return values
 
 
 SCORES = "doc_id long, held_out boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double"
@@ -165,32 +174,39 @@ def _scoring(depth: int, short: ShortContexts, tokens: int, distinct: int):
     """Score a block's texts with the answers to its messages, which come first."""
     names = [part.split()[0] for part in SCORES.split(", ")]
 
+    def scored(rows: pa.RecordBatch, tables: list[_Table]) -> pa.RecordBatch:
+        words = [split_words(text) for text in rows.column("text").to_pylist()]
+        windows = [window_codes(own, depth) for own in words]
+        tokens_each, bytes_each = np.array([len(own) + 1 for own in words]), np.array(list(map(len, windows)))
+        counts = tables[WORDS][hash_words([word for own in words for word in (*own, END)])].astype(float)
+        starts = np.cumsum(tokens_each) - tokens_each
+        known = np.add.reduceat(counts > 0, starts, dtype=np.int64)
+        base = np.add.reduceat(counts, starts) - tokens_each * np.log10(tokens + distinct + 1)
+        chances = tables[WINDOWS][np.concatenate(windows)].astype(float)
+        total = np.add.reduceat(chances, np.cumsum(bytes_each) - bytes_each)
+        same = np.full(len(words), tokens)
+        return pa.RecordBatch.from_arrays(
+            [rows.column("doc_id"), rows.column("held_out"), *map(pa.array, (tokens_each, known, same, base, total))], names
+        )
+
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         current, parts, tables = None, [[], []], []
         for batch in slices(batches):
             blocks, kinds = batch.column("block").to_numpy(), batch.column("kind").to_numpy()
-            texts, out = [], []
-            for i in range(batch.num_rows):
-                if current != blocks[i]:
-                    current, parts, tables = blocks[i], [[], []], []
-                if kinds[i] <= WINDOWS:
+            borders = group_borders(blocks.astype(np.int64) * 2 + (kinds > WINDOWS)).tolist()
+            for start, end in zip(borders, borders[1:], strict=False):
+                if current != blocks[start]:
+                    current, parts, tables = blocks[start], [[], []], []
+                if kinds[start] > WINDOWS:
+                    if not tables:
+                        counted, mixed = ([np.concatenate(x) for x in zip(*own, strict=True)] for own in parts)
+                        chances = np.log10(short.probability(mixed[0], depth, mixed[1]))
+                        parts, tables = [[], []], [_Table(counted[0], np.log10(counted[1] + 1)), _Table(mixed[0], chances)]
+                    yield scored(batch.slice(start, end - start), tables)
+                    continue
+                for i in range(start, end):
                     keys, answers = (batch.column(c)[i].values.to_numpy() for c in ("keys", "answers"))
                     parts[kinds[i]].append((keys.view(np.uint64).copy(), answers.copy()))
-                    continue
-                if not tables:
-                    counted, mixed = ([np.concatenate(x) for x in zip(*own, strict=True)] for own in parts)
-                    parts = [[], []]
-                    chances = np.log10(short.probability(mixed[0], depth, mixed[1]))
-                    tables = [_Table(*counted), _Table(mixed[0], chances)]
-                words = split_words(batch.column("text")[i].as_py())
-                counts = tables[WORDS][hash_words([*words, END])]
-                base = float(np.log10((counts + 1) / (tokens + distinct + 1)).sum())
-                total = float(tables[WINDOWS][window_codes(words, depth)].sum())
-                texts.append(i)
-                out.append((len(counts), int((counts > 0).sum()), tokens, base, total))
-            if out:
-                kept = batch.take(pa.array(texts))
-                yield pa.RecordBatch.from_arrays([kept.column("doc_id"), kept.column("held_out"), *map(pa.array, zip(*out, strict=True))], names)
 
     return score
 
@@ -207,9 +223,9 @@ def score_documents(docs: DataFrame, held_out: Column, depth: int = DEPTH) -> Da
     blocks = max(1, count // 2)
     docs = docs.select(F.col("doc_id").cast("long"), "text", F.coalesce(held_out, F.lit(False)).alias("held_out"))
     docs = docs.withColumn("block", F.pmod(F.xxhash64("doc_id", F.octet_length("text")), F.lit(blocks)).cast("int"))
-    dealt = docs.select("text", (~F.col("held_out")).alias("learned"), "block").repartition(blocks, "block").sortWithinPartitions("block")
+    dealt = docs.select("text", (~F.col("held_out")).alias("learned"), "block").repartitionById(blocks, F.col("block")).sortWithinPartitions("block")
     messages = dealt.mapInArrow(_block_counts(depth, count), "shard int, kind int, block int, keys array<long>, counts array<long>")
-    messages = messages.repartition(count, "shard", "kind").sortWithinPartitions("shard", "kind")
+    messages = messages.repartitionById(count, F.col("shard")).sortWithinPartitions("shard", "kind")
     answers = stage(messages.mapInArrow(_shard_answers(depth), REPLIES))
     reports = answers.where(F.col("kind") > WINDOWS).select("kind", F.explode(F.arrays_zip("keys", "answers")).alias("one"))
     # At most one row for each window of two bytes and the next, and for each pair of bytes.
@@ -221,7 +237,7 @@ def score_documents(docs: DataFrame, held_out: Column, depth: int = DEPTH) -> Da
     totals = dict(zip(*by_kind.get(TOKENS, nothing), strict=True))
     scoring = _scoring(depth, short, int(totals.get(0, 0)), int(totals.get(1, 0)))
     asked = answers.where(F.col("kind") <= WINDOWS).unionByName(docs.withColumn("kind", F.lit(TOKENS)), allowMissingColumns=True)
-    return asked.repartition(blocks, "block").sortWithinPartitions("block", "kind").mapInArrow(scoring, SCORES)
+    return asked.repartitionById(blocks, F.col("block")).sortWithinPartitions("block", "kind").mapInArrow(scoring, SCORES)
 
 
 def document_scores(spark: SparkSession, folder: str) -> DataFrame:

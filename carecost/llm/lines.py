@@ -96,7 +96,7 @@ def repeated_line_index(hashed: DataFrame) -> tuple[DataFrame, int]:
     found = stage(found.where("first < last").drop("last"))
     shards = found.count() // LINES_A_SHARD + 1
     dealt = found.withColumn("shard", F.pmod("key", F.lit(shards)).cast("int"))
-    dealt = dealt.repartition(min(shards, 10 * partitions(hashed.sparkSession)), "shard").sortWithinPartitions("shard")
+    dealt = dealt.repartitionById(min(shards, 10 * partitions(hashed.sparkSession)), F.col("shard")).sortWithinPartitions("shard")
     schema = "shard int, places binary, prints binary, firsts binary, counts binary"
     return stage(dealt.mapInArrow(_build, schema)), shards
 
@@ -156,7 +156,7 @@ def lines_to_drop(hashed: DataFrame) -> DataFrame:
     questions = questions.withColumn("copy", F.pmod(F.xxhash64("order_id", "text_key"), F.lit(copies)).cast("int"))
     shelves = index.withColumn("copy", F.explode(F.sequence(F.lit(0), F.lit(copies - 1))))
     asked = shelves.unionByName(questions, allowMissingColumns=True)
-    asked = asked.repartition(shards * copies, "shard", "copy").sortWithinPartitions("shard", "copy", F.col("places").isNull())
+    asked = asked.repartitionById(shards * copies, F.col("shard") * copies + F.col("copy")).sortWithinPartitions("shard", "copy", F.col("places").isNull())
     found = asked.mapInArrow(_answers, "order_id long, text_key long, numbers array<long>")
     return found.groupBy("order_id", "text_key").agg(F.array_distinct(F.flatten(F.collect_list("numbers"))).alias("_dropped"))
 

@@ -75,7 +75,8 @@ def mix_sources(
     copies = rated.withColumn("_copies", poisson(F.col("rate"), F.lit(seed), F.col("doc_id"))).where("_copies > 0")
     copies = copies.withColumn("copy", F.explode(F.sequence(F.lit(1), F.col("_copies"))))
     copies = copies.withColumn("_order", F.xxhash64(F.lit(seed + 1), "doc_id", "copy"))
-    mixed = copies.repartitionByRange(partitions(docs.sparkSession), "_order").sortWithinPartitions("_order")
+    count = partitions(docs.sparkSession)
+    mixed = copies.repartitionById(count, F.pmod("_order", F.lit(count)).cast("int")).sortWithinPartitions("_order")
     return mixed.select(*columns, "copy", "rate")
 
 
