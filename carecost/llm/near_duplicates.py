@@ -175,6 +175,15 @@ class _Sets:
         return 100 * common >= self.percent * (self.sizes + self.sizes[item] - common)
 
 
+def _joining_links(sets: _Sets, guests: np.ndarray, labels: np.ndarray) -> Iterator[tuple[int, int]]:
+    """Links of the guests to other components, one for each component that a link joins to another."""
+    for guest in guests:
+        similar = sets.similar(guest)
+        while len(others := np.flatnonzero(similar & (labels != labels[guest]))):
+            yield int(guest), int(others[0])
+            labels[labels == labels[others[0]]] = labels[guest]
+
+
 def _confirm(percent: int):
     """Links within each block, checked on full sets; a guest is compared with sets of other components only."""
 
@@ -189,7 +198,7 @@ def _confirm(percent: int):
                 sets = _Sets([np.frombuffer(x.as_buffer(), np.uint64) for x in data[start:end]], percent)
                 own_labels, own_guests = labels[start:end], np.flatnonzero(guests[start:end])
                 if len(own_guests):
-                    links = [(i, j) for i in own_guests for j in np.flatnonzero(sets.similar(i) & (own_labels != own_labels[i]))]
+                    links = _joining_links(sets, own_guests, own_labels.copy())
                 else:
                     links = _linked_to_first(lambda i, others, sets=sets: sets.similar(i)[others], end - start)
                 out += [(ids[start + i], ids[start + j]) for i, j in links]
