@@ -159,27 +159,28 @@ def candidate_links(classes: DataFrame, search: Search) -> DataFrame:
 
 
 class _Sets:
-    """Full shingle sets of one block, ready to be compared with one of them at a time."""
+    """Full shingle sets of one block; one at a time is compared with the first ``home`` of them."""
 
-    def __init__(self, sets: list[np.ndarray], percent: int):
+    def __init__(self, sets: list[np.ndarray], home: int, percent: int):
         self.sizes, self.percent = np.array(list(map(len, sets))), percent
         self.starts = np.cumsum(self.sizes) - self.sizes
         values, self.shingles = np.unique(np.concatenate(sets), return_inverse=True)
         self.marked = np.zeros(len(values), bool)
+        self.home, self.home_shingles = home, self.shingles[: self.sizes[:home].sum()]
 
     def similar(self, item: int) -> np.ndarray:
         own = self.shingles[self.starts[item] : self.starts[item] + self.sizes[item]]
         self.marked[own] = True
-        common = np.add.reduceat(self.marked[self.shingles], self.starts, dtype=np.int64)
+        common = np.add.reduceat(self.marked[self.home_shingles], self.starts[: self.home], dtype=np.int64)
         self.marked[own] = False
-        return 100 * common >= self.percent * (self.sizes + self.sizes[item] - common)
+        return 100 * common >= self.percent * (self.sizes[: self.home] + self.sizes[item] - common)
 
 
 def _joining_links(sets: _Sets, guests: np.ndarray, labels: np.ndarray) -> Iterator[tuple[int, int]]:
     """Links of the guests to other components, one for each component that a link joins to another."""
     for guest in guests:
         similar = sets.similar(guest)
-        while len(others := np.flatnonzero(similar & (labels != labels[guest]))):
+        while len(others := np.flatnonzero(similar & (labels[: sets.home] != labels[guest]))):
             yield int(guest), int(others[0])
             labels[labels == labels[others[0]]] = labels[guest]
 
@@ -195,8 +196,11 @@ def _confirm(percent: int):
             for start, end in zip(borders, borders[1:], strict=False):
                 if end - start < 2:
                     continue
-                sets = _Sets([np.frombuffer(x.as_buffer(), np.uint64) for x in data[start:end]], percent)
                 own_labels, own_guests = labels[start:end], np.flatnonzero(guests[start:end])
+                home = end - start - len(own_guests)
+                if not home:
+                    continue
+                sets = _Sets([np.frombuffer(x.as_buffer(), np.uint64) for x in data[start:end]], home, percent)
                 if len(own_guests):
                     links = _joining_links(sets, own_guests, own_labels.copy())
                 else:
@@ -232,7 +236,7 @@ def confirmed_components(docs: DataFrame, clusters: DataFrame, search: Search) -
 
     def links(rows: DataFrame) -> DataFrame:
         placed = rows.withColumn("place", F.xxhash64("cluster", "block")).select("place", "rep", "label", "guest", "shingles")
-        placed = placed.repartition(count, "place").sortWithinPartitions("place")
+        placed = placed.repartition(count, "place").sortWithinPartitions("place", "guest")
         return stage(placed.mapInArrow(_confirm(search.percent), "a long, b long"))
 
     # About four sets of a large cluster, chosen by hash, are in all its blocks.
