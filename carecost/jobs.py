@@ -99,10 +99,9 @@ def admissions_without_patient(spark: SparkSession, folder: str) -> DataFrame:
 
 def exploration_mart(spark: SparkSession, folder: str) -> DataFrame:
     """Build, check and publish the exploration mart (one row per billed admission)."""
-    mart = marts.exploration_frame(load_tables(spark, folder))
-    written = storage.replace_table(spark, mart, "exploration_mart")
-    _check_unique(written, "id_")
-    return written
+    mart = storage.reuse(marts.exploration_frame(load_tables(spark, folder)))
+    _check_unique(mart, "id_")  # before the new version is committed, so readers never see a bad one
+    return storage.replace_table(spark, mart, "exploration_mart")
 
 
 def exploration_mart_extended(spark: SparkSession, folder: str) -> DataFrame:
@@ -854,3 +853,53 @@ def modelling_study(spark: SparkSession, folder: str) -> DataFrame:
     }
     builders = {MODELLING: modelling_mart, PATIENT_YEAR: patient_year_mart, EXPLORATION: exploration_mart}
     return _run_study(spark, folder, "modelling_study", builders, steps)
+
+
+# ---------------------------------------------------- further profiles, own SQL
+
+
+def bmi_encounter_cost_profile(spark: SparkSession, folder: str) -> DataFrame:
+    """Distinct patients and mean cost per BMI band, and per number of admissions in a year over all ages."""
+    bands = profile.factor_profile(_modelling(spark, folder), ["bmi_risk"], "tot_bill")
+    years = profile.factor_profile(_patient_year(spark, folder), ["no_enc"], "tot_bill_yr")
+    both = bands.unionByName(years)
+    return both.select("factor", "level", F.col("n_entities").alias("n_patients"), "n_rows", F.col("mean_value").alias("mean_cost"))
+
+
+def length_of_stay_profile(spark: SparkSession, folder: str) -> DataFrame:
+    """Mean and quartiles of stay length beside mean cost, per age group and BMI band.
+
+    Admissions without a known stay are left out; same-day stays count as 0 days.
+    """
+    keys = ["age_grp", "bmi_risk_c"]
+    stays = _exploration(spark, folder).filter(F.col("los").isNotNull()).select(*keys, "los", "tot_bill")
+    means = stays.groupBy(*keys).agg(F.avg("los").alias("mean_los"), F.avg(F.col("tot_bill").cast("double")).alias("mean_tot_bill"))
+    quartiles = profile.quantile_columns(stays, keys, "los", {0.25: "q1_los", 0.5: "median_los", 0.75: "q3_los"})
+    return quartiles.join(means, keys).select(*keys, "n", "mean_los", "q1_los", "median_los", "q3_los", "mean_tot_bill")
+
+
+def run_statement(spark: SparkSession, folder: str, statement: str) -> DataFrame:
+    """Result of the caller's own SELECT over the raw tables and the three marts.
+
+    The tables are offered as temporary views under their own names (``demographics``, ``clinical_data``, ``bill_id``,
+    ``bill_amount``, ``exploration_mart``, ``modelling_mart``, ``patient_year_mart``) and replace views of these names.
+    """
+    for name in ("demographics", "clinical_data", "bill_id", "bill_amount"):
+        spark.read.parquet(f"{folder}/{name}.parquet").createOrReplaceTempView(name)
+    _exploration(spark, folder).createOrReplaceTempView("exploration_mart")
+    _modelling(spark, folder).createOrReplaceTempView("modelling_mart")
+    _patient_year(spark, folder).createOrReplaceTempView("patient_year_mart")
+    return spark.sql(statement)
+
+
+UNCODED_RACES = """
+SELECT d.race, COUNT(DISTINCT m.id_) AS n_admissions
+FROM modelling_mart m JOIN demographics d ON m.patient_id = d.patient_id
+WHERE m.race_c IS NULL
+GROUP BY d.race
+"""
+
+
+def uncoded_races(spark: SparkSession, folder: str) -> DataFrame:
+    """Race spellings that the marts cannot code, and the admissions each affects."""
+    return run_statement(spark, folder, UNCODED_RACES)

@@ -173,10 +173,11 @@ def anova_from_moments(moments: DataFrame, keys: Sequence[str]) -> DataFrame:
         "k",
         "n",
         (F.col("k") - 1).cast("int").alias("df_between"),
-        (F.col("n") - F.col("k")).cast("int").alias("df_within"),
+        (F.col("n") - F.col("k")).try_cast("int").alias("df_within"),
         f.alias("f_stat"),
     ).withColumn(
-        "p_value", F.when(F.col("f_stat").isNotNull(), D.pvalue_f(F.col("f_stat"), F.col("df_between").cast("double"), F.col("df_within").cast("double")))
+        "p_value",
+        F.when(F.col("f_stat").isNotNull(), D.pvalue_f(F.col("f_stat"), F.col("df_between").cast("double"), (F.col("n") - F.col("k")).cast("double"))),
     )
 
 

@@ -152,7 +152,7 @@ def fit_summary(spark: SparkSession, fit: LeastSquaresFit) -> DataFrame:
 
 def residuals(design: DataFrame, fit: LeastSquaresFit, key: str = "id_", target: str = "log_bill") -> DataFrame:
     """Per design row: target, fitted value, residual and expected cost exp(fitted); no rows when undefined."""
-    if fit.coef is None:
+    if not fit.defined:
         return design.filter(F.lit(False)).select(
             key, F.col(target), F.lit(0.0).alias("fitted"), F.lit(0.0).alias("residual"), F.lit(0.0).alias("expected_cost")
         )
@@ -214,7 +214,7 @@ def diagnostics(spark: SparkSession, design: DataFrame, fit: LeastSquaresFit, ke
     )
     eig = np.linalg.eigvalsh(fit.xtx) if fit.xtx.size else np.array([])
     cond = math.sqrt(eig.max() / eig.min()) if eig.size and eig.min() > 0 else None
-    if fit.coef is None or fit.n < 8:
+    if not fit.defined or fit.n < 8:
         return spark.createDataFrame([(fit.n, None, None, None, None, None, None, None, cond)], schema)
     res = residuals(design, fit, key)
     mom = res.agg(F.skewness("residual").alias("s"), F.kurtosis("residual").alias("k"), F.sum(F.col("residual") ** 2).alias("ss")).first()

@@ -102,6 +102,15 @@ def value_counts(df: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
     return storage.reuse(vc)
 
 
+def one_per_group(stats: DataFrame) -> DataFrame:
+    """Send per-group statistics to the rows instead of shuffling the rows by group.
+
+    Groups are variables and levels of coded factors, so their number is fixed by the marts' columns
+    and codes and does not grow with the rows. A group that holds most rows stays spread over all tasks.
+    """
+    return F.broadcast(stats)
+
+
 def counted_moments(vc: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
     """n, mean, min, max and centred sum of squares ``m2`` per group, from value counts.
 
@@ -114,7 +123,7 @@ def counted_moments(vc: DataFrame, keys: Sequence[str], value: str) -> DataFrame
         F.sum("__c").alias("n"), (F.sum(F.col("__c") * v) / F.sum("__c")).alias("mean"), F.min(v).alias("min"), F.max(v).alias("max")
     )
     second = (
-        vc.join(first.select(*keys, F.col("mean").alias("__mean")), keys)
+        vc.join(one_per_group(first.select(*keys, F.col("mean").alias("__mean"))), keys)
         .groupBy(*keys)
         .agg(F.sum(F.col("__c") * (v - F.col("__mean")) * (v - F.col("__mean"))).alias("m2"))
     )
@@ -132,7 +141,7 @@ def _bucketed(vc: DataFrame, keys: Sequence[str], value: str, buckets: int | Non
     buckets = buckets or bucket_count(vc, keys)
     probs = [i / buckets for i in range(1, buckets)]
     cuts = vc.groupBy(*keys).agg(F.percentile_approx(F.col(value), probs, 10 * buckets).alias("__cuts"))
-    joined = vc.join(cuts, list(keys), "inner")
+    joined = vc.join(one_per_group(cuts), list(keys), "inner")
     return joined.select(*keys, value, "__c", F.size(F.filter("__cuts", lambda c: c < F.col(value))).alias("__b"))
 
 
@@ -345,7 +354,7 @@ def box_summary(df: DataFrame, keys: Sequence[str], value: str, approx: bool = F
         qs = quantile_columns_of_counts(rows, keys, "v", {0.25: "q1", 0.5: "median", 0.75: "q3"}, buckets)
     iqr = F.col("q3") - F.col("q1")
     fences = qs.select(*keys, "n", "q1", "median", "q3", (F.col("q1") - 1.5 * iqr).alias("lf"), (F.col("q3") + 1.5 * iqr).alias("uf"))
-    joined = rows.join(fences.select(*keys, "lf", "uf"), keys)
+    joined = rows.join(one_per_group(fences.select(*keys, "lf", "uf")), keys)
     tails = joined.groupBy(*keys).agg(
         F.min(F.when(F.col("v") >= F.col("lf"), F.col("v"))).alias("lower_whisker"),
         F.max(F.when(F.col("v") <= F.col("uf"), F.col("v"))).alias("upper_whisker"),
