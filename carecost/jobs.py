@@ -555,11 +555,10 @@ MODELLING_SET = [c for c in PATIENT_YEAR_SET if c != "readm"] + ["symptom_4", "s
 
 def chi2_feature_matrix(spark: SparkSession, folder: str) -> DataFrame:
     """Feature-selection chi-square and p-value for every ordered column pair of three column sets."""
-    t = load_tables(spark, folder)
     parts = [
-        ("explore", marts.exploration_frame(t), EXPLORE_SET),
-        ("patient_year", marts.patient_year_frame(t), PATIENT_YEAR_SET),
-        ("modelling", marts.modelling_frame(t), MODELLING_SET),
+        ("explore", _exploration(spark, folder), EXPLORE_SET),
+        ("patient_year", _patient_year(spark, folder), PATIENT_YEAR_SET),
+        ("modelling", _modelling(spark, folder), MODELLING_SET),
     ]
     out = None
     for name, frame, cols in parts:
@@ -589,6 +588,9 @@ def chi2_independence_matrix(spark: SparkSession, folder: str) -> DataFrame:
 _TREE_SCREEN_EXCLUDE = {"id_", "patient_id", "tot_bill", "age_grp"}
 SCREEN_FEATURES = [c for c in marts.EXPLORATION_COLUMNS if c not in _TREE_SCREEN_EXCLUDE]
 
+# Least share of the rows in a leaf of the screening tree: at most 20,000 leaves, whatever the mart's size.
+SCREEN_LEAF_SHARE = 1 / 20_000
+
 
 def _design(spark: SparkSession, folder: str) -> DataFrame:
     return models.design_matrix(_modelling(spark, folder))
@@ -600,7 +602,7 @@ def design_matrix(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _fit(spark: SparkSession, folder: str):
-    design = _design(spark, folder).persist()
+    design = storage.reuse(_design(spark, folder))
     return design, models.fit_least_squares(design)
 
 
@@ -661,19 +663,17 @@ def _screen_rows(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _model_rows(spark: SparkSession, folder: str) -> DataFrame:
-    m = _modelling(spark, folder)
-    d = models.design_matrix(m)
-    return d.join(m.select("id_", F.col("tot_bill").cast("double").alias("tot_bill")), "id_")
+    return models.design_matrix(_modelling(spark, folder), keep=[F.col("tot_bill").cast("double").alias("tot_bill")])
 
 
 def _screen_tree(spark: SparkSession, folder: str):
-    rows = _screen_rows(spark, folder).persist()
-    model = models.fit_tree(rows, SCREEN_FEATURES, "log_bill", max_depth=30)
+    rows = storage.reuse(_screen_rows(spark, folder))
+    model = models.fit_tree(rows, SCREEN_FEATURES, "log_bill", max_depth=30, least_share=SCREEN_LEAF_SHARE)
     return rows, model
 
 
 def _model_tree(spark: SparkSession, folder: str):
-    rows = _model_rows(spark, folder).persist()
+    rows = storage.reuse(_model_rows(spark, folder))
     model = models.fit_tree(rows, models.PREDICTORS, "tot_bill", max_depth=14)
     return rows, model
 
@@ -830,7 +830,7 @@ def exploration_study(spark: SparkSession, folder: str) -> DataFrame:
         "chi2_independence_matrix": chi2_independence_matrix,
         "tree_top_features": tree_top_features,
     }
-    builders = {EXPLORATION: exploration_mart, MODELLING: modelling_mart}
+    builders = {EXPLORATION: exploration_mart, MODELLING: modelling_mart, PATIENT_YEAR: patient_year_mart}
     return _run_study(spark, folder, "exploration_study", builders, steps)
 
 

@@ -548,14 +548,14 @@ def _poisson_one(u):
     return expr.otherwise(F.lit(13)).cast("double")
 
 
-def bootstrap_band(df: DataFrame, x: str, y: str, key: str, replicates: int = 1000, points: int = 100, seed: int = 222, level: float = 0.95) -> DataFrame:
+def bootstrap_band(df: DataFrame, x: str, y: str, key: str, replicates: int = 1000, points: int = 100, seed: int = 222, level: float = 0.95, blocks: int = 4096) -> DataFrame:
     """Percentile band of the least-squares line of ``y`` on ``x`` over bootstrap resamples.
 
-    Each row gets an independent Poisson(1) weight per replicate, drawn from a
-    hash of (key, replicate, seed), so resamples are reproducible and need no
-    shuffle of the rows: every replicate's weighted moments are summed in one
-    grouped aggregate (partial sums per task), and the band comes from the
-    replicate fits at 100 grid points.
+    Rows are dealt by a hash of their key into ``blocks`` random blocks, whose
+    moments are summed in one pass. Each block then gets a Poisson(1) weight per
+    replicate, drawn from a hash of (block, replicate, seed), so resamples are
+    reproducible and their work does not grow with the rows. The band comes from
+    the replicate fits at 100 grid points.
     """
     xc, yc = F.col(x).cast("double"), F.col(y).cast("double")
     rows = df.filter(xc.isNotNull() & yc.isNotNull()).select(F.col(key).alias("__k"), xc.alias("__x"), yc.alias("__y"))
@@ -574,17 +574,14 @@ def bootstrap_band(df: DataFrame, x: str, y: str, key: str, replicates: int = 10
     mx, my = float(full["mx"]), float(full["my"])
     slope = full["sxy"] / full["sxx"]
     intercept = my - slope * mx
-    u = (F.xxhash64(F.col("__k"), F.col("b"), F.lit(seed)).bitwiseAND(F.lit((1 << 53) - 1))) / F.lit(float(1 << 53))
+    u = (F.xxhash64(F.col("block"), F.col("b"), F.lit(seed)).bitwiseAND(F.lit((1 << 53) - 1))) / F.lit(float(1 << 53))
     dx, dy = F.col("__x") - F.lit(mx), F.col("__y") - F.lit(my)
-    reps = rows.select("__k", "__x", "__y", F.explode(F.sequence(F.lit(0), F.lit(replicates - 1))).alias("b"))
+    block = F.pmod(F.xxhash64(F.col("__k"), F.lit(seed)), F.lit(blocks)).alias("block")
+    parts = {"sw": F.lit(1.0), "sx": dx, "sy": dy, "sxx": dx * dx, "sxy": dx * dy}
+    moments = rows.groupBy(block).agg(*[F.sum(part).alias(name) for name, part in parts.items()])
+    reps = moments.select("*", F.explode(F.sequence(F.lit(0), F.lit(replicates - 1))).alias("b"))
     reps = reps.withColumn("w", _poisson_one(u))
-    sums = reps.groupBy("b").agg(
-        F.sum("w").alias("sw"),
-        F.sum(F.col("w") * dx).alias("sx"),
-        F.sum(F.col("w") * dy).alias("sy"),
-        F.sum(F.col("w") * dx * dx).alias("sxx"),
-        F.sum(F.col("w") * dx * dy).alias("sxy"),
-    )
+    sums = reps.groupBy("b").agg(*[F.sum(F.col("w") * F.col(name)).alias(name) for name in parts])
     den = F.col("sw") * F.col("sxx") - F.col("sx") * F.col("sx")
     bs = (F.col("sw") * F.col("sxy") - F.col("sx") * F.col("sy")) / den
     fits = sums.filter(den > 0).select("b", "sw", "sx", "sy", bs.alias("bs"))

@@ -40,13 +40,13 @@ PREDICTORS = [
 ]
 
 
-def design_matrix(mart: DataFrame, features: Sequence[str] = PREDICTORS, cost: str = "tot_bill", key: str = "id_") -> DataFrame:
-    """Rows with positive cost and complete predictors: key, const, predictors as double, log cost."""
+def design_matrix(mart: DataFrame, features: Sequence[str] = PREDICTORS, cost: str = "tot_bill", key: str = "id_", keep: Sequence = ()) -> DataFrame:
+    """Rows with positive cost and complete predictors: key, const, predictors as double, log cost, columns to ``keep``."""
     complete = F.col(cost) > 0
     for f in features:
         complete = complete & F.col(f).isNotNull()
     return mart.filter(complete).select(
-        key, F.lit(1.0).alias("const"), *[F.col(f).cast("double").alias(f) for f in features], log_cost(F.col(cost)).alias("log_bill")
+        key, F.lit(1.0).alias("const"), *[F.col(f).cast("double").alias(f) for f in features], log_cost(F.col(cost)).alias("log_bill"), *keep
     )
 
 
@@ -279,9 +279,12 @@ def percent_effects(coefs: DataFrame) -> DataFrame:
 
 
 def fit_tree(
-    rows: DataFrame, features: Sequence[str], target: str, max_depth: int, seed: int = 222, max_bins: int = 32
+    rows: DataFrame, features: Sequence[str], target: str, max_depth: int, seed: int = 222, max_bins: int = 32, least_share: float = 0.0
 ) -> DecisionTreeRegressionModel:
-    """Squared-error regression tree (MLlib) that splits whenever the error falls."""
+    """Squared-error regression tree (MLlib) that splits whenever the error falls.
+
+    No leaf holds less than ``least_share`` of the rows, which bounds the number of leaves at any size.
+    """
     assembled = VectorAssembler(inputCols=list(features), outputCol="features").transform(rows)
     tree = DecisionTreeRegressor(
         featuresCol="features",
@@ -290,6 +293,7 @@ def fit_tree(
         maxDepth=max_depth,
         maxBins=max_bins,
         minInstancesPerNode=1,
+        minWeightFractionPerNode=least_share,
         minInfoGain=0.0,
         seed=seed,
         cacheNodeIds=True,

@@ -1,10 +1,9 @@
 """Incremental upkeep of stored tables: merge new loads instead of rebuilding.
 
 Stored tables are partitioned into hash buckets of their key. A merge works
-out which keys a load touches, recomputes only those keys' rows, and rewrites
-only the touched buckets (dynamic partition overwrite). Before a bucket is
-rewritten, the rows that stay are checkpointed, so the write never reads the
-files it replaces. Raw rows of every load are kept as state, one folder per
+out which keys a load touches, recomputes only those keys' rows, and writes the
+touched buckets as a new version. Readers take each bucket's newest committed
+version, so a merge that stops half-way changes nothing. Raw rows of every load are kept as state, one folder per
 load id written with overwrite, so applying the same load twice gives the
 same state and the same table.
 """
@@ -15,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from carecost.operators import cleaning
-from carecost.plans import marts
+from carecost.plans import marts, storage
 from carecost.sources.tables import SCHEMAS, RawTables, dedupe
 
 BUCKETS = 64
@@ -39,17 +38,18 @@ def _semi(df: DataFrame, keys: DataFrame, pid: str = "patient_id", day: str = "d
 
 
 def _write_buckets(df: DataFrame, location: str) -> None:
-    """Rewrite the buckets present in ``df``, each by one task, so a bucket is one file.
+    """Write new versions of the buckets present in ``df``, each by one task, so a bucket is one file.
 
     Choose the bucket count so that one bucket fits a task at the table's size.
     """
-    (
-        df.repartition("bucket")
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("bucket")
-        .parquet(location)
-    )
+    storage.write_table(df.repartition("bucket"), location, ["bucket"])
+
+
+def _stored(spark: SparkSession, location: str) -> DataFrame:
+    table = storage.read_buckets(spark, location)
+    if table is None:
+        raise FileNotFoundError(f"no committed rows in {location}")
+    return table
 
 
 class StoredExplorationMart:
@@ -110,13 +110,14 @@ class StoredExplorationMart:
             clinical_data=t.clinical_data,
         )
         fresh = self._with_bucket(marts.exploration_frame(scoped), scoped_bills)
-        if _exists(self.spark, self.mart_path):
-            old = self.spark.read.parquet(self.mart_path).filter(F.col("bucket").isin(ids))
+        stored = storage.read_buckets(self.spark, self.mart_path)
+        if stored is not None:
+            old = stored.filter(F.col("bucket").isin(ids))
             # A stored row belongs to the admission of the bill its id_ names.
             owner = bills.select(F.col("bill_id").alias("id_"), F.col("patient_id").alias("__bp"), F.col("date_of_admission").alias("__bd"))
             stale = _semi(old.join(owner, "id_", "left"), touched.drop("bucket"), "__bp", "__bd").select("id_")
             keep = old.join(stale, "id_", "left_anti")
-            merged = keep.unionByName(fresh).checkpoint(eager=True)
+            merged = keep.unionByName(fresh)
         else:
             merged = fresh
         _write_buckets(merged, self.mart_path)
@@ -130,7 +131,7 @@ class StoredExplorationMart:
 
     def current(self) -> DataFrame:
         """The stored mart (the 40 exploration columns)."""
-        return self.spark.read.parquet(self.mart_path).select(*marts.EXPLORATION_COLUMNS)
+        return _stored(self.spark, self.mart_path).select(*marts.EXPLORATION_COLUMNS)
 
 
 class StoredPatientDimension:
@@ -144,22 +145,23 @@ class StoredPatientDimension:
     def upsert(self, batch: DataFrame) -> DataFrame:
         """Insert new patients and replace changed ones; an identical re-delivery changes nothing."""
         rows = cleaning.patient_dimension(dedupe(batch.select(*SCHEMAS["demographics"].names), "demographics"))
-        rows = rows.withColumn("bucket", _bucket("patient_id", self.buckets)).persist()
+        rows = rows.withColumn("bucket", _bucket("patient_id", self.buckets))
+        stored = storage.read_buckets(self.spark, self.path)
+        if stored is not None:
+            rows = rows.exceptAll(stored.select(rows.columns))
+        rows = storage.reuse(rows)
         ids = [r["bucket"] for r in rows.select("bucket").distinct().collect()]
         if not ids:
-            rows.unpersist()
             return self.current()
-        if _exists(self.spark, self.path):
-            old = self.spark.read.parquet(self.path).filter(F.col("bucket").isin(ids))
+        if stored is not None:
+            old = stored.filter(F.col("bucket").isin(ids))
             keep = old.join(rows.select("patient_id"), "patient_id", "left_anti")
-            merged = keep.unionByName(rows).checkpoint(eager=True)
+            merged = keep.unionByName(rows)
         else:
             merged = rows
         _write_buckets(merged, self.path)
-        rows.unpersist()
         return self.current()
 
     def current(self) -> DataFrame:
         """The stored dimension."""
-        cols = [c for c in self.spark.read.parquet(self.path).columns if c != "bucket"]
-        return self.spark.read.parquet(self.path).select(*cols)
+        return _stored(self.spark, self.path).drop("bucket")

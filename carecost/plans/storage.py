@@ -85,6 +85,22 @@ def read_table(spark: SparkSession, location: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
+def read_buckets(spark: SparkSession, location: str) -> DataFrame | None:
+    """Newest committed copy of every ``bucket`` of a table written in parts, or None before the first write.
+
+    Each version holds only the buckets that it rewrote, so the older versions stay whole and readable.
+    """
+    fs, _ = _fs(spark, location)
+    newest = {}
+    for version in _committed_versions(spark, location):
+        for status in fs.listStatus(_fs(spark, f"{location}/{version}")[1]):
+            if status.getPath().getName().startswith("bucket="):
+                newest[status.getPath().getName()] = status.getPath().toString()
+    if not newest:
+        return None
+    return spark.read.option("basePath", location).parquet(*newest.values()).drop(_VERSION_PREFIX.rstrip("="))
+
+
 def replace_table(spark: SparkSession, df: DataFrame, name: str, partition_by: list[str] | None = None) -> DataFrame:
     """Write ``df`` as the named job table (replacing it whole) and read it back."""
     location = table_location(spark, name)

@@ -58,6 +58,31 @@ def test_merged_mart_equals_rebuilt_mart(spark, data_root):
     assert_same_rows(replayed.select(*expected.columns).toPandas(), expected)
 
 
+def _stops_before_commit(df, location, partition_by):
+    """A write whose job ends after its files are there and before its commit marker is."""
+    unmarked = df.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false")
+    unmarked.partitionBy(*partition_by).parquet(f"{location}/version=999999999999999_stopped")
+    raise RuntimeError("stopped")
+
+
+def test_stopped_merges_change_nothing_and_can_be_repeated(spark, data_root, monkeypatch):
+    folder = f"{data_root}/odd"
+    first, second = _halves(spark, folder)
+    root = f"{storage.shared_dir(spark)}/stopped-{uuid.uuid4().hex}"
+    mart, patients = StoredExplorationMart(spark, f"{root}/mart", buckets=4), StoredPatientDimension(spark, f"{root}/patients", buckets=4)
+    before = mart.merge("one", first).toPandas(), patients.upsert(first["demographics"]).toPandas()
+    with monkeypatch.context() as patch:
+        patch.setattr(storage, "write_table", _stops_before_commit)
+        for step in (lambda: mart.merge("two", second), lambda: patients.upsert(second["demographics"])):
+            with pytest.raises(RuntimeError, match="stopped"):
+                step()
+    assert_same_rows(mart.current().toPandas(), before[0])
+    assert_same_rows(patients.current().toPandas(), before[1])
+    for found, job in ((mart.merge("two", second), jobs.exploration_mart), (patients.upsert(second["demographics"]), jobs.patient_dimension)):
+        expected = job(spark, folder).toPandas()
+        assert_same_rows(found.select(*expected.columns).toPandas(), expected)
+
+
 def test_upserted_dimension_equals_rebuilt_dimension(spark, data_root):
     folder = f"{data_root}/odd"
     rows = read_raw(spark, folder, "demographics")

@@ -58,6 +58,16 @@ def test_studentized_range_against_published_critical_values():
     assert D.studentized_range_ppf(0.95, 5, 60) == pytest.approx(3.977, abs=2e-3)
 
 
+def test_tails_settle_as_degrees_of_freedom_grow():
+    # Student's t has the normal tail plus density * (t^3 + t) / (2 df), and F with one numerator degree is its square.
+    limit, spread = 2 * D.norm_sf(2.5), D.studentized_range_sf(3.5, 4, math.inf)
+    excess = math.exp(-(2.5**2) / 2) / math.sqrt(2 * math.pi) * (2.5**3 + 2.5) / 2
+    for df in (1e4, 1e6, 1e8, 1e10):
+        assert D.t_sf2(2.5, df) == pytest.approx(limit + excess / df, rel=1e-6)
+        assert D.f_sf(6.25, 1, df) == pytest.approx(D.t_sf2(2.5, df), rel=1e-9)
+        assert D.studentized_range_sf(3.5, 4, df) == pytest.approx(spread, rel=50 / df + 1e-9)
+
+
 # ---------------------------------------------------------------- quantiles
 
 VALUES = {
