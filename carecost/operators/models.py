@@ -86,7 +86,7 @@ def gram(df: DataFrame, columns: Sequence[str]) -> tuple[int, np.ndarray]:
     return int(row["n"]), g
 
 
-def _solve(xtx: np.ndarray, xty: np.ndarray) -> np.ndarray | None:
+def solve_normal_equations(xtx: np.ndarray, xty: np.ndarray) -> np.ndarray | None:
     if xtx.size == 0 or np.linalg.matrix_rank(xtx) < xtx.shape[0]:
         return None
     return np.linalg.solve(xtx, xty)
@@ -98,7 +98,7 @@ def fit_least_squares(design: DataFrame, features: Sequence[str] = PREDICTORS, t
     n, g = gram(design, [*terms, target])
     p = len(terms)
     xtx, xty = g[:p, :p], g[:p, p]
-    coef = _solve(xtx, xty) if n > 0 else None
+    coef = solve_normal_equations(xtx, xty) if n > 0 else None
     sse = sst = None
     if coef is not None:
         fitted = sum((F.lit(float(b)) * F.col(t) for b, t in zip(coef, terms)), F.lit(0.0))

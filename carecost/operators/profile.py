@@ -336,6 +336,31 @@ def kernel_density(df: DataFrame, variables: Sequence[str], points: int = 100) -
     return dens.select("variable", "point", "x", (F.col("k") / (F.col("__total") * F.col("h"))).alias("density"), F.col("h").alias("bandwidth"))
 
 
+def whole_number_density(df: DataFrame, value: str) -> DataFrame:
+    """Rows, share of rows and Gaussian kernel density at each whole number from the smallest to the largest value.
+
+    For values such as ages, whose range does not grow with the rows. The bandwidth is sd * N^(-1/5); the density is
+    NULL for a single row or equal values. Output: value, n, share_pct, density.
+    """
+    vc = value_counts(df.select(F.lit(value).alias("variable"), F.col(value).cast("int").alias("v")), ["variable"], "v")
+    moments = counted_moments(vc, ["variable"], "v")
+    sd = F.when(F.col("n") >= 2, F.sqrt(F.try_divide(F.col("m2"), F.col("n") - 1)))
+    h = F.when(sd > 0, sd * F.pow(F.col("n").cast("double"), F.lit(-0.2)))
+    points = moments.select(
+        "variable", F.col("n").alias("total"), h.alias("h"), F.explode(F.sequence(F.col("min").cast("int"), F.col("max").cast("int"))).alias("x")
+    )
+    z = (F.col("x") - F.col("v")) / F.col("h")
+    kernel = F.col("__c") * F.exp(-0.5 * z * z) / F.lit(math.sqrt(2 * math.pi))
+    return (
+        points.join(F.broadcast(vc), "variable")  # one row per whole number
+        .groupBy("x", "total", "h")
+        .agg(F.sum(F.when(F.col("x") == F.col("v"), F.col("__c")).otherwise(0)).alias("n"), F.sum(kernel).alias("k"))
+        .select(
+            F.col("x").alias(value), "n", (100.0 * F.col("n") / F.col("total")).alias("share_pct"), (F.col("k") / (F.col("total") * F.col("h"))).alias("density")
+        )
+    )
+
+
 def box_summary(df: DataFrame, keys: Sequence[str], value: str, approx: bool = False, accuracy: int = 10000, buckets: int | None = None) -> DataFrame:
     """Quartiles, whiskers (last values within 1.5 IQR) and outlier count per group.
 

@@ -63,6 +63,26 @@ SCHEMAS = {
     "clinical_data": CLINICAL_DATA_SCHEMA,
 }
 
+# Tables that only some deliveries hold: what a bill was for and how far subsidy paid it, and ward movements.
+DETAIL_SCHEMAS = {
+    "bill_detail": T.StructType(
+        [
+            T.StructField("bill_id", T.LongType()),
+            T.StructField("category", T.StringType()),
+            T.StructField("subsidy_pct", T.IntegerType()),
+        ]
+    ),
+    "ward_stay": T.StructType(
+        [
+            T.StructField("patient_id", T.StringType()),
+            T.StructField("date_of_admission", T.DateType()),
+            T.StructField("moved_in", T.TimestampNTZType()),
+            T.StructField("moved_out", T.TimestampNTZType()),
+            T.StructField("ward_class", T.StringType()),
+        ]
+    ),
+}
+
 # Natural key of each raw table. Rows that agree on the key are promised to be
 # exact copies, so de-duplicating on the key equals dropping exact repeats while
 # shuffling on the key only (which later joins on that key can reuse).
@@ -71,6 +91,8 @@ KEYS = {
     "bill_amount": ["bill_id"],
     "demographics": ["patient_id"],
     "clinical_data": ["id", "date_of_admission"],
+    "bill_detail": ["bill_id"],
+    "ward_stay": ["patient_id", "date_of_admission", "moved_in"],
 }
 
 
@@ -101,6 +123,11 @@ def dedupe(df: DataFrame, name: str) -> DataFrame:
     return df.repartition(*KEYS[name]).distinct()
 
 
+def load_detail(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    """Scan one of the detail tables with its declared schema and drop exact repeats."""
+    return dedupe(scan_table(spark, table_path(folder, name), DETAIL_SCHEMAS[name]), name)
+
+
 @dataclass(frozen=True)
 class RawTables:
     """The four raw tables, each with exact repeats removed."""

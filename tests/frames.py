@@ -9,7 +9,7 @@ import duckdb
 import numpy as np
 import pandas as pd
 
-RAW_TABLES = ["bill_id", "bill_amount", "clinical_data", "demographics"]
+RAW_TABLES = ["bill_id", "bill_amount", "bill_detail", "clinical_data", "demographics", "ward_stay"]
 
 
 def duckdb_over(folder: str) -> duckdb.DuckDBPyConnection:
