@@ -18,11 +18,12 @@ def _letter_bytes() -> dict[str, int]:
 
 
 class Tokenizer:
-    """Byte-level BPE whose ids follow the merge order; strings of special tokens are ordinary text."""
+    """Byte-level BPE whose ids follow the merge order; the file's added tokens keep their own ids within a text."""
 
     def __init__(self, path: str):
         with open(path, encoding="utf-8") as file:
-            model = json.load(file)["model"]
+            content = json.load(file)
+        model = content["model"]
         letters = _letter_bytes()
         merged = {"".join(m.split(" ") if isinstance(m, str) else m) for m in model["merges"]}
         ranks = {
@@ -30,11 +31,12 @@ class Tokenizer:
             for token, number in model["vocab"].items()
             if len(token) == 1 or token in merged
         }
-        self.encoding = tiktoken.Encoding("byte_bpe", pat_str=r50k_pat_str, mergeable_ranks=ranks, special_tokens={})
+        added = {token["content"]: token["id"] for token in content["added_tokens"]}
+        self.encoding = tiktoken.Encoding("byte_bpe", pat_str=r50k_pat_str, mergeable_ranks=ranks, special_tokens=added)
 
     def encode(self, text: str) -> np.ndarray:
         """Ids of a text as unsigned 32-bit numbers."""
-        return np.array(self.encoding.encode_ordinary(text), np.uint32)
+        return np.array(self.encoding.encode(text, allowed_special="all"), np.uint32)
 
 
 @lru_cache(maxsize=1)

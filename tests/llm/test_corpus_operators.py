@@ -47,7 +47,7 @@ def _texts(count: int = 120, seed: int = 3) -> list[tuple]:
                 words[draw.randrange(len(words))] = "changed"
         words[10] += "\n  A line that Many share  \n"
         rows.append((i, " ".join(words), lang, draw.choice("aaab"), 0.0, 1))
-    odd = [None, "", "Word", "\n\n", "x" * 5000, "123 456", "Word"]
+    odd = [None, "", "Word", "\n\n", "x" * 5000, "123 456", "Word", "One text. <|endoftext|>  <|endoftext|>Another"]
     return rows + [(count + i, text, None, None, None, None) for i, text in enumerate(odd)]
 
 
@@ -207,7 +207,6 @@ def test_mixture_reaches_target_shares(spark):
 def test_packed_sequences_are_gapless(docs, rows):
     path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
     tokenizer = pytest.importorskip("tokenizers").Tokenizer.from_file(path)
-    tokenizer.encode_special_tokens = True
     pieces = token_pieces(docs, path, capacity=64)
     found = pack(pieces, ["doc_id", "piece", "ids"], 64).collect()
     texts, sequences = defaultdict(dict), defaultdict(dict)
