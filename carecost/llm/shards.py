@@ -1,68 +1,51 @@
 """Balanced shards that keep linked documents together.
 
-Balanced label propagation: linked documents start anywhere and move, round by round, to the shard that
-holds most of their neighbours, as far as that shard's quota has room. Documents without links fill
-the shards up at the end, so that the counts differ by at most one.
+Whole groups are placed, the largest first, in shards that have room for them, each shard getting its share of every
+group size. Only the number of groups of each size matters for the plan, so it is made from a table that has one row
+per size. A group is cut only when it fits no shard's room; it then fills up at least one shard, so fewer groups are
+cut than there are shards. Documents without links fill the shards up, so that the counts differ by at most one.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegerType, LongType, StructField, StructType
 
 from carecost.llm.common import numbered, read_table, stage
 
 SHARDS = 24
-ROUNDS = 12
-
-
-def _draw(*columns: str | Column) -> Column:
-    """A number from 0 to 1 that depends on the columns alone."""
-    return F.pmod(F.xxhash64(*columns), F.lit(1 << 30)) / F.lit(1 << 30)
-
-
-def _place(rank: Column, ends: list[int]) -> Column:
-    """Index of the interval that a rank falls into; ``ends`` are the intervals' ends."""
-    return F.size(F.filter(F.array(*[F.lit(e) for e in ends]), lambda end: end <= rank))
 
 
-def propagate(linked: DataFrame, quota: int, shards: int, rounds: int = ROUNDS) -> tuple[DataFrame, list[int]]:
-    """Move members of groups towards each other; returns the labelled rows and the members of each shard.
+def shard_plan(groups: dict[int, int], quotas: list[int]) -> tuple[dict[int, int], np.ndarray]:
+    """Where groups go, given how many there are of each size; ``quotas`` has the rows of each shard.
 
-    ``linked`` has ``group_key`` and ``members`` (the group's size). A group larger than a quota fills
-    whole shards one after another. Rounds end when nothing moves.
+    All rows stand in one line, group after group. The plan gives the place in line where each size begins, and runs
+    of the line: rows of (first place, shard, first slot), places ascending.
     """
-    labelled = stage(linked.withColumn("shard", F.floor(_draw(*linked.columns) * shards).cast("int")))
-    for turn in range(rounds):
-        counts = {r.shard: r["count"] for r in labelled.groupBy("shard").count().collect()}
-        loads = [counts.get(s, 0) for s in range(shards)]
-        room = [max(0, quota - load) for load in loads]
-        rooms = F.array(*[F.lit(r) for r in room])
-        votes = labelled.groupBy("group_key", "shard").agg(F.count("*").alias("votes"))
-        has_room = F.get(rooms, F.col("shard")) > 0
-        liked = F.struct(F.when(has_room, F.col("votes")).otherwise(0), F.xxhash64("group_key", "shard"), "shard", "votes")
-        best = votes.groupBy("group_key").agg(F.max(liked).alias("best")).select("group_key", "best.shard", "best.votes")
-        wishes = stage(best.toDF("wish_key", "wish", "wish_votes"))
-        here = stage(votes.toDF("here_key", "here", "here_votes"))
-        # Only groups that are spread over several shards have members that want to move.
-        moves = here.join(wishes, F.col("here_key") == F.col("wish_key")).where(
-            (F.col("here") != F.col("wish"))
-            & (F.get(rooms, F.col("wish")) > 0)
-            & (F.struct("here_votes", F.xxhash64("here_key", "here")) < F.struct("wish_votes", F.xxhash64("wish_key", "wish")))
-        )
-        moves = stage(moves.select("here_key", "here", "wish", "here_votes"))
-        demand = {r.wish: r.n for r in moves.groupBy("wish").agg(F.sum("here_votes").alias("n")).collect()}
-        if not demand:
-            break
-        # Whole groups go by chance, so a shard that more want than fit keeps some room for the spread.
-        safe = [r if demand.get(s, 0) <= r else max(0.0, r - 4 * r**0.5) for s, r in enumerate(room)]
-        accepted = F.array(*[F.lit(min(1.0, safe[s] / demand.get(s, 1))) for s in range(shards)])
-        together = F.when(F.col("members") > quota, _draw("doc_id", F.lit(turn))).otherwise(_draw("group_key", F.lit(turn)))
-        moved = labelled.join(moves, (F.col("group_key") == F.col("here_key")) & (F.col("shard") == F.col("here")), "left")
-        goes = F.col("wish").isNotNull() & (together < F.get(accepted, F.col("wish")))
-        labelled = stage(moved.withColumn("shard", F.when(goes, F.col("wish")).otherwise(F.col("shard"))).select(labelled.columns))
-    counts = {r.shard: r["count"] for r in labelled.groupBy("shard").count().collect()}
-    return labelled, [counts.get(s, 0) for s in range(shards)]
+    room, begins, runs, place = list(quotas), {}, [], 0
+    for size, count in sorted(groups.items(), reverse=True):
+        begins[size] = place
+        shards = sorted(range(len(room)), key=room.__getitem__)
+        fits = np.cumsum([0, *[room[s] // size for s in shards]]).tolist()
+        whole = min(count, fits[-1])
+        shares = [fit * whole // max(1, fits[-1]) for fit in fits]
+        taken = [(s, size * (end - start)) for s, start, end in zip(shards, shares, shares[1:], strict=False)]
+        left = dict(zip(shards, [room[s] - rows for s, rows in taken], strict=True))
+        rest = size * (count - whole)
+        for s in sorted(shards, key=left.__getitem__, reverse=True):
+            taken.append((s, min(rest, left[s])))
+            rest -= taken[-1][1]
+        for s, rows in taken:
+            if rows:
+                runs.append((place, s, quotas[s] - room[s]))
+                room[s] -= rows
+                place += rows
+    return begins, np.array(runs, np.int64).reshape(-1, 3)
 
 
 def balanced_shards(docs: DataFrame, shards: int = SHARDS) -> DataFrame:
@@ -71,25 +54,32 @@ def balanced_shards(docs: DataFrame, shards: int = SHARDS) -> DataFrame:
     ``docs`` has ``doc_id`` and ``group_key``; rows of one key are linked, a null key links nothing. Shards differ
     by one row at most. Repeated rows each take a slot; an empty table gives no rows.
     """
-    groups = docs.groupBy("group_key").agg(F.count("*").alias("members")).where("members > 1 and group_key is not null")
-    groups = stage(groups.withColumnRenamed("group_key", "linked_key"))
-    docs = stage(docs.join(groups, F.col("group_key") == F.col("linked_key"), "left").drop("linked_key"))
+    docs = docs.drop("shard", "slot")
+    columns = docs.columns
+    fields = [*docs.schema.fields, StructField("shard", IntegerType()), StructField("slot", LongType())]
+    groups = docs.groupBy(F.col("group_key").alias("_key")).agg(F.count("*").alias("_members"))
+    groups = stage(groups.where("_members > 1 and _key is not null"))
+    placed = numbered(groups, ["_members"], ["_key"], "_group")
+    docs = stage(docs.join(placed, F.col("group_key") == F.col("_key"), "left").drop("_key"))
     total = docs.count()
-    quotas = [total // shards + (s < total % shards) for s in range(shards)]
-    labelled, loads = propagate(docs.where("members is not null"), total // shards, shards)
-    kept = [min(load, quota) for load, quota in zip(loads, quotas, strict=True)]
-    order = ["group_key", "doc_id"]
-    linked = stage(numbered(labelled, ["shard"], order, "slot"))
-    fits = F.col("slot") < F.get(F.array(*[F.lit(k) for k in kept]), F.col("shard"))
-    left = docs.where("members is null").unionByName(linked.where(~fits).drop("shard", "slot"))
-    ends, filled = [], 0
-    for quota, own in zip(quotas, kept, strict=True):
-        filled += quota - own
-        ends.append(filled)
-    begins = F.array(*[F.lit(end - quota) for end, quota in zip(ends, quotas, strict=True)])
-    left = numbered(left, [], order, "rank").withColumn("shard", _place(F.col("rank"), ends).cast("int"))
-    left = left.withColumn("slot", F.col("rank") - F.get(begins, F.col("shard"))).drop("rank")
-    return linked.where(fits).unionByName(left).drop("members")
+    counts = {r["_members"]: r["count"] for r in groups.groupBy("_members").count().collect()}
+    counts[1] = total - sum(size * count for size, count in counts.items())
+    begins, runs = shard_plan(counts, [total // shards + (s < total % shards) for s in range(shards)])
+    sizes = np.array(sorted(begins), np.int64)
+    firsts = np.array([begins[size] for size in sizes.tolist()], np.int64)
+
+    def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            places = firsts[np.searchsorted(sizes, batch.column("_members").to_numpy())] + batch.column("_rank").to_numpy()
+            run = runs[np.searchsorted(runs[:, 0], places, side="right") - 1]
+            found = [pa.array(run[:, 1].astype(np.int32)), pa.array(run[:, 2] + places - run[:, 0])]
+            yield pa.RecordBatch.from_arrays([*[batch.column(c) for c in columns], *found], [*columns, "shard", "slot"])
+
+    linked = numbered(docs.where("_members is not null"), ["group_key"], ["doc_id"], "_rank")
+    linked = linked.withColumn("_rank", F.col("_group") * F.col("_members") + F.col("_rank"))
+    single = numbered(docs.where("_members is null"), [], ["group_key", "doc_id"], "_rank").withColumn("_members", F.lit(1).cast("long"))
+    ranked = linked.unionByName(single).select(*columns, "_members", "_rank")
+    return ranked.mapInArrow(place, StructType(fields))
 
 
 def document_shards(spark: SparkSession, folder: str) -> DataFrame:

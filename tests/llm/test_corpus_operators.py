@@ -151,6 +151,18 @@ def test_shards_are_even_and_keep_groups(spark):
     assert balanced_shards(frame.where("doc_id < 0"), 6).count() == 0
 
 
+@pytest.mark.parametrize(("size", "most_cut"), [(2, 3), (50, 4)])
+def test_shards_keep_groups_when_every_row_is_linked(spark, size, most_cut):
+    frame = spark.range(3000).selectExpr("id as doc_id", f"id % {3000 // size} as group_key")
+    found = balanced_shards(frame, 7).collect()
+    shards = defaultdict(set)
+    for row in found:
+        shards[row.group_key].add(row.shard)
+    assert len({(r.shard, r.slot) for r in found}) == 3000
+    assert set(Counter(r.shard for r in found).values()) == {428, 429}
+    assert sum(len(own) > 1 for own in shards.values()) <= most_cut
+
+
 def test_window_probabilities_add_up_to_one():
     text = window_codes([b"abracadabra", b"abra"], 4)
     context = text[5] >> np.uint64(8) << np.uint64(8)
