@@ -98,19 +98,30 @@ def predict(model: KernelModel, texts: list[str | None]) -> tuple[list[str], lis
 
 
 def training_sample(labelled: DataFrame, texts: int) -> tuple[list[str], list[str]]:
-    """About ``texts`` labelled texts, as many of each language as there are, chosen by a hash of the text."""
-    counts = {r.lang: r["count"] for r in labelled.groupBy("lang").count().collect()}
+    """``texts`` different labelled texts, as many of each language as there are, chosen by a hash of the text.
+
+    Copies of a text count once. Each language has one text at least, and all texts are taken when there are fewer.
+    """
+    labelled = labelled.where(F.col("text").rlike(r"[\p{L}\p{Nl}\p{No}]")).select("text", "lang", F.xxhash64("text").alias("code"))
+    counts = {r.lang: r["count"] for r in labelled.select("lang", "code").distinct().groupBy("lang").count().collect()}
     if not counts:
         return [], []
-    share, left, wanted = {}, texts, len(counts)
+    quotas, left, wanted = {}, texts, len(counts)
     for lang, count in sorted(counts.items(), key=lambda item: (item[1], item[0])):
-        share[lang] = min(1.0, left / wanted / count)
-        left, wanted = left - min(count, left // wanted), wanted - 1
-    limits = F.create_map(*[F.lit(x) for item in share.items() for x in item])
-    draw = F.pmod(F.xxhash64("text"), F.lit(1 << 30)) / F.lit(1 << 30)
-    rows = labelled.where(draw < limits[F.col("lang")]).select("text", "lang").collect()
-    rows = sorted((r.lang, r.text) for r in rows if has_letter(r.text))
-    return [text for _, text in rows], [lang for lang, _ in rows]
+        quotas[lang] = min(count, max(1, left // wanted))
+        left, wanted = left - quotas[lang], wanted - 1
+    # The draw is by chance, so it takes some more than the quota; the lowest draws stay.
+    shares = {lang: (quota + 5 * quota**0.5 + 20) / counts[lang] for lang, quota in quotas.items()}
+    limits = F.create_map(*[F.lit(x) for item in shares.items() for x in item])
+    draw = F.pmod("code", F.lit(1 << 30)) / F.lit(1 << 30)
+    drawn = labelled.where(draw < limits[F.col("lang")]).distinct().collect()
+    chosen = []
+    for row in sorted(drawn, key=lambda row: (row.code % (1 << 30), row.text)):
+        if quotas[row.lang] and has_letter(row.text):
+            quotas[row.lang] -= 1
+            chosen.append((row.lang, row.text))
+    chosen.sort()
+    return [text for _, text in chosen], [lang for lang, _ in chosen]
 
 
 def identify_languages(

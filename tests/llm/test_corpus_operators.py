@@ -18,7 +18,7 @@ from carecost.llm.components import connected
 from carecost.llm.context_trees import summed, weigh_long_contexts, weigh_short_contexts
 from carecost.llm.fingerprints import Fingerprint, PrefixHashes, code_points, edited_fingerprints, likeness
 from carecost.llm.language_model import score_documents, window_codes
-from carecost.llm.languages import Training, identify_languages
+from carecost.llm.languages import Training, identify_languages, training_sample
 from carecost.llm.lines import drop_repeated_lines
 from carecost.llm.main_text import extract_main_text
 from carecost.llm.mixture import mix_sources
@@ -100,6 +100,13 @@ def test_languages_on_held_out_texts(docs):
     assert {r.lang_pred for r in identify_languages(docs, F.lit(False)).collect()} == {"und"}
 
 
+def test_training_sample_counts_copies_once(spark):
+    rows = [(f"one of {i} texts", "en") for i in range(300)] + [(f"copie {i % 3}", "fr") for i in range(900)] + [("12", "fr")] * 50
+    texts, languages = training_sample(spark.createDataFrame(rows, "text string, lang string"), 40)
+    assert Counter(languages) == {"en": 37, "fr": 3}
+    assert len(set(texts)) == 40
+
+
 def test_prefix_hashes_compare_spans():
     one, other = PrefixHashes(code_points("abcXYZabcd")), PrefixHashes(code_points("zzabcXYZ!"))
     assert one.span(0, 3) == one.span(6, 3) == other.span(2, 3) != one.span(1, 3)
