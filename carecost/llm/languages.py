@@ -85,6 +85,11 @@ def fit(texts: list[str], languages: list[str], training: Training) -> KernelMod
     return KernelModel(names, landmarks, (to_features @ solved).astype(np.float32))
 
 
+def holds_letter(text: str) -> Column:
+    """Whether a text column holds a letter."""
+    return F.coalesce(F.col(text).rlike(r"[\p{L}\p{Nl}\p{No}]"), F.lit(False))
+
+
 def predict(model: KernelModel, texts: list[str | None]) -> tuple[list[str], list[float]]:
     """Language and score of each text; a text without letters is undetermined with score 0."""
     names, scores = [UNDETERMINED] * len(texts), [0.0] * len(texts)
@@ -102,7 +107,7 @@ def training_sample(labelled: DataFrame, texts: int) -> tuple[list[str], list[st
 
     Copies of a text count once. Each language has one text at least, and all texts are taken when there are fewer.
     """
-    labelled = labelled.where(F.col("text").rlike(r"[\p{L}\p{Nl}\p{No}]")).select("text", "lang", F.xxhash64("text").alias("code"))
+    labelled = labelled.where(holds_letter("text")).select("text", "lang", F.xxhash64("text").alias("code"))
     counts = {r.lang: r["count"] for r in labelled.select("lang", "code").distinct().groupBy("lang").count().collect()}
     if not counts:
         return [], []
@@ -134,9 +139,11 @@ def identify_languages(
     all texts when no labelled row exists. ``keep`` names the columns to return beside the two, all by default;
     existing columns of the two names are replaced.
     """
-    training = training or Training()
-    usable = labelled & F.col("text").isNotNull() & F.col("lang").isNotNull()
-    model = fit_sample(docs.where(usable), training)
+    return name_languages(docs, fit_sample(docs.where(labelled), training or Training()), keep)
+
+
+def name_languages(docs: DataFrame, model: KernelModel, keep: list[str] | None = None) -> DataFrame:
+    """Add a fitted model's ``lang_pred`` and ``score`` to documents, as ``identify_languages`` does."""
     kept = [c for c in keep or docs.columns if c not in ("lang_pred", "score")]
     fields = [*docs.select(*kept).schema.fields, StructField("lang_pred", StringType()), StructField("score", DoubleType())]
 
@@ -151,7 +158,8 @@ def identify_languages(
 
 def fit_sample(labelled: DataFrame, training: Training) -> KernelModel:
     """Fit on the bounded sample; a model without languages when there are no labelled texts."""
-    texts, languages = training_sample(labelled, training.texts)
+    usable = F.col("text").isNotNull() & F.col("lang").isNotNull()
+    texts, languages = training_sample(labelled.where(usable), training.texts)
     if not texts:
         return KernelModel([], np.zeros((0, BUCKETS), np.float32), np.zeros((0, 0), np.float32))
     return fit(texts, languages, training)
@@ -162,6 +170,14 @@ def held_out(parts: int, part: int) -> Column:
     return F.coalesce(F.crc32(F.col("doc_id").cast("string")) % parts == part, F.lit(False))
 
 
+def least_score(docs: DataFrame, share: float) -> float:
+    """The score that all but ``share`` of the rightly recognised texts reach, on labelled documents not learned from."""
+    model = fit_sample(docs.where(~held_out(3, 1)), Training())
+    tried = name_languages(docs.where(held_out(3, 1) & F.col("lang").isNotNull()), model, keep=["lang"])
+    found = tried.where(F.col("lang") == F.col("lang_pred")).agg(F.percentile_approx("score", share).alias("least")).first()
+    return found.least or 0.0
+
+
 def document_languages(spark: SparkSession, folder: str) -> DataFrame:
     """Predicted language of every document, learned from two thirds of the labelled ones."""
     docs = read_table(spark, folder, "documents", "doc_id", "text", "lang").withColumn("held_out", held_out(3, 1))

@@ -12,18 +12,29 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from carecost.llm.common import stage
-from carecost.llm.languages import UNDETERMINED, identify_languages
+from carecost.llm.languages import UNDETERMINED, Training, fit_sample, holds_letter, least_score, name_languages
 from carecost.llm.lines import drop_repeated_lines
 from carecost.llm.mixture import mix_sources
 from carecost.llm.near_duplicates import Search, near_duplicates
 from carecost.llm.packing import pack, token_pieces
 
+#: Share of texts in known languages that score too low to be told from other languages and noise.
+UNSURE = 0.005
+
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Set ``lang`` to the predicted language; documents without a recognisable one go."""
+    """Set ``lang`` to the predicted language; documents without a recognisable one go.
+
+    A language is recognised when the given label agrees, or when the score is one that texts of known languages reach.
+    Without any labelled text no language can be told, and all documents with letters stay as undetermined.
+    """
     columns = docs.columns
-    named = identify_languages(docs, F.lit(True)).where(F.col("lang_pred") != UNDETERMINED)
-    return named.withColumn("lang", F.col("lang_pred")).select(columns)
+    model = fit_sample(docs, Training())
+    if not model.languages:
+        return docs.where(holds_letter("text")).withColumn("lang", F.lit(UNDETERMINED)).select(columns)
+    agrees = F.col("lang").eqNullSafe(F.col("lang_pred"))
+    recognised = (F.col("lang_pred") != UNDETERMINED) & (agrees | (F.col("score") >= least_score(docs, UNSURE)))
+    return name_languages(docs, model).where(recognised).withColumn("lang", F.col("lang_pred")).select(columns)
 
 
 def keep_first_lines(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -27,6 +27,7 @@ from carecost.llm.nearest import exact_top
 from carecost.llm.packing import pack, packing_plan, token_pieces
 from carecost.llm.perfect_hash import PerfectHash
 from carecost.llm.shards import balanced_shards
+from corpus_pipeline import keep_known_languages
 
 SCHEMA = "doc_id long, text string, lang string, source string, score double, copy int"
 VOCABULARY = {
@@ -107,6 +108,18 @@ def test_training_sample_counts_copies_once(spark):
     assert len(set(texts)) == 40
 
 
+def test_only_known_languages_stay(spark, docs):
+    # Made up for the test: a text in a language without labels, and letter noise.
+    strange = [(900, "Сегодня утром мы шли вдоль реки " * 9, None), (901, "xq zvkj wqpf jjx kzzq vbbq " * 9, None)]
+    labelled = docs.where("lang is not null").select("doc_id", "text", "lang")
+    unlabelled = labelled.where("doc_id < 40").selectExpr("doc_id + 1000", "text", "null")
+    mixed = labelled.union(unlabelled).union(spark.createDataFrame(strange, labelled.schema))
+    found = {r.doc_id for r in keep_known_languages(spark, mixed, "").collect()}
+    assert found == {*range(120), *range(1000, 1040)}
+    without = keep_known_languages(spark, docs.withColumn("lang", F.lit(None).cast("string")), "").collect()
+    assert {r.doc_id for r in without} == {r.doc_id for r in docs.collect() if any(c.isalpha() for c in r.text or "")}
+
+
 def test_prefix_hashes_compare_spans():
     one, other = PrefixHashes(code_points("abcXYZabcd")), PrefixHashes(code_points("zzabcXYZ!"))
     assert one.span(0, 3) == one.span(6, 3) == other.span(2, 3) != one.span(1, 3)
