@@ -9,7 +9,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from carecost.functions import columns as C
-from carecost.operators import billing, cleaning, encounters, returns, wards
+from carecost.operators import billing, cleaning, encounters, patterns, returns, wards
+from carecost.plans import marts, storage
 from carecost.sources.tables import load_detail, load_tables
 
 # Written by the billing system where the admission day is not known.
@@ -42,3 +43,10 @@ def readmission_survival(spark: SparkSession, folder: str) -> DataFrame:
     followed = returns.first_returns(admissions).join(births, "patient_id", "left")
     age = C.calendar_age(F.col("first"), F.col("date_of_birth"))
     return returns.compare_survival(followed.select(C.age_group(age).alias("age_grp"), "days", "returned"), "age_grp")
+
+
+def condition_patterns(spark: SparkSession, folder: str) -> DataFrame:
+    """Combinations of histories, medications and symptoms that 5% of admissions share, and what these cost."""
+    mart = marts.exploration_frame(load_tables(spark, folder)).filter(F.col("patient_id").isNotNull())
+    conditions = [*C.HISTORY_CLEAN, *C.MEDICATIONS, *C.SYMPTOMS]
+    return patterns.common_patterns(storage.reuse(mart.select(*conditions, "tot_bill")), conditions, "tot_bill")

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from carecost.functions import columns as C
-from carecost.operators import billing, cleaning, encounters, models, prediction, profile
+from carecost.operators import billing, cleaning, effects, encounters, models, prediction, profile, sketches
 from carecost.plans import marts, storage
 from carecost.sources.tables import load_detail, load_tables
 
@@ -190,3 +190,39 @@ def cost_model_backtest(spark: SparkSession, folder: str) -> DataFrame:
     years = encounters.admission_totals(t.bill_id, t.bill_amount).select("id_", F.year("date_of_admission").alias("yr"))
     design = models.design_matrix(marts.modelling_frame(t)).join(years.filter(F.col("yr").isNotNull()), "id_")
     return prediction.backtest(spark, storage.reuse(design))
+
+
+def patient_clustered_errors(spark: SparkSession, folder: str) -> DataFrame:
+    """Which cost drivers stay significant once a patient's repeated admissions no longer count as independent.
+
+    Admissions of the walk-in id belong to different people, so each counts on its own.
+    """
+    design = storage.reuse(models.design_matrix(marts.modelling_frame(load_tables(spark, folder)), keep=["patient_id"]))
+    person = billing.is_person(F.col("patient_id"))
+    return effects.clustered_errors(spark, design, [F.when(person, F.col("patient_id")), F.when(~F.coalesce(person, F.lit(False)), F.col("id_"))])
+
+
+def cost_quantile_effects(spark: SparkSession, folder: str) -> DataFrame:
+    """Percent effects of the 14 predictors on the median cost and on the cost that one admission in ten exceeds."""
+    return effects.quantile_effects(spark, models.design_matrix(marts.modelling_frame(load_tables(spark, folder))))
+
+
+def cost_cube(spark: SparkSession, folder: str) -> DataFrame:
+    """Admissions, patients and cost for every combination of gender, residency, race and age group, with all subtotals."""
+    mart = marts.exploration_frame(load_tables(spark, folder))
+    factors = {"gender": "gender_c", "resident_status": "resident_status_c", "race": "race_c", "age_grp": "age_grp"}
+    return profile.factor_cube(mart.withColumnsRenamed({c: name for name, c in factors.items()}), list(factors), "patient_id", "tot_bill")
+
+
+def period_sketches(spark: SparkSession, folder: str) -> DataFrame:
+    """Approximate patients and bill percentiles of the twelve months up to each month with an admission.
+
+    The daily summaries are stored as the table ``daily_admission_summaries``, from which ``sketches.summarise_periods``
+    answers any other period too.
+    """
+    t = load_tables(spark, folder)
+    summaries = sketches.daily_summaries(encounters.admission_totals(t.bill_id, t.bill_amount))
+    daily = storage.replace_table(spark, summaries, "daily_admission_summaries")
+    months = daily.select(F.last_day("day").alias("last_day")).distinct()
+    periods = months.select(F.add_months(F.trunc("last_day", "month"), -11).alias("first_day"), "last_day")
+    return sketches.summarise_periods(daily, periods).withColumnRenamed("last_day", "period_end").drop("first_day")

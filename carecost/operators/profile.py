@@ -55,6 +55,23 @@ def factor_profile(df: DataFrame, factors: Sequence[str], value: str, entity_of:
     )
 
 
+def factor_cube(df: DataFrame, factors: Sequence[str], entity: str, value: str) -> DataFrame:
+    """Rows, entities and cost for every combination of factor levels and for all subtotals, marked ``all``.
+
+    Rows are first reduced to one per entity and combination, so the subtotals repeat that smaller table.
+    """
+    levels = [F.coalesce(F.col(f).cast("string"), F.lit("unknown")).alias(f) for f in factors]
+    members = df.groupBy(*levels, entity).agg(F.count(F.lit(1)).alias("n"), F.count(value).alias("priced"), F.sum(value).alias("total"))
+    total = F.coalesce(F.sum("total"), F.lit(0)).cast("decimal(20,2)")
+    cube = members.cube(*factors).agg(
+        F.sum("n").alias("n_admissions"),
+        F.count_distinct(entity).alias("n_patients"),
+        total.alias("total_bill"),
+        F.try_divide(F.sum("total").cast("double"), F.sum("priced")).alias("mean_tot_bill"),
+    )
+    return cube.select(*[F.coalesce(F.col(f), F.lit("all")).alias(f) for f in factors], "n_admissions", "n_patients", "total_bill", "mean_tot_bill")
+
+
 def level_frequency(df: DataFrame, factors: Sequence[str]) -> DataFrame:
     """Rows and percent of rows per non-NULL level of each factor."""
     counts = unpivot_factors(df, factors, []).filter(F.col("level").isNotNull()).groupBy("factor", "level").agg(

@@ -47,3 +47,9 @@ k AS (SELECT e.age_grp, e.days, e.r, count(*) AS n FROM e JOIN s ON s.age_grp =
 SELECT age_grp, CAST(days AS INT) AS day, n AS at_risk, r AS n_returned, product(1 - r / n) OVER (PARTITION BY age_grp ORDER BY days) AS not_back
 FROM k
 """
+
+READMISSION_ALERTS_SQL = """
+WITH a AS (SELECT DISTINCT patient_id, date_of_admission FROM ward_stay WHERE patient_id <> 'PT9990000000'),
+g AS (SELECT *, date_of_admission - lag(date_of_admission) OVER (PARTITION BY patient_id ORDER BY date_of_admission) AS days_since FROM a)
+SELECT patient_id, date_of_admission, CAST(days_since AS INT) AS days_since FROM g WHERE days_since < 30
+"""

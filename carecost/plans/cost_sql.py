@@ -124,3 +124,13 @@ SELECT coalesce(fixed, patient_id) AS patient_id, date_of_admission, count(fixed
   round(sum(amount) FILTER (WHERE fixed IS NULL), 2) AS tot_bill_before, round(sum(amount), 2) AS tot_bill_after
 FROM f LEFT JOIN a USING (bill_id) GROUP BY coalesce(fixed, patient_id), date_of_admission HAVING count(fixed) > 0
 """
+
+_CUBE_LEVELS = {"gender": "gender_c", "resident_status": "resident_status_c", "race": "race_c", "age_grp": "age_grp"}
+
+COST_CUBE_SQL = f"""
+WITH m AS (SELECT {", ".join(f"coalesce(CAST({c} AS VARCHAR), 'unknown') AS {name}" for name, c in _CUBE_LEVELS.items())}, patient_id, tot_bill
+           FROM ({EXPLORATION_MART_SQL}))
+SELECT {", ".join(f"coalesce({name}, 'all') AS {name}" for name in _CUBE_LEVELS)}, count(*) AS n_admissions, count(DISTINCT patient_id) AS n_patients,
+  coalesce(sum(tot_bill), 0) AS total_bill, avg(tot_bill) AS mean_tot_bill
+FROM m GROUP BY CUBE ({", ".join(_CUBE_LEVELS)})
+"""

@@ -4,10 +4,12 @@ from __future__ import annotations
 
 import datetime as dt
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from carecost import care_jobs
+from carecost import care_jobs, jobs
+from carecost.functions import columns as C
 from carecost.functions.distributions import chi2_sf
 from carecost.operators import returns, wards
 from carecost.plans import care_sql as S
@@ -29,6 +31,26 @@ def test_job_matches_sql(spark, data_root, folder, name):
     assert_same_rows(job(spark, path).toPandas(), duckdb_over(path).execute(sql).df())
 
 
+def test_condition_patterns_match_enumeration(spark, data_root):
+    path = f"{data_root}/odd"
+    found = care_jobs.condition_patterns(spark, path).collect()
+    conditions = [*C.HISTORY_CLEAN, *C.MEDICATIONS, *C.SYMPTOMS]
+    mart = jobs.exploration_mart(spark, path).where("patient_id IS NOT NULL").select(*conditions, F.col("tot_bill").cast("double")).toPandas()
+    present, bill = mart[conditions].to_numpy() == 1, mart.tot_bill.to_numpy()
+    want, level = {}, [(i,) for i in range(len(conditions))]
+    while level:
+        frequent = [own for own in level if 100 * present[:, own].all(axis=1).sum() >= 5 * len(mart)]
+        want |= {own: present[:, own].all(axis=1) for own in frequent if len(own) > 1}
+        level = [(*own, i) for own in frequent for i in range(own[-1] + 1, len(conditions))]
+    rows = {",".join(conditions[i] for i in own): rows for own, rows in want.items()}
+    assert {r.conditions for r in found} == set(rows)
+    for r in found:
+        own = rows[r.conditions]
+        assert (r.n_conditions, r.n_admissions) == (r.conditions.count(",") + 1, own.sum())
+        assert r.share_pct == pytest.approx(100 * own.mean())
+        assert (r.mean_tot_bill, r.mean_tot_bill_others) == pytest.approx((np.nanmean(bill[own]), np.nanmean(bill[~own])))
+
+
 @pytest.fixture
 def summer_time(spark):
     """A session in a zone that skips an hour in March."""

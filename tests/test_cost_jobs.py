@@ -21,6 +21,7 @@ CASES = {
     "ward_bed_day_cost": (cost_jobs.ward_bed_day_cost, S.WARD_BED_DAY_COST_SQL),
     "patient_cost_concentration": (cost_jobs.patient_cost_concentration, S.PATIENT_COST_CONCENTRATION_SQL),
     "yearly_cost_growth": (cost_jobs.yearly_cost_growth, S.YEARLY_COST_GROWTH_SQL),
+    "cost_cube": (cost_jobs.cost_cube, S.COST_CUBE_SQL),
     "patient_id_repair": (cost_jobs.patient_id_repair, S.PATIENT_ID_REPAIR_SQL),
 }
 
