@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import uuid
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -29,6 +29,18 @@ def stage(df: DataFrame) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def carrying_others(docs: DataFrame, used: Sequence[str], added: Sequence[str], operator: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Run ``operator`` on the ``used`` columns; all others travel in one struct, where their names cannot clash with its own.
+
+    Returns the columns of ``docs`` and the ``added`` ones, which replace columns of their names.
+    """
+    columns = [c for c in docs.columns if c not in added]
+    places = {c: f"c{i}" for i, c in enumerate(columns) if c not in used}
+    others = [F.col(f"`{c}`").alias(place) for c, place in places.items()]
+    result = operator(docs.select(*used, F.struct(F.lit(True).alias("row"), *others).alias("others")))
+    return result.select(*[F.col(f"others.{places[c]}").alias(c) if c in places else c for c in columns], *added)
+
+
 def partitions(spark: SparkSession) -> int:
     """The session's number of shuffle partitions, which the user sizes to the data."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
@@ -87,20 +99,11 @@ def numbered(df: DataFrame, group: list[str], order: list[str], name: str) -> Da
     of the buckets before them, so a group that holds most rows still spreads over many tasks.
     The columns of ``order`` should tell rows apart; equal rows are numbered in any order.
     """
-    buckets = partitions(df.sparkSession)
-    dealt = df.withColumn("_bucket", F.pmod(F.xxhash64(*order), F.lit(buckets)).cast("int"))
-    keys = [*group, "_bucket"]
-    sizes = dealt.groupBy(*keys).agg(F.count("*").alias("_rows"))
-    before = Window.partitionBy(*group).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
-    starts = sizes.select(
-        *[F.col(k).alias(f"_start{i}") for i, k in enumerate(keys)],
-        F.coalesce(F.sum("_rows").over(before), F.lit(0)).alias("_start"),
-    )
-    same = [F.col(k).eqNullSafe(F.col(f"_start{i}")) for i, k in enumerate(keys)]
-    within = F.row_number().over(Window.partitionBy(*keys).orderBy(*order)) - 1
-    return (
-        dealt.withColumn("_within", within)
-        .join(starts, same)
-        .withColumn(name, F.col("_start") + F.col("_within"))
-        .drop("_bucket", "_within", "_start", *[f"_start{i}" for i in range(len(keys))])
-    )
+    bucket = F.pmod(F.xxhash64(*order), F.lit(partitions(df.sparkSession))).cast("int").alias("_bucket")
+    # A struct is never null itself, so the join below is a plain one that keeps the rows where the numbering put them.
+    dealt = df.withColumn("_dealt", F.struct(*group, bucket))
+    sizes = dealt.groupBy("_dealt").agg(F.count("*").alias("_rows"))
+    before = Window.partitionBy(*[f"_dealt.{c}" for c in group]).orderBy("_dealt._bucket").rowsBetween(Window.unboundedPreceding, -1)
+    starts = sizes.select("_dealt", F.coalesce(F.sum("_rows").over(before), F.lit(0)).alias("_start"))
+    within = F.row_number().over(Window.partitionBy("_dealt").orderBy(*order)) - 1
+    return dealt.withColumn("_within", within).join(starts, "_dealt").select(*df.columns, (F.col("_start") + F.col("_within")).alias(name))

@@ -8,7 +8,6 @@ products: presences by landmarks, then kernel values by coefficients.
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
 from dataclasses import dataclass
 from typing import NamedTuple
@@ -24,7 +23,6 @@ from carecost.llm.common import read_table, slices
 UNDETERMINED = "und"
 BUCKETS = 1 << 15
 LONGEST_GRAM = 3
-LETTER = re.compile(r"[^\W\d_]")
 
 
 @dataclass(frozen=True)
@@ -45,7 +43,7 @@ class KernelModel(NamedTuple):
 
 
 def has_letter(text: str | None) -> bool:
-    return bool(text) and LETTER.search(text) is not None
+    return any(map(str.isalpha, text or ""))
 
 
 def presences(texts: list[str]) -> np.ndarray:
@@ -87,7 +85,7 @@ def fit(texts: list[str], languages: list[str], training: Training) -> KernelMod
 
 def holds_letter(text: str) -> Column:
     """Whether a text column holds a letter."""
-    return F.coalesce(F.col(text).rlike(r"[\p{L}\p{Nl}\p{No}]"), F.lit(False))
+    return F.coalesce(F.col(text).rlike(r"\p{L}"), F.lit(False))
 
 
 def predict(model: KernelModel, texts: list[str | None]) -> tuple[list[str], list[float]]:
@@ -137,7 +135,8 @@ def identify_languages(
     The model learns from a sample of the rows where ``labelled`` holds and text and ``lang`` are given;
     ``Training`` bounds the sample. Null texts, and texts without a letter, get ``und`` with score 0, as do
     all texts when no labelled row exists. ``keep`` names the columns to return beside the two, all by default;
-    existing columns of the two names are replaced.
+    existing columns of the two names are replaced. Repeated rows are predicted alike, texts of any length are read whole,
+    and an empty table gives no rows.
     """
     return name_languages(docs, fit_sample(docs.where(labelled), training or Training()), keep)
 

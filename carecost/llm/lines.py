@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
-from carecost.llm.common import partitions, read_table, slices, stage
+from carecost.llm.common import carrying_others, partitions, read_table, slices, stage
 from carecost.llm.perfect_hash import PerfectHash
 
 WHITE = b" \t\n\x0b\x0c\r"
@@ -167,9 +167,13 @@ def drop_repeated_lines(docs: DataFrame) -> DataFrame:
     Lines are compared without white space at both ends and without regard to the case of A-Z; those under ten
     code points always stay. ``text`` becomes the kept lines, joined by newlines; ``n_lines`` (before) and ``n_dropped``
     are added and replace columns of that name. A null text counts as one empty line. A null id counts
-    as the smallest; rows that share an id are one document, so they do not make a line repeated.
+    as the smallest; rows that share an id are one document, so they do not make a line repeated. An empty table gives no rows.
     """
-    columns = [c for c in docs.columns if c not in ("n_lines", "n_dropped")]
+    return carrying_others(docs, ["doc_id", "text"], ["n_lines", "n_dropped"], _without_repeated)
+
+
+def _without_repeated(docs: DataFrame) -> DataFrame:
+    columns = docs.columns
     order = F.coalesce(F.col("doc_id").cast("long"), F.lit(FIRST_ID))
     keyed = docs.select(*columns, order.alias("order_id"), F.xxhash64("text").alias("text_key"))
     schema = "order_id long, text_key long, numbers array<long>, keys array<long>, prints array<long>"

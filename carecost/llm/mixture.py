@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from carecost.llm.common import partitions, stage
+from carecost.llm.common import carrying_others, partitions, stage
 
 #: Below this mean, the chance of no copy is a normal floating-point number.
 LARGEST_MEAN = 500.0
@@ -64,20 +64,23 @@ def mix_sources(
 
     Adds ``copy`` (from 1) and ``rate``. Documents without a source form a source of their own; repeated rows
     draw alike. A document whose draw is 0 does not appear: the rates, not single documents, are kept. Columns of the two
-    names are replaced.
+    names are replaced. An empty table gives no rows.
     """
-    columns = [c for c in docs.columns if c not in ("copy", "rate")]
+    return carrying_others(docs, ["doc_id", "text", "source"], ["copy", "rate"], lambda rows: _mixed(rows, targets, temperature, seed))
+
+
+def _mixed(docs: DataFrame, targets: dict[str, float] | None, temperature: float, seed: int) -> DataFrame:
     rates = repetition_rates(docs, targets, temperature)
     # A source may hold a third of all rows, so it meets its rate in many tasks.
     rates = rates.withColumn("rate_salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
-    salted = docs.select(*columns).withColumn("salt", F.pmod(F.xxhash64("doc_id"), F.lit(SALTS)).cast("int"))
+    salted = docs.withColumn("salt", F.pmod(F.xxhash64("doc_id"), F.lit(SALTS)).cast("int"))
     rated = salted.join(rates, F.col("source").eqNullSafe(F.col("rate_source")) & (F.col("salt") == F.col("rate_salt")))
     copies = rated.withColumn("_copies", poisson(F.col("rate"), F.lit(seed), F.col("doc_id"))).where("_copies > 0")
     copies = copies.withColumn("copy", F.explode(F.sequence(F.lit(1), F.col("_copies"))))
     copies = copies.withColumn("_order", F.xxhash64(F.lit(seed + 1), "doc_id", "copy"))
     count = partitions(docs.sparkSession)
     mixed = copies.repartitionById(count, F.pmod("_order", F.lit(count)).cast("int")).sortWithinPartitions("_order")
-    return mixed.select(*columns, "copy", "rate")
+    return mixed.select(*docs.columns, "copy", "rate")
 
 
 def document_mixture(spark: SparkSession, folder: str) -> DataFrame:

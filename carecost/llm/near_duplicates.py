@@ -231,7 +231,8 @@ def confirmed_components(docs: DataFrame, clusters: DataFrame, search: Search) -
     sizes = stage(members.groupBy("cluster").agg(F.ceil(F.count("*") / search.block).cast("int").alias("blocks")).withColumnRenamed("cluster", "of"))
     members = stage(members.join(sizes, F.col("cluster") == F.col("of")).drop("of"))
     texts = docs.select("doc_id", "text").join(members, F.col("doc_id") == F.col("rep")).select("rep", "cluster", "blocks", "text")
-    sets = stage(texts.mapInArrow(_full_sets, "rep long, cluster long, blocks int, shingles binary"))
+    # Another row with the same id may have no words.
+    sets = stage(texts.mapInArrow(_full_sets, "rep long, cluster long, blocks int, shingles binary").where(F.octet_length("shingles") > 0))
     home = F.pmod(F.xxhash64("rep"), F.col("blocks")).cast("int")
 
     def links(rows: DataFrame) -> DataFrame:

@@ -19,6 +19,8 @@ from carecost.llm.common import partitions, read_table, slices, stage
 BINS = 4096
 QUERIES_A_BLOCK = 512
 VECTORS_A_BLOCK = 4096
+#: Scores beyond this count as this, so that differences of scores stay within 64 bits.
+LARGEST = 2**61
 
 
 def whole_parts(vector: Column, scale: int) -> Column:
@@ -50,16 +52,17 @@ def _packed(df: DataFrame, width: int, rows: int) -> DataFrame:
     return df.select("vec_id", "vector", "floor").mapInArrow(pack, "ids binary, matrix binary, floors binary")
 
 
-def _scored(pairs: DataFrame, width: int, exact_floats: bool, report, schema: str) -> DataFrame:
+def _scored(pairs: DataFrame, width: int, bound: int, report, schema: str) -> DataFrame:
     """Run ``report(query ids, floors, vector ids, scores)`` on every pair of blocks; it returns columns."""
-    kind = np.float64 if exact_floats else np.int64
+    kind = np.float64 if bound < 2**53 else np.int64 if bound < LARGEST else object
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         names = [part.split()[0] for part in schema.split(", ")]
         for batch in slices(batches, 1):
             row = {c: np.frombuffer(batch.column(c)[0].as_py(), np.int64) for c in batch.schema.names}
             queries, vectors = (row[c].reshape(-1, width).astype(kind) for c in ("query_matrix", "matrix"))
-            scores = (queries @ vectors.T).astype(np.int64)
+            scores = queries @ vectors.T
+            scores = (np.clip(scores, -LARGEST, LARGEST) if kind is object else scores).astype(np.int64)
             own = row["query_ids"][:, None] == row["ids"]
             columns = report(row["query_ids"], row["query_floors"], row["ids"], np.where(own, np.iinfo(np.int64).min, scores), ~own)
             yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], names)
@@ -73,15 +76,15 @@ def exact_top(vectors: DataFrame, is_query: Column, k: int = 5) -> DataFrame:
     ``vectors`` has ``vec_id`` (long) and ``vector`` (whole numbers, no nulls); rows without an id take no part and
     shorter vectors count as ending in zeros. Returns ``query_id``, ``rank`` (from 1), ``vec_id`` and ``score``;
     equal scores are ranked by smaller id, and a query with fewer than ``k`` others gets them all. A query is never
-    compared with rows of its own id. Without queries the result is empty.
+    compared with rows of its own id. Scores beyond 2^61 count as that. Without queries the result is empty.
     """
     spark = vectors.sparkSession
     vectors = stage(vectors.where("vec_id is not null").select("vec_id", "vector", is_query.alias("is_query")))
     largest = F.aggregate("vector", F.lit(0.0), lambda total, x: total + x.cast("double") * x.cast("double"))
     width, bound = vectors.agg(F.max(F.size("vector")), F.max(largest)).first()
-    width, bound = max(width or 0, 1), int((bound or 0) * (1 + 1e-9)) + 1
+    width, bound = max(width or 0, 1), int(min((bound or 0) * (1 + 1e-9), LARGEST)) + 1
     queries = stage(vectors.where("is_query").select(F.col("vec_id"), "vector").distinct())
-    salts = partitions(spark)
+    salts, asking = partitions(spark), queries.count() // (8 * QUERIES_A_BLOCK) + 1
     blocks = stage(_packed(vectors.withColumn("floor", F.lit(0).cast("long")), width, VECTORS_A_BLOCK))
     blocks = blocks.withColumn("meet", F.pmod(F.xxhash64("ids"), F.lit(salts))).drop("floors")
 
@@ -91,7 +94,7 @@ def exact_top(vectors: DataFrame, is_query: Column, k: int = 5) -> DataFrame:
         if floors is not None:
             known = queries.join(floors, F.col("vec_id") == F.col("query_id")).select("vec_id", "vector", "floor")
         # Each task of the join meets all queries, block by block, with its own share of the vectors.
-        asked = stage(_packed(known.coalesce(8), width, QUERIES_A_BLOCK)).toDF("query_ids", "query_matrix", "query_floors")
+        asked = stage(_packed(known.coalesce(asking), width, QUERIES_A_BLOCK)).toDF("query_ids", "query_matrix", "query_floors")
         return asked.withColumn("meet", F.explode(F.sequence(F.lit(0), F.lit(salts - 1)))).join(blocks, "meet").drop("meet")
 
     floors, step = None, 2 * bound + 1
@@ -107,7 +110,7 @@ def exact_top(vectors: DataFrame, is_query: Column, k: int = 5) -> DataFrame:
             found, counts = np.unique(rows * (BINS + 1) + bins[rows, places], return_counts=True)
             return queries[found // (BINS + 1)], found % (BINS + 1), counts
 
-        counted = _scored(against_all(floors), width, bound < 2**53, highest_bins, "query_id long, bin long, n long")
+        counted = _scored(against_all(floors), width, bound, highest_bins, "query_id long, bin long, n long")
         counted = counted.groupBy("query_id", "bin").agg(F.sum("n").alias("n"))
         from_top = Window.partitionBy("query_id").orderBy(F.desc("bin"))
         reached = counted.withColumn("reached", F.sum("n").over(from_top)).groupBy("query_id")
@@ -124,7 +127,7 @@ def exact_top(vectors: DataFrame, is_query: Column, k: int = 5) -> DataFrame:
         rows, places = rows[rank < k], places[rank < k]
         return queries[rows], ids[places], scores[rows, places]
 
-    found = _scored(against_all(floors), width, bound < 2**53, best, "query_id long, vec_id long, score long")
+    found = _scored(against_all(floors), width, bound, best, "query_id long, vec_id long, score long")
     order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     return found.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
 

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, IntegerType, LongType, StructField, StructType
 
-from carecost.llm.common import numbered, read_table, slices, stage
+from carecost.llm.common import carrying_others, numbered, read_table, slices, stage
 from carecost.llm.tokens import tokenizer
 
 CAPACITY = 1024
@@ -188,7 +188,11 @@ def pack(pieces: DataFrame, order: list[str], capacity: int = CAPACITY) -> DataF
     Rows of one sequence follow each other without gaps from offset 0. ``order`` names columns that tell rows
     apart; equal rows each take a place of their own. An empty table gives no rows.
     """
-    pieces = stage(pieces.drop("sequence_id", "offset"))
+    return carrying_others(pieces, list(dict.fromkeys(["length", *order])), ["sequence_id", "offset"], lambda rows: _packed(rows, order, capacity))
+
+
+def _packed(pieces: DataFrame, order: list[str], capacity: int) -> DataFrame:
+    pieces = stage(pieces)
     plan = packing_plan({r.length: r["count"] for r in pieces.groupBy("length").count().collect()}, capacity)
     ranked = numbered(pieces, ["length"], order, "_rank")
     columns = pieces.columns

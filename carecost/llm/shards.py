@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, LongType, StructField, StructType
 
-from carecost.llm.common import numbered, read_table, stage
+from carecost.llm.common import carrying_others, numbered, read_table, stage
 
 SHARDS = 24
 
@@ -54,7 +54,10 @@ def balanced_shards(docs: DataFrame, shards: int = SHARDS) -> DataFrame:
     ``docs`` has ``doc_id`` and ``group_key``; rows of one key are linked, a null key links nothing. Shards differ
     by one row at most. Repeated rows each take a slot; an empty table gives no rows.
     """
-    docs = docs.drop("shard", "slot")
+    return carrying_others(docs, ["doc_id", "group_key"], ["shard", "slot"], lambda rows: _sharded(rows, shards))
+
+
+def _sharded(docs: DataFrame, shards: int) -> DataFrame:
     columns = docs.columns
     fields = [*docs.schema.fields, StructField("shard", IntegerType()), StructField("slot", LongType())]
     groups = docs.groupBy(F.col("group_key").alias("_key")).agg(F.count("*").alias("_members"))
