@@ -46,8 +46,8 @@ def keep_first_lines(spark: SparkSession, docs: DataFrame, folder: str) -> DataF
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Keep the document with the smallest id of each group of near-duplicates."""
     groups = near_duplicates(docs, Search(percent=80))
-    dropped = stage(groups.where(~F.col("kept")).select(F.col("doc_id").alias("dropped_id")).distinct())
-    return docs.join(dropped, F.col("doc_id") == F.col("dropped_id"), "left_anti")
+    dropped = stage(groups.where(~F.col("kept")).select("doc_id").distinct())
+    return docs.join(dropped, "doc_id", "left_anti").select(docs.columns)
 
 
 def weigh_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
