@@ -674,7 +674,7 @@ def _screen_tree(spark: SparkSession, folder: str):
 
 def _model_tree(spark: SparkSession, folder: str):
     rows = storage.reuse(_model_rows(spark, folder))
-    model = models.fit_tree(rows, models.PREDICTORS, "tot_bill", max_depth=14)
+    model = models.fit_tree(rows, models.PREDICTORS, "tot_bill", max_depth=14, binary=True)
     return rows, model
 
 

@@ -15,7 +15,7 @@ from dataclasses import dataclass
 import numpy as np
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import DecisionTreeRegressionModel, DecisionTreeRegressor
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from carecost.functions import distributions as D
@@ -278,14 +278,32 @@ def percent_effects(coefs: DataFrame) -> DataFrame:
 # -------------------------------------------------------------------- trees
 
 
+def _assembled(rows: DataFrame, features: Sequence[str], binary: bool) -> DataFrame:
+    """Rows with the vector column ``features``; binary ones are declared as such, so that trees treat them as categories."""
+    assembled = VectorAssembler(inputCols=list(features), outputCol="features").transform(rows)
+    if not binary:
+        return assembled
+    attributes = {"binary": [{"idx": i, "name": f} for i, f in enumerate(features)]}
+    declared = F.col("features").alias("features", metadata={"ml_attr": {"attrs": attributes, "num_attrs": len(features)}})
+    return assembled.withColumn("features", declared)
+
+
 def fit_tree(
-    rows: DataFrame, features: Sequence[str], target: str, max_depth: int, seed: int = 222, max_bins: int = 32, least_share: float = 0.0
+    rows: DataFrame,
+    features: Sequence[str],
+    target: str,
+    max_depth: int,
+    seed: int = 222,
+    max_bins: int = 32,
+    least_share: float = 0.0,
+    binary: bool = False,
 ) -> DecisionTreeRegressionModel:
     """Squared-error regression tree (MLlib) that splits whenever the error falls.
 
-    No leaf holds less than ``least_share`` of the rows, which bounds the number of leaves at any size.
+    No leaf holds less than ``least_share`` of the rows, which bounds the number of leaves at any size. Set ``binary`` when
+    all features are 0 or 1: other features are split where a sample of the rows suggests it, which can miss a rare flag.
     """
-    assembled = VectorAssembler(inputCols=list(features), outputCol="features").transform(rows)
+    assembled = _assembled(rows, features, binary)
     tree = DecisionTreeRegressor(
         featuresCol="features",
         labelCol=target,
@@ -330,24 +348,25 @@ def r2_of(scored: DataFrame, target: str, tree: str) -> DataFrame:
 def leaf_rules(spark: SparkSession, model_path: str, features: Sequence[str]) -> DataFrame:
     """Leaf index and rule text of a saved tree, read from the saved node table.
 
+    A binary feature is compared with the categories on its left side, others with a threshold.
     Node ids are numbered in pre-order and leaves are indexed in the same
     left-first order, so a leaf's index is its rank among leaves by node id.
     The path to each leaf is built by joining children to parents, one tree
     level per step.
     """
     nodes = spark.read.parquet(f"{model_path}/data").select(
-        "id", "leftChild", "rightChild", F.col("split.featureIndex").alias("fi"), F.col("split.leftCategoriesOrThreshold").alias("thr")
+        "id", "leftChild", "rightChild", F.col("split.featureIndex").alias("fi"), F.col("split.leftCategoriesOrThreshold").alias("thr"), "split.numCategories"
     )
-    names = F.array(*[F.lit(f) for f in features])
-    edges = nodes.filter(F.col("leftChild") >= 0).select(
-        F.col("id").alias("parent"),
-        F.explode(
-            F.array(
-                F.struct(F.col("leftChild").alias("child"), F.concat(F.element_at(names, F.col("fi") + 1), F.lit(" <= "), F.col("thr")[0].cast("string")).alias("cond")),
-                F.struct(F.col("rightChild").alias("child"), F.concat(F.element_at(names, F.col("fi") + 1), F.lit(" > "), F.col("thr")[0].cast("string")).alias("cond")),
-            )
-        ).alias("e"),
-    ).select("parent", "e.child", "e.cond")
+    name = F.element_at(F.array(*[F.lit(f) for f in features]), F.col("fi") + 1)
+    listed = F.concat(F.lit("("), F.array_join(F.col("thr").cast("array<string>"), ", "), F.lit(")"))
+
+    def side(child: str, compared: str, within: str) -> Column:
+        continuous = F.concat(name, F.lit(f" {compared} "), F.col("thr")[0].cast("string"))
+        cond = F.when(F.col("numCategories") < 0, continuous).otherwise(F.concat(name, F.lit(f" {within} "), listed))
+        return F.struct(F.col(child).alias("child"), cond.alias("cond"))
+
+    sides = F.array(side("leftChild", "<=", "IN"), side("rightChild", ">", "NOT IN"))
+    edges = nodes.filter(F.col("leftChild") >= 0).select(F.col("id").alias("parent"), F.inline(sides))
     paths = nodes.filter(F.col("id") == 0).select(F.col("id").alias("node"), F.array().cast("array<string>").alias("conds"))
     frontier = paths
     depth = 0

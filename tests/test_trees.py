@@ -35,3 +35,13 @@ def test_least_share_bounds_the_leaves(spark):
     found = leaves.collect()
     assert 1 < len(found) <= 10 and min(r.n for r in found) >= 40
     assert all(r.given == pytest.approx(r["mean"]) for r in found)
+
+
+def test_a_rare_flag_gets_its_own_cells(spark):
+    row = F.col("id")
+    flags = {"common": (row % 2).cast("double"), "rare": row.isin(7, 1000, 250_001).cast("double")}
+    rows = spark.range(300_000).select(*[f.alias(name) for name, f in flags.items()])
+    rows = rows.withColumn("y", F.col("common") + 1000 * F.col("rare"))
+    tree = models.fit_tree(rows, list(flags), "y", max_depth=2, binary=True)
+    found = models.score_tree(tree, rows.distinct(), list(flags)).collect()
+    assert {(r.common, r.rare): r.prediction for r in found} == pytest.approx({(0, 0): 0, (1, 0): 1, (0, 1): 1000, (1, 1): 1001})
