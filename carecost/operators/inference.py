@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from carecost.functions import distributions as D
-from carecost.functions.distributions import norm_ppf, norm_sf
+from carecost.functions.distributions import norm_ppf, norm_ppf_many, norm_sf
 from carecost.operators.profile import counted_moments, ranges_of_counts, value_counts
 from carecost.plans import storage
 
@@ -431,11 +431,10 @@ def _score_sums(start, count, n, value):
     import numpy as np
     import pandas as pd
 
-    inv = np.frompyfunc(norm_ppf, 1, 1)
     sm, smm = [], []
     for s, c, nn, v in zip(start, count, n, value):
         ranks = np.arange(int(s) + 1, int(s) + int(c) + 1, dtype=float)
-        m = inv((ranks - 0.375) / (float(nn) + 0.25)).astype(float)
+        m = norm_ppf_many((ranks - 0.375) / (float(nn) + 0.25))
         sm.append(float(m.sum()) * float(v))
         smm.append(float((m * m).sum()))
     return pd.DataFrame({"sm": sm, "smm": smm})
