@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from carecost.functions import columns as C
-from carecost.operators import billing, cleaning, effects, encounters, models, prediction, profile, sketches
+from carecost.operators import billing, cleaning, effects, encounters, models, prediction, profile, sketches, wards
 from carecost.plans import marts, storage
 from carecost.sources.tables import load_detail, load_tables
 
@@ -51,16 +51,27 @@ def cost_per_day_profile(spark: SparkSession, folder: str) -> DataFrame:
     return moments.join(quartiles.drop("n"), keys).select(*keys, "n", "mean", "min", "q1", "median", "q3", "max")
 
 
+def _costs_by_residency(spark: SparkSession, folder: str) -> DataFrame:
+    """Billed and full cost per admission with the patient's resident status, where all of these are known."""
+    t = load_tables(spark, folder)
+    costs = billing.cost_before_subsidy(t.bill_id, t.bill_amount, load_detail(spark, folder, "bill_detail"))
+    status = cleaning.patient_dimension(t.demographics).select("patient_id", "resident_status_c")
+    return costs.join(status.filter(F.col("resident_status_c").isNotNull()), "patient_id")
+
+
+def resident_gap_explained(spark: SparkSession, folder: str) -> DataFrame:
+    """How much of the cost gap to resident status 0 comes from subsidy, from the choice of ward class, and from neither."""
+    first = wards.first_classes(load_detail(spark, folder, "ward_stay"))
+    return wards.explain_gap(_costs_by_residency(spark, folder).join(first, encounters.ADMISSION_KEYS), "resident_status_c")
+
+
 def cost_before_subsidy(spark: SparkSession, folder: str) -> DataFrame:
     """Mean admission cost by resident status, as billed and before subsidy, against status 0.
 
     If residents pay less only because of subsidy, the gap in the full cost disappears.
     """
-    t = load_tables(spark, folder)
-    costs = billing.cost_before_subsidy(t.bill_id, t.bill_amount, load_detail(spark, folder, "bill_detail"))
-    status = cleaning.patient_dimension(t.demographics).select("patient_id", "resident_status_c")
     means = (
-        costs.join(status.filter(F.col("resident_status_c").isNotNull()), "patient_id")
+        _costs_by_residency(spark, folder)
         .groupBy("resident_status_c")
         .agg(F.count(F.lit(1)).alias("n_admissions"), F.avg("billed").alias("mean_billed"), F.avg("full").alias("mean_full"))
     )
@@ -174,14 +185,33 @@ def patient_id_repair(spark: SparkSession, folder: str) -> DataFrame:
     return billing.repaired_totals(repaired, t.bill_amount)
 
 
-def readmission_drivers(spark: SparkSession, folder: str) -> DataFrame:
-    """Odds ratios of a return within 30 days for the 14 predictors of the log-cost model."""
+def _returns(spark: SparkSession, folder: str) -> DataFrame:
+    """Admissions with complete predictors, their day, and whether the patient returned within 30 days (1 or 0)."""
     t = load_tables(spark, folder)
     flags = encounters.readmission_flags(encounters.admission_totals(t.bill_id, t.bill_amount))
     following = F.lead("readm30day", 1, 0).over(Window.partitionBy("patient_id").orderBy("enc_no"))
-    returned = flags.select("id_", following.alias("returned"))
+    returned = flags.select("id_", "date_of_admission", following.alias("returned"))
     rows = marts.modelling_frame(t).filter(~F.col("patient_id").eqNullSafe(F.lit(billing.WALK_IN_ID))).dropna(subset=models.PREDICTORS)
-    return prediction.odds_ratios(spark, rows.select("id_", *models.PREDICTORS).join(returned, "id_"), "returned")
+    return rows.select("id_", "patient_id", *models.PREDICTORS).join(returned, "id_")
+
+
+def readmission_drivers(spark: SparkSession, folder: str) -> DataFrame:
+    """Odds ratios of a return within 30 days for the 14 predictors of the log-cost model."""
+    return prediction.odds_ratios(spark, _returns(spark, folder), "returned")
+
+
+def readmission_risk_list(spark: SparkSession, folder: str) -> DataFrame:
+    """The latest year's admissions with the estimated chance of a return within 30 days, to choose patients for follow-up.
+
+    The fit uses admissions whose outcome was known when that year began. The list is written to the
+    table ``readmission_risk_list``.
+    """
+    rows = storage.reuse(_returns(spark, folder))
+    year = F.year("date_of_admission")
+    start = F.make_date(F.lit(rows.agg(F.max(year)).first()[0]), F.lit(1), F.lit(1))
+    known = rows.filter(F.datediff(start, "date_of_admission") >= 30)
+    scored = prediction.estimated_risk(known, rows.filter(F.col("date_of_admission") >= start), "returned")
+    return storage.replace_table(spark, scored.select("id_", "patient_id", "date_of_admission", "risk"), "readmission_risk_list")
 
 
 def cost_model_backtest(spark: SparkSession, folder: str) -> DataFrame:

@@ -49,13 +49,27 @@ def fit_logistic(x: np.ndarray, n: np.ndarray, hits: np.ndarray, steps: int = 25
     return None
 
 
-def odds_ratios(spark: SparkSession, rows: DataFrame, outcome: str, features: Sequence[str] = PREDICTORS) -> DataFrame:
-    """Odds ratio, 95% interval and p-value of each binary predictor of a 0/1 outcome."""
+def _fit_rows(rows: DataFrame, outcome: str, features: Sequence[str]) -> tuple[np.ndarray, np.ndarray, tuple[np.ndarray, np.ndarray] | None]:
+    """Rows and outcomes per distinct combination of binary predictors, and the logistic fit to them."""
     cells = rows.groupBy(*features).agg(F.count(F.lit(1)).alias("__n"), F.sum(outcome).alias("__hits")).collect()
     x = np.array([[1.0, *[float(c[f]) for f in features]] for c in cells])
     n = np.array([float(c["__n"]) for c in cells])
     hits = np.array([float(c["__hits"]) for c in cells])
-    fit = fit_logistic(x, n, hits)
+    return n, hits, fit_logistic(x, n, hits)
+
+
+def estimated_risk(known: DataFrame, scored: DataFrame, outcome: str, features: Sequence[str] = PREDICTORS) -> DataFrame:
+    """Rows of ``scored`` with the chance of the outcome (``risk``) by a fit to ``known``; NULL where no fit exists."""
+    _, _, fit = _fit_rows(known, outcome, features)
+    if fit is None:
+        return scored.withColumn("risk", F.lit(None).cast("double"))
+    terms = [F.lit(float(fit[0][0])), *[F.lit(float(b)) * F.col(f) for b, f in zip(fit[0][1:], features, strict=True)]]
+    return scored.withColumn("risk", F.lit(1.0) / (F.lit(1.0) + F.exp(-sum(terms[1:], terms[0]))))
+
+
+def odds_ratios(spark: SparkSession, rows: DataFrame, outcome: str, features: Sequence[str] = PREDICTORS) -> DataFrame:
+    """Odds ratio, 95% interval and p-value of each binary predictor of a 0/1 outcome."""
+    n, hits, fit = _fit_rows(rows, outcome, features)
     out = []
     for i, feature in enumerate(features, start=1):
         values = [None] * 4

@@ -89,6 +89,37 @@ def class_changes(stays: DataFrame) -> DataFrame:
     )
 
 
+def first_classes(stays: DataFrame) -> DataFrame:
+    """Ward class to which each admission came first; admissions where it is not known are left out."""
+    first = F.min_by(F.struct(ward_class().alias("ward_class")), "moved_in")
+    return stays.groupBy(*ADMISSION_KEYS).agg(first.alias("first")).select(*ADMISSION_KEYS, "first.ward_class").where("ward_class IS NOT NULL")
+
+
+def explain_gap(admissions: DataFrame, group: str) -> DataFrame:
+    """Split each group's gap in mean billed cost to group 0 into subsidy, choice of ward class, and neither.
+
+    ``admissions`` has the group, ``ward_class``, and the ``billed`` and ``full`` cost. Group 0's cost is reweighted to the ward
+    classes of the other group. The parts are NULL where that group uses a class that group 0 never does.
+    """
+    sums = [F.count(F.lit(1)).alias("n"), F.sum("billed").alias("billed"), F.sum("full").alias("full")]
+    cells = admissions.groupBy(group, "ward_class").agg(*sums)  # one row per group and ward class
+    base = cells.where(F.col(group) == 0)
+    per_class = base.select("ward_class", (F.col("billed") / F.col("n")).alias("base_billed"), (F.col("full") / F.col("n")).alias("base_full"))
+    overall = base.agg((F.sum("billed") / F.sum("n")).alias("base_mean")).where("base_mean IS NOT NULL")
+    levels = cells.where(F.col(group) > 0).join(per_class, "ward_class", "left").groupBy(group).agg(
+        F.sum("n").alias("n_admissions"),
+        (F.sum("billed") / F.sum("n")).alias("mean_billed"),
+        (F.sum("full") / F.sum("n")).alias("mean_full"),
+        F.when(F.count_if(F.col("base_billed").isNull()) == 0, F.sum(F.col("n") * F.col("base_billed")) / F.sum("n")).alias("like_billed"),
+        (F.sum(F.col("n") * F.col("base_full")) / F.sum("n")).alias("like_full"),
+    )
+    gap, ward = F.col("mean_billed") - F.col("base_mean"), F.col("like_billed") - F.col("base_mean")
+    other = F.when(F.col("like_billed").isNotNull(), F.col("mean_full") - F.col("like_full"))
+    return levels.join(F.broadcast(overall)).select(  # one row
+        group, "n_admissions", gap.alias("gap"), (gap - ward - other).alias("subsidy_part"), ward.alias("ward_part"), other.alias("other_part")
+    )
+
+
 def extra_cost_of_changes(admissions: DataFrame) -> DataFrame:
     """Extra cost in percent, with its 95% interval, of admissions that changed ward class against others of equal stay.
 

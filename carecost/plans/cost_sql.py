@@ -134,3 +134,22 @@ SELECT {", ".join(f"coalesce({name}, 'all') AS {name}" for name in _CUBE_LEVELS)
   coalesce(sum(tot_bill), 0) AS total_bill, avg(tot_bill) AS mean_tot_bill
 FROM m GROUP BY CUBE ({", ".join(_CUBE_LEVELS)})
 """
+
+RESIDENT_GAP_EXPLAINED_SQL = f"""
+WITH {_BILLS},
+t AS (SELECT patient_id, date_of_admission, CAST(sum(amount) AS DOUBLE) AS billed,
+        sum(CASE WHEN subsidy_pct < 100 THEN CAST(amount AS DOUBLE) / (1 - subsidy_pct / 100.0) END) AS full_cost
+      FROM b JOIN a USING (bill_id) LEFT JOIN d USING (bill_id) WHERE amount IS NOT NULL
+      GROUP BY ALL HAVING bool_and(coalesce(subsidy_pct >= 0 AND subsidy_pct < 100, false))),
+p AS (SELECT DISTINCT m.patient_id, m.resident_status_c AS r FROM ({MODELLING_MART_SQL}) m WHERE m.resident_status_c IS NOT NULL),
+w AS (SELECT patient_id, date_of_admission, upper(trim(ward_class)) AS c,
+        row_number() OVER (PARTITION BY patient_id, date_of_admission ORDER BY moved_in) AS place FROM ward_stay),
+x AS (SELECT r, c, billed, full_cost FROM t JOIN p USING (patient_id) JOIN w USING (patient_id, date_of_admission) WHERE place = 1 AND c IS NOT NULL),
+z AS (SELECT c, avg(billed) AS zb, avg(full_cost) AS zf FROM x WHERE r = 0 GROUP BY c),
+g AS (SELECT r, count(*) AS n, avg(billed) - (SELECT avg(billed) FROM x WHERE r = 0) AS gap, count(*) = count(zb) AS comparable,
+        avg(zb) - (SELECT avg(billed) FROM x WHERE r = 0) AS ward, avg(full_cost) - avg(zf) AS other
+      FROM x LEFT JOIN z USING (c) WHERE r > 0 GROUP BY r)
+SELECT r AS resident_status_c, n AS n_admissions, gap, CASE WHEN comparable THEN gap - ward - other END AS subsidy_part,
+  CASE WHEN comparable THEN ward END AS ward_part, CASE WHEN comparable THEN other END AS other_part
+FROM g WHERE gap IS NOT NULL
+"""

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 import numpy as np
 import pytest
 
@@ -21,6 +23,7 @@ CASES = {
     "ward_bed_day_cost": (cost_jobs.ward_bed_day_cost, S.WARD_BED_DAY_COST_SQL),
     "patient_cost_concentration": (cost_jobs.patient_cost_concentration, S.PATIENT_COST_CONCENTRATION_SQL),
     "yearly_cost_growth": (cost_jobs.yearly_cost_growth, S.YEARLY_COST_GROWTH_SQL),
+    "resident_gap_explained": (cost_jobs.resident_gap_explained, S.RESIDENT_GAP_EXPLAINED_SQL),
     "cost_cube": (cost_jobs.cost_cube, S.COST_CUBE_SQL),
     "patient_id_repair": (cost_jobs.patient_id_repair, S.PATIENT_ID_REPAIR_SQL),
 }
@@ -71,6 +74,27 @@ def test_readmission_drivers_match_a_fit_over_single_rows(spark, data_root):
     assert np.allclose(got.ci_upper, np.exp(b[1:] + 1.959964 * np.sqrt(np.diag(covariance))[1:]), rtol=1e-6)
 
 
+def test_risk_list_scores_the_latest_year_by_earlier_ones(spark, data_root):
+    path = f"{data_root}/sf0.01"
+    got = cost_jobs.readmission_risk_list(spark, path).toPandas()
+    admissions = jobs.readmissions_30day(spark, path).toPandas().sort_values(["patient_id", "enc_no"])
+    admissions["returned"] = admissions.groupby("patient_id").readm30day.shift(-1).fillna(0)
+    mart = jobs.modelling_mart(spark, path).select("id_", *PREDICTORS).toPandas().dropna()
+    rows = mart.merge(admissions[admissions.patient_id != "PT9990000000"].dropna(subset="date_of_admission"), on="id_")
+    year = max(day.year for day in rows.date_of_admission)
+    known = rows[rows.date_of_admission <= dt.date(year - 1, 12, 2)]
+    x, y = np.column_stack([np.ones(len(known)), known[PREDICTORS]]).astype(float), known.returned.to_numpy()
+    coef, _ = prediction.fit_logistic(x, np.ones(len(x)), y)
+    scored = rows[rows.date_of_admission >= dt.date(year, 1, 1)].set_index("id_").loc[got.id_]
+    assert len(scored) == len(got) == sum(day.year == year for day in rows.date_of_admission)
+    assert got.risk.to_numpy() == pytest.approx(1 / (1 + np.exp(-coef[0] - scored[PREDICTORS].to_numpy(dtype=float) @ coef[1:])))
+
+
+def test_risk_without_a_fit_is_unknown(spark):
+    rows = spark.createDataFrame([(1, 0), (0, 0)], "f int, returned int")
+    assert [r.risk for r in prediction.estimated_risk(rows.limit(0), rows, "returned", ["f"]).collect()] == [None, None]
+
+
 def test_backtest_matches_a_direct_fit(spark, data_root):
     path = f"{data_root}/sf0.001"
     got = cost_jobs.cost_model_backtest(spark, path).toPandas().set_index("yr")
