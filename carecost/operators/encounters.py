@@ -37,9 +37,12 @@ def admission_sums(bills: DataFrame, amounts: DataFrame) -> DataFrame:
 
 def admission_totals(bills: DataFrame, amounts: DataFrame) -> DataFrame:
     """Total bill per admission, rounded once after summing, with the largest bill id as ``id_``."""
-    return admission_sums(bills, amounts).select(
-        "id_", *ADMISSION_KEYS, round_half_up(F.col("raw_total")).alias("tot_bill")
-    )
+    return rounded_totals(admission_sums(bills, amounts))
+
+
+def rounded_totals(sums: DataFrame) -> DataFrame:
+    """Admissions with their unrounded sum rounded to cents."""
+    return sums.select("id_", *ADMISSION_KEYS, round_half_up(F.col("raw_total")).alias("tot_bill"))
 
 
 def yearly_totals(bills: DataFrame, amounts: DataFrame) -> DataFrame:
@@ -48,9 +51,13 @@ def yearly_totals(bills: DataFrame, amounts: DataFrame) -> DataFrame:
     Built on the unrounded admission sums, so the yearly total is the rounded
     sum of raw amounts, not a sum of rounded admission totals.
     """
+    return yearly_sums(admission_sums(bills, amounts))
+
+
+def yearly_sums(sums: DataFrame) -> DataFrame:
+    """Unrounded admission sums added up per patient and year."""
     return (
-        admission_sums(bills, amounts)
-        .groupBy("patient_id", F.year("date_of_admission").alias("yr"))
+        sums.groupBy("patient_id", F.year("date_of_admission").alias("yr"))
         .agg(
             F.max("id_").alias("id_"),
             F.count("date_of_admission").cast("int").alias("no_enc"),

@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import time
 import uuid
+from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -66,9 +67,12 @@ def latest_version(spark: SparkSession, location: str) -> str | None:
     return f"{location.rstrip('/')}/{versions[-1]}" if versions else None
 
 
-def write_table(df: DataFrame, location: str, partition_by: list[str] | None = None) -> str:
-    """Write ``df`` as a new committed version of the table at ``location``; return its path."""
-    stamp = f"{int(time.time() * 1000):015d}_{uuid.uuid4().hex[:8]}"
+def write_table(df: DataFrame, location: str, partition_by: list[str] | None = None, number: int | None = None) -> str:
+    """Write ``df`` as a new committed version of the table at ``location``; return its path.
+
+    Versions are ordered by time, or by ``number`` for tables that number their versions themselves.
+    """
+    stamp = f"{int(time.time() * 1000) if number is None else number:015d}_{uuid.uuid4().hex[:8]}"
     target = f"{location.rstrip('/')}/{_VERSION_PREFIX}{stamp}"
     writer = df.write.mode("errorifexists")
     if partition_by:
@@ -85,22 +89,46 @@ def read_table(spark: SparkSession, location: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
-def read_buckets(spark: SparkSession, location: str) -> DataFrame | None:
-    """Newest committed copy of every ``bucket`` of a table written in parts, or None before the first write.
+def _buckets_of(spark: SparkSession, version: str) -> dict[str, str]:
+    """Path of each bucket that a version holds."""
+    fs, path = _fs(spark, version)
+    found = [status.getPath() for status in fs.listStatus(path)]
+    return {bucket.getName(): bucket.toString() for bucket in found if bucket.getName().startswith("bucket=")}
+
+
+def read_buckets(spark: SparkSession, location: str, before: int | None = None, only: Iterable[int] | None = None) -> DataFrame | None:
+    """Newest committed copy of every ``bucket`` of a table written in parts, or None if there is none.
 
-    Each version holds only the buckets that it rewrote, so the older versions stay whole and readable.
+    Each version holds only the buckets that it rewrote, so the older versions stay whole and readable. ``before`` leaves
+    out versions of that number or above, and ``only`` names the buckets to read.
     """
-    fs, _ = _fs(spark, location)
     newest = {}
     for version in _committed_versions(spark, location):
-        for status in fs.listStatus(_fs(spark, f"{location}/{version}")[1]):
-            if status.getPath().getName().startswith("bucket="):
-                newest[status.getPath().getName()] = status.getPath().toString()
+        if before is None or version < f"{_VERSION_PREFIX}{before:015d}":
+            newest |= _buckets_of(spark, f"{location}/{version}")
+    if only is not None:
+        newest = {name: newest[name] for name in (f"bucket={bucket}" for bucket in only) if name in newest}
     if not newest:
         return None
     return spark.read.option("basePath", location).parquet(*newest.values()).drop(_VERSION_PREFIX.rstrip("="))
 
 
+def drop_superseded(spark: SparkSession, made: list[str]) -> list[str]:
+    """Delete versions of a table in buckets whose buckets all have newer copies; return those that stay.
+
+    ``made`` lists versions that the caller itself wrote in this run, oldest first. The two newest always stay.
+    """
+    buckets, newer, kept = [set(_buckets_of(spark, version)) for version in made], set(), []
+    for i in reversed(range(len(made))):
+        if i < len(made) - 2 and buckets[i] <= newer:
+            fs, path = _fs(spark, made[i])
+            fs.delete(path, True)
+        else:
+            kept.append(made[i])
+        newer |= buckets[i]
+    return kept[::-1]
+
+
 def replace_table(spark: SparkSession, df: DataFrame, name: str, partition_by: list[str] | None = None) -> DataFrame:
     """Write ``df`` as the named job table (replacing it whole) and read it back."""
     location = table_location(spark, name)

@@ -7,16 +7,19 @@ from __future__ import annotations
 
 import uuid
 
+import duckdb
 import pytest
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from carecost import jobs
 from carecost.plans import storage
 from carecost.plans.merge import StoredExplorationMart, StoredPatientDimension
+from carecost.plans.reports_sql import DAILY_ADMISSION_COST_SQL
 from carecost.sources.tables import SCHEMAS, read_raw
 from carecost.streaming import jobs as stream_jobs
 
-from frames import assert_same_rows
+from frames import assert_same_rows, duckdb_over
 
 STREAMS = [
     ("admission_totals_stream", stream_jobs.admission_totals_stream, jobs.admission_totals, ["id_", "patient_id", "date_of_admission", "tot_bill"]),
@@ -35,6 +38,48 @@ def test_stream_equals_batch_and_resumes(spark, data_root, name, stream_job, bat
     assert_same_rows(again, expected)
 
 
+def test_streams_survive_late_bills_new_ids_and_a_stop(spark, data_root, tmp_path, monkeypatch):
+    """Files in reverse order bring early bills late, and amounts before their bills; later bills change an admission's id."""
+    source = duckdb.connect()
+    for name in ("bill_id", "bill_amount"):
+        (tmp_path / f"{name}.parquet").mkdir()
+        source.execute(f"CREATE TABLE {name} AS SELECT *, {'3 -' if name == 'bill_id' else ''} ntile(4) OVER (ORDER BY bill_id) % 4 AS part FROM '{data_root}/odd/{name}.parquet'")
+
+    def deliver(part: int) -> None:
+        for name in ("bill_id", "bill_amount"):
+            source.execute(f"COPY (SELECT * EXCLUDE part FROM {name} WHERE part = {part}) TO '{tmp_path}/{name}.parquet/{part}.parquet' (FORMAT parquet)")
+
+    def stopping_after(table):
+        def write(df, location, *rest):
+            path = storage_write(df, location, *rest)
+            if location.endswith(table):
+                raise RuntimeError("stopped")
+            return path
+
+        return write
+
+    jobs_and_batches = [*[(stream, batch, columns) for _, stream, batch, columns in STREAMS], (stream_jobs.daily_admission_cost_stream, None, None)]
+    deliver(0)
+    for stream, _, _ in jobs_and_batches:
+        assert stream(spark, str(tmp_path), 8).count() > 0
+    deliver(1)
+    storage_write = storage.write_table
+    with monkeypatch.context() as patch:
+        for (stream, _, _), table in zip(jobs_and_batches, ["admissions", "result"] * 2):
+            patch.setattr(storage, "write_table", stopping_after(table))
+            with pytest.raises(StreamingQueryException):
+                stream(spark, str(tmp_path), 8)
+    deliver(2)
+    deliver(3)
+    for stream, batch, columns in jobs_and_batches:
+        found = stream(spark, str(tmp_path), 8).toPandas()
+        if batch:
+            expected = batch(spark, f"{data_root}/odd").select(*columns).toPandas()
+        else:
+            expected = duckdb_over(f"{data_root}/odd").execute(DAILY_ADMISSION_COST_SQL).df()
+        assert_same_rows(found, expected)
+
+
 def _halves(spark, folder):
     """Two loads that together hold every raw row; some rows (and repeats) land in both."""
     first, second = {}, {}
