@@ -75,7 +75,7 @@ class StoredExplorationMart:
         return dedupe(self.spark.read.schema(SCHEMAS[name]).parquet(path).select(*SCHEMAS[name].names), name)
 
     def _tables(self) -> RawTables:
-        return RawTables(**{name: self._state(name) for name in SCHEMAS})
+        return RawTables(self._state)
 
     def merge(self, load_id: str, load: dict[str, DataFrame]) -> DataFrame:
         """Merge one load of raw rows (any of the four tables) and return the stored mart."""
@@ -103,12 +103,13 @@ class StoredExplorationMart:
         ids = [r["bucket"] for r in touched.select("bucket").distinct().collect()]
         # Recompute the touched admissions from all loads so far.
         scoped_bills = _semi(bills, touched.drop("bucket"))
-        scoped = RawTables(
-            bill_id=scoped_bills,
-            bill_amount=t.bill_amount.join(scoped_bills.select("bill_id"), "bill_id", "left_semi"),
-            demographics=t.demographics,
-            clinical_data=t.clinical_data,
-        )
+        scoped_tables = {
+            "bill_id": scoped_bills,
+            "bill_amount": t.bill_amount.join(scoped_bills.select("bill_id"), "bill_id", "left_semi"),
+            "demographics": t.demographics,
+            "clinical_data": t.clinical_data,
+        }
+        scoped = RawTables(scoped_tables.__getitem__)
         fresh = self._with_bucket(marts.exploration_frame(scoped), scoped_bills)
         stored = storage.read_buckets(self.spark, self.mart_path)
         if stored is not None:

@@ -7,7 +7,8 @@ fails loudly instead of silently changing types downstream.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from collections.abc import Callable
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
@@ -128,21 +129,34 @@ def load_detail(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return dedupe(scan_table(spark, table_path(folder, name), DETAIL_SCHEMAS[name]), name)
 
 
-@dataclass(frozen=True)
 class RawTables:
-    """The four raw tables, each with exact repeats removed."""
+    """The four raw tables, each with exact repeats removed; ``read`` opens a table by name when it is first used."""
 
-    bill_id: DataFrame
-    bill_amount: DataFrame
-    demographics: DataFrame
-    clinical_data: DataFrame
+    def __init__(self, read: Callable[[str], DataFrame]):
+        self._read = read
+
+    @cached_property
+    def bill_id(self) -> DataFrame:
+        return self._read("bill_id")
+
+    @cached_property
+    def bill_amount(self) -> DataFrame:
+        return self._read("bill_amount")
+
+    @cached_property
+    def demographics(self) -> DataFrame:
+        return self._read("demographics")
+
+    @cached_property
+    def clinical_data(self) -> DataFrame:
+        return self._read("clinical_data")
 
 
 def load_tables(spark: SparkSession, folder: str) -> RawTables:
-    """Scan the four raw tables with declared schemas and drop exact repeats."""
-    return RawTables(**{name: dedupe(read_raw(spark, folder, name), name) for name in SCHEMAS})
+    """The folder's raw tables with declared schemas and without exact repeats; a job needs only those that it uses."""
+    return RawTables(lambda name: dedupe(read_raw(spark, folder, name), name))
 
 
 def tables_from_frames(frames: dict[str, DataFrame]) -> RawTables:
     """Build ``RawTables`` from already-loaded frames (repeats are dropped here)."""
-    return RawTables(**{name: dedupe(frames[name].select(*SCHEMAS[name].names), name) for name in SCHEMAS})
+    return RawTables(lambda name: dedupe(frames[name].select(*SCHEMAS[name].names), name))

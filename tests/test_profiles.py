@@ -65,3 +65,9 @@ def test_anova_beyond_the_range_of_an_int(spark):
     row = inference.anova_from_moments(moments, ["factor"]).first()
     assert row.df_within is None
     assert 0 < row.p_value < 1
+
+
+def test_a_job_opens_only_the_tables_it_uses(spark, data_root, tmp_path):
+    for name in ("bill_id", "bill_amount"):
+        (tmp_path / f"{name}.parquet").symlink_to(f"{data_root}/sf0.001/{name}.parquet")
+    assert jobs.admission_totals(spark, str(tmp_path)).count() == jobs.admission_totals(spark, f"{data_root}/sf0.001").count()
