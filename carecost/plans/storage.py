@@ -18,6 +18,13 @@ from pyspark.sql import DataFrame, SparkSession
 _VERSION_PREFIX = "version="
 
 
+def default_dir(master: str, warehouse: str) -> str:
+    """Folder for job tables when the session names none; a cluster must not be sent to one machine's disk."""
+    if not master.startswith("local") and (warehouse.startswith("file:") or ":" not in warehouse):
+        raise ValueError("set spark.checkpoint.dir to a folder that the driver and all executors share")
+    return warehouse.rstrip("/") + "/_carecost_checkpoints"
+
+
 def shared_dir(spark: SparkSession) -> str:
     """The session's shared checkpoint folder.
 
@@ -30,7 +37,7 @@ def shared_dir(spark: SparkSession) -> str:
         return current.rstrip("/")
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if not configured:
-        configured = spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/_carecost_checkpoints"
+        configured = default_dir(sc.master, spark.conf.get("spark.sql.warehouse.dir"))
     sc.setCheckpointDir(configured)
     return sc.getCheckpointDir().rstrip("/")
 

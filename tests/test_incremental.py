@@ -145,3 +145,10 @@ def test_table_versions_are_read_newest_committed_first(spark):
     storage.write_table(spark.range(3), location)
     storage.write_table(spark.range(5), location)
     assert storage.read_table(spark, location).count() == 5
+
+
+def test_job_tables_never_go_to_one_machine_of_a_cluster():
+    assert storage.default_dir("local[4]", "file:/tmp/warehouse/") == "file:/tmp/warehouse/_carecost_checkpoints"
+    assert storage.default_dir("yarn", "hdfs://names/warehouse") == "hdfs://names/warehouse/_carecost_checkpoints"
+    with pytest.raises(ValueError, match="spark.checkpoint.dir"):
+        storage.default_dir("spark://host:7077", "file:/tmp/warehouse")
