@@ -26,7 +26,7 @@ from carecost.llm.near_duplicates import Search, near_duplicates
 from carecost.llm.nearest import exact_top
 from carecost.llm.packing import pack, packing_plan, token_pieces
 from carecost.llm.perfect_hash import PerfectHash
-from carecost.llm.shards import balanced_shards
+from carecost.llm.shards import accepted_groups, balanced_shards
 from corpus_pipeline import keep_known_languages
 
 SCHEMA = "doc_id long, text string, lang string, source string, score double, copy int"
@@ -183,6 +183,30 @@ def test_shards_keep_groups_when_every_row_is_linked(spark, size, most_cut):
     assert sum(len(own) > 1 for own in shards.values()) <= most_cut
 
 
+def test_few_groups_of_mixed_sizes_are_cut(spark):
+    draw = random.Random(5)
+    sizes = [700, 300, 90, 80, 70] + [draw.choice([2, 2, 3, 5, 9, 20, 41]) for _ in range(150)]
+    keys = [key for key, size in enumerate(sizes) for _ in range(size)]
+    frame = spark.createDataFrame(list(enumerate(keys)), "doc_id long, group_key long")
+    found = balanced_shards(frame, 8).collect()
+    counts = Counter(r.shard for r in found)
+    assert max(counts.values()) - min(counts.values()) <= 1 and len({(r.shard, r.slot) for r in found}) == len(keys)
+    shards = defaultdict(set)
+    for row in found:
+        shards[row.group_key].add(row.shard)
+    most = len(keys) // 8
+    assert sum(len(own) > 1 for key, own in shards.items() if sizes[key] <= most) < 8
+    assert len(shards[0]) <= -(-700 // most) + 1
+
+
+def test_shards_take_the_largest_groups_first():
+    filled = [0, 90]
+    requests = {(40, 0): 3, (8, 1): 2, (4, 0): 9, (40, 1): 1}
+    # The smallest ones wait, since larger ones were turned away.
+    assert accepted_groups(requests, filled, [100, 100]) == {(40, 1): (0, 90), (40, 0): (2, 0), (8, 1): (1, 90)}
+    assert filled == [80, 98]
+
+
 def test_window_probabilities_add_up_to_one():
     text = window_codes([b"abracadabra", b"abra"], 4)
     context = text[5] >> np.uint64(8) << np.uint64(8)
