@@ -23,6 +23,8 @@ from carecost.llm.components import connected
 
 SHINGLE = 5
 TOKENS = 64
+#: Counters of shingles; their number is fixed, so they fit in every task.
+COUNTERS = 1 << 18
 MULTIPLIERS = mix(np.arange(1, TOKENS + 1, dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15)) | np.uint64(1)
 
 
@@ -212,6 +214,52 @@ def _confirm(percent: int):
     return confirm
 
 
+def _counters(hashes: np.ndarray) -> np.ndarray:
+    return (hashes % np.uint64(COUNTERS)).astype(np.int64)
+
+
+def _shingle_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    counts = np.zeros(COUNTERS, np.int64)
+    for batch in slices(batches):
+        for data in batch.column("shingles"):
+            counts += np.bincount(_counters(np.frombuffer(data.as_buffer(), np.uint64)), minlength=COUNTERS)
+    used = np.flatnonzero(counts)
+    yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(counts[used])], ["counter", "n"])
+
+
+def _rarest(counts: np.ndarray, percent: int):
+    """The rarest shingles of each set: so many that two similar sets share one of them."""
+
+    def rarest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in slices(batches):
+            chosen = []
+            for data in batch.column("shingles"):
+                own = np.frombuffer(data.as_buffer(), np.uint64)
+                order = np.lexsort((own, counts[_counters(own)]))
+                # A similar set has at least this percentage of the shingles, so it cannot miss all of the others and one more.
+                chosen.append(own[order[: len(own) * (100 - percent) // 100 + 1]])
+            rows = np.repeat(np.arange(batch.num_rows), list(map(len, chosen)))
+            columns = [batch.column(c).take(pa.array(rows)) for c in ("rep", "cluster", "home", "apart")]
+            yield pa.RecordBatch.from_arrays([*columns, pa.array(np.concatenate(chosen).view(np.int64))], ["rep", "cluster", "home", "apart", "shingle"])
+
+    return rarest
+
+
+def block_visits(sets: DataFrame, percent: int) -> DataFrame:
+    """The blocks (``rep``, ``cluster``, ``block``) where sets that are ``apart`` may find a similar one.
+
+    Two similar sets share one of their rarest shingles, in whatever order rarity puts them, so counters that
+    shingles share are good enough. Texts of one template differ in these shingles and visit few blocks.
+    """
+    counted = sets.select("shingles").mapInArrow(_shingle_counts, "counter long, n long").groupBy("counter").agg(F.sum("n").alias("n")).toPandas()
+    counts = np.zeros(COUNTERS, np.int64)
+    counts[counted["counter"]] = counted["n"]
+    rare = sets.select("rep", "cluster", "home", "apart", "shingles")
+    rare = stage(rare.mapInArrow(_rarest(counts, percent), "rep long, cluster long, home int, apart boolean, shingle long"))
+    blocks = rare.select("cluster", "shingle", F.col("home").alias("block")).distinct()
+    return rare.where("apart").join(blocks, ["cluster", "shingle"]).where("block != home").select("rep", "cluster", "block").distinct()
+
+
 def _full_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in slices(batches):
         sets = pa.array([shingles(text).tobytes() for text in batch.column("text").to_pylist()], pa.binary())
@@ -223,7 +271,7 @@ def confirmed_components(docs: DataFrame, clusters: DataFrame, search: Search) -
 
     A cluster is dealt into blocks that are compared side by side. Those of a large cluster share some of its sets,
     which joins what belongs together; sets that are still apart from the cluster's largest component then
-    visit all blocks, so every pair of sets is compared or already joined.
+    visit the blocks that share a rare shingle with them, so every similar pair is compared or already joined.
     """
     count = partitions(docs.sparkSession)
     members = clusters.select(F.col("node").alias("rep"), F.col("component").alias("cluster"))
@@ -257,8 +305,12 @@ def confirmed_components(docs: DataFrame, clusters: DataFrame, search: Search) -
         return joined
     known = stage(sets.where("blocks > 1").join(labels, F.col("rep") == F.col("id")).drop("id"))
     open_clusters = known.where("apart").select("cluster").distinct()
-    at_home = known.join(open_clusters, "cluster", "left_semi").select("rep", "cluster", "shingles", "label", home.alias("block"), F.lit(False).alias("guest"))
-    visits = known.where("apart").withColumn("block", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))).where(F.col("block") != home)
+    known = known.join(open_clusters, "cluster", "left_semi").withColumn("home", home)
+    visits = stage(block_visits(known, search.percent))
+    visited = visits.select("cluster", F.col("block").alias("home")).distinct()
+    at_home = known.join(visited, ["cluster", "home"], "left_semi")
+    at_home = at_home.select("rep", "cluster", "shingles", "label", F.col("home").alias("block"), F.lit(False).alias("guest"))
+    visits = known.select("rep", "shingles", "label").join(visits, "rep")
     visits = visits.select("rep", "cluster", "shingles", "label", "block", F.lit(True).alias("guest"))
     return connected(first.unionByName(links(at_home.unionByName(visits))))
 

@@ -22,7 +22,7 @@ from carecost.llm.languages import Training, identify_languages, training_sample
 from carecost.llm.lines import drop_repeated_lines
 from carecost.llm.main_text import extract_main_text
 from carecost.llm.mixture import mix_sources
-from carecost.llm.near_duplicates import Search, near_duplicates
+from carecost.llm.near_duplicates import Search, block_visits, near_duplicates
 from carecost.llm.nearest import exact_top
 from carecost.llm.packing import pack, packing_plan, token_pieces
 from carecost.llm.perfect_hash import PerfectHash
@@ -66,9 +66,10 @@ def _no_rows(docs):
     return docs.where("doc_id < -1")
 
 
-def test_near_duplicates_match_all_pairs(docs, rows):
+def _groups_by_all_pairs(texts):
+    """What near_duplicates should return for (id, text) pairs."""
     sets = {}
-    for doc_id, text, *_ in rows:
+    for doc_id, text in texts:
         words = (text or "").encode().lower().split()
         sets[doc_id] = {tuple(words[i : i + 5]) for i in range(max(1, len(words) - 4))} if words else set()
     parent = {doc_id: doc_id for doc_id in sets}
@@ -81,12 +82,42 @@ def test_near_duplicates_match_all_pairs(docs, rows):
             if sets[a] and 100 * len(sets[a] & sets[b]) >= 85 * len(sets[a] | sets[b]):
                 low, high = sorted((root(a), root(b)))
                 parent[high] = low
-    want = {doc_id: (len(own), root(doc_id), root(doc_id) == doc_id) for doc_id, own in sets.items()}
+    return {doc_id: (len(own), root(doc_id), root(doc_id) == doc_id) for doc_id, own in sets.items()}
+
+
+def _groups(docs, search=None):
+    return {r.doc_id: (r.n_shingles, r.component_id, r.kept) for r in near_duplicates(docs, search).collect()}
+
+
+def test_near_duplicates_match_all_pairs(docs, rows):
+    want = _groups_by_all_pairs([row[:2] for row in rows])
     for search in (Search(), Search(small_node=4, block=4)):
-        assert {r.doc_id: (r.n_shingles, r.component_id, r.kept) for r in near_duplicates(docs, search).collect()} == want
+        assert _groups(docs, search) == want
     assert near_duplicates(_no_rows(docs)).count() == 0
 
 
+def test_texts_of_one_template_are_told_apart(spark):
+    draw = random.Random(8)
+    texts = []
+    for i in range(160):
+        words = [f"word{k}" for k in range(300)] if i % 5 else texts[draw.randrange(i)][1].split() if i else ["first"]
+        for place in draw.sample(range(len(words) // 10), min(len(words) // 10, 6 if i % 5 else 1)):
+            words[place * 10 + 5] = f"own{i}"
+        texts.append((i, " ".join(words)))
+    want = _groups_by_all_pairs(texts)
+    assert 100 < sum(kept for *_, kept in want.values()) < 150
+    assert _groups(spark.createDataFrame(texts, "doc_id long, text string"), Search(block=8)) == want
+
+
+def test_sets_visit_only_blocks_with_a_shared_rare_shingle(spark):
+    # 100 shingles each, 70 of them in all sets; sets 3 and 44 share 95.
+    sets = {i: [*range(70), *range(1000 * (i + 1), 1000 * (i + 1) + 30)] for i in range(50)}
+    sets[44] = sets[3][:95] + sets[44][95:]
+    rows = [(i, 0, i % 10, True, np.array(own, np.uint64).tobytes()) for i, own in sets.items()]
+    frame = spark.createDataFrame(rows, "rep long, cluster long, home int, apart boolean, shingles binary")
+    assert {tuple(r) for r in block_visits(frame, 85).collect()} == {(3, 0, 4), (44, 0, 3)}
+
+
 def test_connected_finds_the_end_of_a_chain(spark):
     links = spark.createDataFrame([(i, i + 1) for i in range(40)] + [(100, 90), (95, 100), (7, 7)], "a long, b long")
     assert {r.node: r.component for r in connected(links).collect()} == dict.fromkeys(range(1, 41), 0) | {95: 90, 100: 90}
