@@ -11,6 +11,8 @@ from carecost.plans import storage
 
 # Bills of people who were never registered are booked on this id.
 WALK_IN_ID = "PT9990000000"
+# Parts that rows of the walk-in id are dealt into for a join, more than any cluster has tasks at once.
+SPREAD = 1 << 20
 
 
 def is_person(patient_id: Column) -> Column:
@@ -90,14 +92,17 @@ def repair_patient_ids(bills: DataFrame, registered: DataFrame) -> DataFrame:
     """Bills with mistyped patient ids given back to the registered patient.
 
     An unregistered id is repaired if exactly one registered id equals it apart from case and
-    surrounding spaces. ``delivered_patient_id`` keeps the id as it came; it is NULL on other bills.
+    surrounding spaces. The walk-in id stays. ``delivered_patient_id`` keeps the id as it came; it is NULL on other bills.
     """
     plain = F.upper(F.trim("patient_id")).alias("plain_id")
     ids = registered.select("patient_id").filter(F.col("patient_id").isNotNull()).distinct()
     unique = ids.groupBy(plain).agg(F.min("patient_id").alias("registered_id"), F.count(F.lit(1)).alias("n")).filter("n = 1")
     mistyped = bills.select("patient_id").distinct().join(ids, "patient_id", "left_anti")
     repairs = mistyped.withColumn("plain_id", plain).join(unique, "plain_id").select("patient_id", "registered_id")
-    return bills.join(repairs, "patient_id", "left").select(
+    # The walk-in id is never repaired. Its many bills, like those without an id, match no part and spread over all tasks.
+    part = F.when(is_person(F.col("patient_id")), 0).otherwise(1 + F.pmod(F.xxhash64("bill_id"), F.lit(SPREAD)))
+    repairs = repairs.withColumn("part", F.lit(0).cast("long"))
+    return bills.withColumn("part", part).join(repairs, ["patient_id", "part"], "left").select(
         "bill_id",
         F.coalesce("registered_id", "patient_id").alias("patient_id"),
         "date_of_admission",
