@@ -68,61 +68,55 @@ class StoredExplorationMart:
     def _state_path(self, name: str) -> str:
         return f"{self.location}/state/{name}"
 
-    def _state(self, name: str) -> DataFrame:
+    def _loaded(self, name: str) -> DataFrame:
+        """Raw rows of all loads so far, repeats included."""
         path = self._state_path(name)
         if not _exists(self.spark, path):
             return self.spark.createDataFrame([], SCHEMAS[name])
-        return dedupe(self.spark.read.schema(SCHEMAS[name]).parquet(path).select(*SCHEMAS[name].names), name)
+        return self.spark.read.schema(SCHEMAS[name]).parquet(path).select(*SCHEMAS[name].names)
 
-    def _tables(self) -> RawTables:
-        return RawTables(self._state)
-
-    def merge(self, load_id: str, load: dict[str, DataFrame]) -> DataFrame:
-        """Merge one load of raw rows (any of the four tables) and return the stored mart."""
-        for name, df in load.items():
-            df.select(*SCHEMAS[name].names).write.mode("overwrite").parquet(f"{self._state_path(name)}/load={load_id}")
-        t = self._tables()
-        bills = t.bill_id
-        keys = []
+    def _touched(self, load: dict[str, DataFrame]) -> DataFrame:
+        """Admission keys whose mart rows a load may change; some may have no bill."""
+        day, bills = "date_of_admission", self._loaded("bill_id")
+        keys = self.spark.createDataFrame([], bills.select("patient_id", day).schema)
         if "bill_id" in load:
-            keys.append(load["bill_id"].select("patient_id", "date_of_admission"))
+            keys = keys.unionByName(load["bill_id"].select("patient_id", day))
         if "bill_amount" in load:
-            keys.append(load["bill_amount"].select("bill_id").join(bills, "bill_id").select("patient_id", "date_of_admission"))
+            keys = keys.unionByName(bills.join(load["bill_amount"], "bill_id", "left_semi").select("patient_id", day))
         if "clinical_data" in load:
-            clin = load["clinical_data"].select(F.col("id").alias("patient_id"), "date_of_admission")
-            keys.append(_semi(bills.select("patient_id", "date_of_admission"), clin))
+            keys = keys.unionByName(load["clinical_data"].select(F.col("id").alias("patient_id"), day))
         if "demographics" in load:
-            pats = load["demographics"].select("patient_id")
-            keys.append(bills.select("patient_id", "date_of_admission").join(pats, "patient_id", "left_semi"))
-        if not keys:
+            # Distinct days first: a catch-all patient has very many bills but few days.
+            days = bills.select("patient_id", day).distinct()
+            keys = keys.unionByName(days.join(load["demographics"], "patient_id", "left_semi"))
+        return keys.distinct()
+
+    def merge(self, load_id: str, load: dict[str, DataFrame]) -> DataFrame:
+        """Merge one load of raw rows (any of the four tables) and return the stored mart.
+
+        Rows of earlier loads are cut to the touched admissions before repeats are removed and tables joined, so
+        only these are shuffled.
+        """
+        if not load:
             return self.current()
-        touched = keys[0]
-        for k in keys[1:]:
-            touched = touched.unionByName(k)
-        touched = touched.distinct().withColumn("bucket", _bucket("patient_id", self.buckets)).persist()
-        ids = [r["bucket"] for r in touched.select("bucket").distinct().collect()]
-        # Recompute the touched admissions from all loads so far.
-        scoped_bills = _semi(bills, touched.drop("bucket"))
-        scoped_tables = {
-            "bill_id": scoped_bills,
-            "bill_amount": t.bill_amount.join(scoped_bills.select("bill_id"), "bill_id", "left_semi"),
-            "demographics": t.demographics,
-            "clinical_data": t.clinical_data,
+        for name, df in load.items():
+            df.select(*SCHEMAS[name].names).write.mode("overwrite").parquet(f"{self._state_path(name)}/load={load_id}")
+        touched = storage.reuse(self._touched(load))
+        bills = storage.reuse(_semi(self._loaded("bill_id"), touched).distinct())
+        scoped = {
+            "bill_id": bills,
+            "bill_amount": self._loaded("bill_amount").join(bills, "bill_id", "left_semi"),
+            "demographics": self._loaded("demographics").join(touched, "patient_id", "left_semi"),
+            "clinical_data": _semi(self._loaded("clinical_data"), touched, "id"),
         }
-        scoped = RawTables(scoped_tables.__getitem__)
-        fresh = self._with_bucket(marts.exploration_frame(scoped), scoped_bills)
-        stored = storage.read_buckets(self.spark, self.mart_path)
+        tables = RawTables(lambda name: dedupe(scoped[name], name))
+        merged = self._with_bucket(marts.exploration_frame(tables), bills)
+        ids = [r["bucket"] for r in bills.select(_bucket("patient_id", self.buckets).alias("bucket")).distinct().collect()]
+        stored = storage.read_buckets(self.spark, self.mart_path, only=ids)
         if stored is not None:
-            old = stored.filter(F.col("bucket").isin(ids))
-            # A stored row belongs to the admission of the bill its id_ names.
-            owner = bills.select(F.col("bill_id").alias("id_"), F.col("patient_id").alias("__bp"), F.col("date_of_admission").alias("__bd"))
-            stale = _semi(old.join(owner, "id_", "left"), touched.drop("bucket"), "__bp", "__bd").select("id_")
-            keep = old.join(stale, "id_", "left_anti")
-            merged = keep.unionByName(fresh)
-        else:
-            merged = fresh
+            # A stored row belongs to the admission of the bill that its id_ names.
+            merged = merged.unionByName(stored.join(bills.select(F.col("bill_id").alias("id_")), "id_", "left_anti"))
         _write_buckets(merged, self.mart_path)
-        touched.unpersist()
         return self.current()
 
     def _with_bucket(self, mart: DataFrame, bills: DataFrame) -> DataFrame:
