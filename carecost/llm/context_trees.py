@@ -87,13 +87,13 @@ def shorter(codes: np.ndarray, length: int, to: int) -> np.ndarray:
     return (codes >> np.uint64(BITS * (length - to + 1)) << np.uint64(BITS)) | (codes & BYTE)
 
 
-def own_weight(here: Estimates, below: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Share that each context's own estimate gets, and the weighted evidence of its whole subtree.
+def own_weight(evidence: np.ndarray, below: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Share that each context's own estimate gets by its evidence, and the weighted evidence of its whole subtree.
 
     ``below`` is the sum of the weighted evidence of the contexts one byte longer.
     """
-    subtree = np.logaddexp(here.evidence, below) - log(2)
-    return np.exp(here.evidence - log(2) - subtree), subtree
+    subtree = np.logaddexp(evidence, below) - log(2)
+    return np.exp(evidence - log(2) - subtree), subtree
 
 
 def weigh_long_contexts(codes: np.ndarray, counts: np.ndarray, length: int, least: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -109,7 +109,7 @@ def weigh_long_contexts(codes: np.ndarray, counts: np.ndarray, length: int, leas
         cut = shorter(codes, length, size)
         longer, here = here, estimate(*summed(cut, counts))
         below = np.bincount(np.searchsorted(here.contexts, parents), np.where(longer.seen, subtree, 0), len(here.contexts))
-        share, subtree = own_weight(here, below)
+        share, subtree = own_weight(here.evidence, below)
         place = np.searchsorted(here.windows, cut)
         own, share = here.predicted[place], share[here.owner[place]]
         mixed = np.where(mixed < 0, np.where(here.seen[here.owner[place]], own, -1), share * own + (1 - share) * mixed)
@@ -117,6 +117,23 @@ def weigh_long_contexts(codes: np.ndarray, counts: np.ndarray, length: int, leas
     return mixed, parents, below
 
 
+class MiddleContexts(NamedTuple):
+    """Contexts of one length and the share that each one's own estimate gets against those of longer ones."""
+
+    length: int
+    contexts: np.ndarray
+    share: np.ndarray
+
+    def mixed(self, codes: np.ndarray, length: int, longer: np.ndarray, windows: np.ndarray, predicted: np.ndarray) -> np.ndarray:
+        """Add these contexts' estimates, ``predicted`` for sorted ``windows``, to the ``longer`` ones of windows with ``length`` bytes.
+
+        Either is -1 where training text lacks the context.
+        """
+        cut = shorter(codes, length, self.length)
+        own, share = predicted[np.searchsorted(windows, cut)], self.share[np.searchsorted(self.contexts, cut >> np.uint64(BITS))]
+        return np.where(longer < 0, own, share * own + (1 - share) * longer)
+
+
 class ShortContexts(NamedTuple):
     """How the shorter contexts finish a window's probability: ``fixed + share * longer`` where training text has
     the longer context, else ``alone``. One row per window with a context of ``length`` bytes."""
@@ -140,7 +157,7 @@ def weigh_short_contexts(windows: np.ndarray, counts: np.ndarray, length: int, p
         cut = shorter(windows, length, size)
         here = estimate(*summed(cut, counts))
         evidence = np.bincount(np.searchsorted(here.contexts, parents), below, len(here.contexts)) if len(parents) else np.zeros(len(here.contexts))
-        own_share, subtree = own_weight(here, evidence)
+        own_share, subtree = own_weight(here.evidence, evidence)
         place = np.searchsorted(here.windows, cut)
         own, weight, seen = here.predicted[place], own_share[here.owner[place]], here.seen[here.owner[place]] | (size == 0)
         known = alone >= 0

@@ -2,7 +2,8 @@
 
 Texts are dealt into blocks. Each block counts its own words and byte windows and sends them, packed into arrays, to
 shards that add up the counts of the whole corpus and weigh the contexts. Every block gets back just the
-entries that it asked for, so no task ever holds the whole model, which grows with the corpus.
+entries that it asked for, so no task ever holds the whole model, which grows with the corpus. All tasks share only
+what is known of contexts of up to two bytes, which is at most 65,536 numbers of each kind.
 """
 
 from __future__ import annotations
@@ -15,13 +16,24 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from carecost.llm.common import group_borders, hash_words, mix, partitions, read_table, slices, split_words, stage
-from carecost.llm.context_trees import ShortContexts, shorter, summed, weigh_long_contexts, weigh_short_contexts
+from carecost.llm.context_trees import (
+    BITS,
+    MiddleContexts,
+    ShortContexts,
+    estimate,
+    own_weight,
+    shorter,
+    summed,
+    weigh_long_contexts,
+    weigh_short_contexts,
+)
 
 DEPTH = 5
-#: Contexts of up to this many bytes are few enough (at most 65,536) to be weighed in one place.
-SHORT = 2
+#: Longer contexts are weighed in the shard of their nearest bytes; there are at most 65,536 contexts of this length.
+MIDDLE = 2
 END = b"\n"
-WORDS, WINDOWS = 0, 1
+#: What blocks ask for: words, windows of full depth, and these cut to contexts of the middle length.
+WORDS, WINDOWS, CUT_WINDOWS = 0, 1, 2
 
 
 def window_codes(words: list[bytes], depth: int) -> np.ndarray:
@@ -57,16 +69,18 @@ def _lists(values: np.ndarray, borders: np.ndarray) -> pa.Array:
 
 
 def _shard_of(kind: int, keys: np.ndarray, depth: int, shards: int) -> np.ndarray:
-    """Windows are dealt by their nearest three bytes, so that all longer contexts of these meet."""
-    return mix(keys >> np.uint64(8 * (depth - SHORT)) if kind == WINDOWS else keys) % np.uint64(shards)
+    """Windows are dealt by their nearest three bytes, so that all longer contexts of these meet; cut ones by their context."""
+    left_out = {WORDS: 0, WINDOWS: depth - MIDDLE, CUT_WINDOWS: 1}[kind]
+    return mix(keys >> np.uint64(BITS * left_out)) % np.uint64(shards)
 
 
 def _block_counts(depth: int, shards: int):
     """Counts of each block, one message per kind and shard."""
 
     def messages(block: int, counts: list[_Counts]) -> Iterator[pa.RecordBatch]:
-        for kind, own in enumerate(counts):
-            keys, totals = own.total()
+        words, windows = (own.total() for own in counts)
+        cut = summed(shorter(windows[0], depth, MIDDLE), windows[1])
+        for kind, (keys, totals) in enumerate((words, windows, cut)):
             shard = _shard_of(kind, keys, depth, shards)
             order = np.argsort(shard, kind="stable")
             keys, totals, shard = keys[order].view(np.int64), totals[order], shard[order].astype(np.int32)
@@ -99,8 +113,9 @@ def _block_counts(depth: int, shards: int):
 
 
 REPLIES = "kind int, block int, keys array<long>, answers array<double>"
-#: What shards report for the whole corpus instead of one block.
-TOKENS, SHORT_WINDOWS, SHORT_EVIDENCE = 2, 3, 4
+#: What shards report for the whole corpus instead of one block: token counts, windows with contexts shorter than the
+#: middle length, and for contexts of that length the evidence of their own estimate and of the longer contexts.
+TOKENS, SHORT_WINDOWS, EVIDENCE, EVIDENCE_BELOW = 3, 4, 5, 6
 
 
 def _shard_answers(depth: int):
@@ -111,9 +126,13 @@ def _shard_answers(depth: int):
         if kind == WORDS:
             answers = counts.astype(float)
             reports = [(TOKENS, np.zeros(1, np.uint64), np.array([counts.sum()])), (TOKENS, np.ones(1, np.uint64), np.array([(counts > 0).sum()]))]
+        elif kind == WINDOWS:
+            answers, parents, below = weigh_long_contexts(keys, counts, depth, MIDDLE + 1)
+            reports = [(EVIDENCE_BELOW, parents, below)]
         else:
-            answers, parents, below = weigh_long_contexts(keys, counts, depth, SHORT + 1)
-            reports = [(SHORT_WINDOWS, *summed(shorter(keys, depth, SHORT), counts)), (SHORT_EVIDENCE, parents, below)]
+            here = estimate(keys, counts)
+            answers = np.where(here.seen[here.owner], here.predicted, -1)
+            reports = [(EVIDENCE, here.contexts, here.evidence), (SHORT_WINDOWS, *summed(shorter(keys, MIDDLE, MIDDLE - 1), counts))]
         rows = [(kind, block, own, answers[np.searchsorted(keys, own)]) for block, own, _ in messages]
         rows += [(what, -1, own, values.astype(float)) for what, own, values in reports]
         for what, block, own, values in rows:
@@ -170,10 +189,16 @@ class _Table:
 SCORES = "doc_id long, held_out boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double"
 
 
-def _scoring(depth: int, short: ShortContexts, tokens: int, distinct: int):
+def _scoring(depth: int, middle: MiddleContexts, short: ShortContexts, tokens: int, distinct: int):
     """Score a block's texts with the answers to its messages, which come first."""
     names = [part.split()[0] for part in SCORES.split(", ")]
 
+    def look_ups(parts: list[list[tuple[np.ndarray, np.ndarray]]]) -> list[_Table]:
+        counted, windows, cut = ([np.concatenate(x) for x in zip(*own, strict=True)] for own in parts)
+        order = np.argsort(cut[0])
+        chances = middle.mixed(windows[0], depth, windows[1], cut[0][order], cut[1][order])
+        return [_Table(counted[0], np.log10(counted[1] + 1)), _Table(windows[0], np.log10(short.probability(windows[0], depth, chances)))]
+
     def scored(rows: pa.RecordBatch, tables: list[_Table]) -> pa.RecordBatch:
         words = [split_words(text) for text in rows.column("text").to_pylist()]
         windows = [window_codes(own, depth) for own in words]
@@ -190,18 +215,17 @@ def _scoring(depth: int, short: ShortContexts, tokens: int, distinct: int):
         )
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        current, parts, tables = None, [[], []], []
+        current, parts, tables = None, [[], [], []], []
         for batch in slices(batches):
             blocks, kinds = batch.column("block").to_numpy(), batch.column("kind").to_numpy()
-            borders = group_borders(blocks.astype(np.int64) * 2 + (kinds > WINDOWS)).tolist()
+            borders = group_borders(blocks.astype(np.int64) * 2 + (kinds > CUT_WINDOWS)).tolist()
             for start, end in zip(borders, borders[1:], strict=False):
                 if current != blocks[start]:
-                    current, parts, tables = blocks[start], [[], []], []
-                if kinds[start] > WINDOWS:
+                    current, parts, tables = blocks[start], [[], [], []], []
+                if kinds[start] > CUT_WINDOWS:
                     if not tables:
-                        counted, mixed = ([np.concatenate(x) for x in zip(*own, strict=True)] for own in parts)
-                        chances = np.log10(short.probability(mixed[0], depth, mixed[1]))
-                        parts, tables = [[], []], [_Table(counted[0], np.log10(counted[1] + 1)), _Table(mixed[0], chances)]
+                        tables = look_ups(parts)
+                        parts = [[], [], []]
                     yield scored(batch.slice(start, end - start), tables)
                     continue
                 for i in range(start, end):
@@ -211,13 +235,29 @@ def _scoring(depth: int, short: ShortContexts, tokens: int, distinct: int):
     return score
 
 
+def _shared_contexts(answers: DataFrame) -> tuple[MiddleContexts, ShortContexts, int, int]:
+    """Weights of the contexts that all tasks share, and the numbers of training tokens and of distinct ones."""
+    reports = answers.where(F.col("kind") > CUT_WINDOWS).select("kind", F.explode(F.arrays_zip("keys", "answers")).alias("one"))
+    # At most 65,536 rows of each kind: windows of two bytes, or contexts of two.
+    reports = reports.groupBy("kind", F.col("one.keys").alias("key")).agg(F.sum("one.answers").alias("value")).toPandas()
+    by_kind = {kind: summed(own["key"].to_numpy().astype(np.uint64), own["value"].to_numpy()) for kind, own in reports.groupby("kind")}
+    nothing = np.zeros(0, np.uint64), np.zeros(0)
+    contexts, evidence = by_kind.get(EVIDENCE, nothing)
+    # Every context of the middle length has longer ones, so both kinds list the same contexts.
+    share, subtree = own_weight(evidence, by_kind.get(EVIDENCE_BELOW, nothing)[1])
+    short = weigh_short_contexts(*by_kind.get(SHORT_WINDOWS, nothing), MIDDLE - 1, contexts >> np.uint64(BITS), subtree)
+    totals = dict(zip(*by_kind.get(TOKENS, nothing), strict=True))
+    return MiddleContexts(MIDDLE, contexts, share), short, int(totals.get(0, 0)), int(totals.get(1, 0))
+
+
 def score_documents(docs: DataFrame, held_out: Column, depth: int = DEPTH) -> DataFrame:
     """Log10 probability of each whole text under a model that learns from the documents that are not held out.
 
     Words are split at ASCII white space, with A-Z lower-cased; a text is its words and an end. ``score`` is
     the byte model's, ``base_score`` that of single words by their smoothed frequency; ``n_tokens`` counts words and the
     end, ``n_known`` those in training texts, ``train_tokens`` all in training texts. A null text counts as empty. Repeated
-    rows are scored alike. Without training texts all bytes are equally likely.
+    rows are scored alike. Without training texts all bytes are equally likely. An empty table gives no rows, and texts of
+    any length are scored whole. Other columns than ``doc_id``, ``text`` and those of ``held_out`` are not read.
     """
     count = partitions(docs.sparkSession)
     blocks = max(1, count // 2)
@@ -227,16 +267,8 @@ def score_documents(docs: DataFrame, held_out: Column, depth: int = DEPTH) -> Da
     messages = dealt.mapInArrow(_block_counts(depth, count), "shard int, kind int, block int, keys array<long>, counts array<long>")
     messages = messages.repartitionById(count, F.col("shard")).sortWithinPartitions("shard", "kind")
     answers = stage(messages.mapInArrow(_shard_answers(depth), REPLIES))
-    reports = answers.where(F.col("kind") > WINDOWS).select("kind", F.explode(F.arrays_zip("keys", "answers")).alias("one"))
-    # At most one row for each window of two bytes and the next, and for each pair of bytes.
-    reports = reports.groupBy("kind", F.col("one.keys").alias("key")).agg(F.sum("one.answers").alias("value")).toPandas()
-    by_kind = {kind: (own["key"].to_numpy().astype(np.uint64), own["value"].to_numpy()) for kind, own in reports.groupby("kind")}
-    nothing = np.zeros(0, np.uint64), np.zeros(0)
-    windows = summed(*by_kind.get(SHORT_WINDOWS, nothing))
-    short = weigh_short_contexts(*windows, SHORT, *by_kind.get(SHORT_EVIDENCE, nothing))
-    totals = dict(zip(*by_kind.get(TOKENS, nothing), strict=True))
-    scoring = _scoring(depth, short, int(totals.get(0, 0)), int(totals.get(1, 0)))
-    asked = answers.where(F.col("kind") <= WINDOWS).unionByName(docs.withColumn("kind", F.lit(TOKENS)), allowMissingColumns=True)
+    scoring = _scoring(depth, *_shared_contexts(answers))
+    asked = answers.where(F.col("kind") <= CUT_WINDOWS).unionByName(docs.withColumn("kind", F.lit(TOKENS)), allowMissingColumns=True)
     return asked.repartitionById(blocks, F.col("block")).sortWithinPartitions("block", "kind").mapInArrow(scoring, SCORES)
 
 

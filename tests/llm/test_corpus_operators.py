@@ -9,6 +9,8 @@ import hashlib
 import os
 import random
 from collections import Counter, defaultdict
+from functools import cache
+from math import exp, lgamma, log, log10, pi, prod
 
 import numpy as np
 import pytest
@@ -262,6 +264,56 @@ def test_scores_count_words_of_training_texts(docs, rows):
         assert row.score < 0
 
 
+def _context_tree_score(training: list[bytes], text: bytes, depth: int) -> float:
+    """Log10 probability of a text by context-tree weighting, written out node by node."""
+
+    def windows(own):
+        padded = b"\n" * depth + own + b"\n"
+        return [(padded[i - depth : i], format(padded[i], "08b")) for i in range(depth, len(padded))]
+
+    counts, longer = defaultdict(Counter), defaultdict(set)
+    for context, bits in (window for own in training for window in windows(own)):
+        for size in range(depth + 1):
+            counts[context[depth - size :]].update(bits[:level] for level in range(9))
+            if size:
+                longer[context[depth - size + 1 :]].add(context[depth - size :])
+
+    def evidence(context):
+        nodes = counts[context]
+        inner = [(nodes[node + "0"], nodes[node + "1"]) for node in list(nodes) if len(node) < 8]
+        return sum(lgamma(a + 0.5) + lgamma(b + 0.5) - log(pi) - lgamma(a + b + 1) for a, b in inner)
+
+    @cache
+    def weighted(context):
+        if len(context) == depth:
+            return evidence(context)
+        return np.logaddexp(evidence(context), sum(map(weighted, longer[context]))) - log(2)
+
+    total = 0.0
+    for context, bits in windows(text):
+        chance = None
+        for size in range(depth, -1, -1):
+            here = context[depth - size :]
+            if size and here not in longer[here[1:]]:
+                continue
+            nodes = counts[here]
+            own = prod((nodes[bits[: level + 1]] + 0.5) / (nodes[bits[:level]] + 1) for level in range(8))
+            share = 1 if chance is None else exp(evidence(here) - log(2) - weighted(here))
+            chance = own if chance is None else share * own + (1 - share) * chance
+        total += log10(chance)
+    return total
+
+
+def test_scores_equal_context_trees_written_out(spark):
+    texts = ["abracadabra abra", "a cab  and\na bar", "Abra", "", None, "xyz é abracad", "a cab and a bar", "\x00 ÿ"]
+    frame = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(3)
+    plain = [b" ".join((text or "").encode().lower().split()) for text in texts]
+    for held_out in ([5, 6, 7], range(8)):
+        training = [own for i, own in enumerate(plain) if i not in held_out]
+        for row in score_documents(frame, F.col("doc_id").isin(*held_out), depth=4).collect():
+            assert row.score == pytest.approx(_context_tree_score(training, plain[row.doc_id], 4), rel=1e-5)
+
+
 def test_main_text_of_odd_pages(spark):
     page = "<nav><a href='/'>Home</a></nav><article><h1>A &amp; B</h1><p>One <b>two</b>\n three<br>four<p>five</article><footer>Us</footer>"
     pages = [(1, "u", f"<html><body>{page}</body></html>"), (2, None, None), (3, "u", ""), (4, "u", "<script>x</script>")]
