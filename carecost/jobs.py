@@ -99,9 +99,8 @@ def admissions_without_patient(spark: SparkSession, folder: str) -> DataFrame:
 
 def exploration_mart(spark: SparkSession, folder: str) -> DataFrame:
     """Build, check and publish the exploration mart (one row per billed admission)."""
-    mart = storage.reuse(marts.exploration_frame(load_tables(spark, folder)))
-    _check_unique(mart, "id_")  # before the new version is committed, so readers never see a bad one
-    return storage.replace_table(spark, mart, "exploration_mart")
+    mart = marts.exploration_frame(load_tables(spark, folder))
+    return storage.replace_checked(spark, mart, "exploration_mart", lambda written: _check_unique(written, "id_"))
 
 
 def exploration_mart_extended(spark: SparkSession, folder: str) -> DataFrame:

@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import time
 import uuid
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -136,6 +136,17 @@ def drop_superseded(spark: SparkSession, made: list[str]) -> list[str]:
     return kept[::-1]
 
 
+def replace_checked(spark: SparkSession, df: DataFrame, name: str, check: Callable[[DataFrame], None]) -> DataFrame:
+    """Write ``df`` as the named job table, and commit it only once ``check`` has read the written rows without an error."""
+    target = f"{table_location(spark, name)}/{_VERSION_PREFIX}{int(time.time() * 1000):015d}_{uuid.uuid4().hex[:8]}"
+    df.write.mode("errorifexists").option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false").parquet(target)
+    written = spark.read.parquet(target)
+    check(written)
+    fs, marker = _fs(spark, f"{target}/_SUCCESS")
+    fs.create(marker).close()
+    return written
+
+
 def replace_table(spark: SparkSession, df: DataFrame, name: str, partition_by: list[str] | None = None) -> DataFrame:
     """Write ``df`` as the named job table (replacing it whole) and read it back."""
     location = table_location(spark, name)
