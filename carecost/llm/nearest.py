@@ -81,10 +81,10 @@ def exact_top(vectors: DataFrame, is_query: Column, k: int = 5) -> DataFrame:
     spark = vectors.sparkSession
     vectors = stage(vectors.where("vec_id is not null").select("vec_id", "vector", is_query.alias("is_query")))
     largest = F.aggregate("vector", F.lit(0.0), lambda total, x: total + x.cast("double") * x.cast("double"))
-    width, bound = vectors.agg(F.max(F.size("vector")), F.max(largest)).first()
+    width, bound, count = vectors.agg(F.max(F.size("vector")), F.max(largest), F.count("*")).first()
     width, bound = max(width or 0, 1), int(min((bound or 0) * (1 + 1e-9), LARGEST)) + 1
     queries = stage(vectors.where("is_query").select(F.col("vec_id"), "vector").distinct())
-    salts, asking = partitions(spark), queries.count() // (8 * QUERIES_A_BLOCK) + 1
+    salts, asking = min(partitions(spark), count // VECTORS_A_BLOCK + 1), queries.count() // (8 * QUERIES_A_BLOCK) + 1
     blocks = stage(_packed(vectors.withColumn("floor", F.lit(0).cast("long")), width, VECTORS_A_BLOCK))
     blocks = blocks.withColumn("meet", F.pmod(F.xxhash64("ids"), F.lit(salts))).drop("floors")
 
@@ -95,7 +95,8 @@ def exact_top(vectors: DataFrame, is_query: Column, k: int = 5) -> DataFrame:
             known = queries.join(floors, F.col("vec_id") == F.col("query_id")).select("vec_id", "vector", "floor")
         # Each task of the join meets all queries, block by block, with its own share of the vectors.
         asked = stage(_packed(known.coalesce(asking), width, QUERIES_A_BLOCK)).toDF("query_ids", "query_matrix", "query_floors")
-        return asked.withColumn("meet", F.explode(F.sequence(F.lit(0), F.lit(salts - 1)))).join(blocks, "meet").drop("meet")
+        # The copies of the queries together outgrow any one process, though their files look small, so they are not broadcast.
+        return asked.withColumn("meet", F.explode(F.sequence(F.lit(0), F.lit(salts - 1)))).join(blocks.hint("merge"), "meet").drop("meet")
 
     floors, step = None, 2 * bound + 1
     while step > 1:

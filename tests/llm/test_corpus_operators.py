@@ -335,6 +335,13 @@ def test_top_matches_are_exact(spark):
     assert exact_top(frame.where("vec_id < 2"), F.col("vec_id") == 0, 5).count() == 1
 
 
+def test_copies_of_queries_are_not_broadcast(spark):
+    frame = spark.createDataFrame([(i, [i, 1]) for i in range(9)], "vec_id long, vector array<long>")
+    found = exact_top(frame, F.col("vec_id") < 3, 2)
+    assert found.count() == 6
+    assert "Broadcast" not in found._jdf.queryExecution().executedPlan().toString()
+
+
 def test_mixture_reaches_target_shares(spark):
     docs = spark.createDataFrame([(i, "x" * 99, "big" if i % 10 else "small") for i in range(6000)], "doc_id long, text string, source string")
     mixed = mix_sources(docs, {"big": 1, "small": 1}).groupBy("source").count().collect()
