@@ -18,6 +18,7 @@ from carecost.plans.merge import StoredExplorationMart, StoredPatientDimension
 from carecost.plans.reports_sql import DAILY_ADMISSION_COST_SQL
 from carecost.sources.tables import SCHEMAS, read_raw
 from carecost.streaming import jobs as stream_jobs
+from carecost.streaming.incremental import BATCH_BYTES, read_table_stream
 
 from frames import assert_same_rows, duckdb_over
 
@@ -80,6 +81,16 @@ def test_streams_survive_late_bills_new_ids_and_a_stop(spark, data_root, tmp_pat
         assert_same_rows(found, expected)
 
 
+def test_small_files_share_a_micro_batch(spark, tmp_path):
+    bills = spark.range(20).select(F.col("id").alias("bill_id"), F.lit("P1").alias("patient_id"), F.lit(None).cast("date").alias("date_of_admission"))
+    bills.repartition(10).write.parquet(f"{tmp_path}/bill_id.parquet")
+    for size, batches in ((BATCH_BYTES, 1), (1, 10)):
+        counts = []
+        stream = read_table_stream(spark, str(tmp_path), "bill_id", SCHEMAS["bill_id"], size)
+        stream.writeStream.foreachBatch(lambda rows, _: counts.append(rows.count())).trigger(availableNow=True).start().awaitTermination()
+        assert len(counts) == batches and sum(counts) == 20
+
+
 def _halves(spark, folder):
     """Two loads that together hold every raw row; some rows (and repeats) land in both."""
     first, second = {}, {}
