@@ -1,6 +1,6 @@
 """Alerts when a patient comes back to a ward soon after an earlier admission, raised while ward stays stream in.
 
-The state of a patient is the set of admission days seen so far, so a late or repeated row finds what came before it
+The state holds the admission days of each patient seen so far, so a late or repeated row finds what came before it
 without reading earlier stays again. Alerts are appended to files as soon as the returning stay is read. The stream's
 checkpoint and the file log make each of them count once, also after a restart.
 """
@@ -8,6 +8,7 @@ checkpoint and the file log make each of them count once, also after a restart.
 from __future__ import annotations
 
 import datetime as dt
+from collections import defaultdict
 from collections.abc import Iterator
 
 import pandas as pd
@@ -20,6 +21,8 @@ from carecost.sources.tables import DETAIL_SCHEMAS
 from carecost.streaming.incremental import read_table_stream, stream_root
 
 ALERT_SCHEMA = "patient_id string, date_of_admission date, days_since int"
+#: Patients are handled in so many groups, since each call into Python costs more than the days of one patient.
+GROUPS = 4096
 EPOCH = dt.date(1970, 1, 1).toordinal()
 
 
@@ -30,14 +33,20 @@ def new_alerts(known: set[int], arrived: set[int], within: int) -> list[tuple[in
 
 
 def _alerts(within: int):
-    def alerts(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        known = set(state.get[0]) if state.exists else set()
-        arrived = {int(day) for batch in batches for day in batch["day"]} - known
-        if arrived:
-            state.update((sorted(known | arrived),))
-        found = new_alerts(known, arrived, within)
-        dates = [dt.date.fromordinal(EPOCH + day) for day, _ in found]
-        yield pd.DataFrame({"patient_id": [key[0]] * len(found), "date_of_admission": dates, "days_since": [gap for _, gap in found]})
+    def alerts(_: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+        known, arrived = defaultdict(set), defaultdict(set)
+        for patient, day in zip(*state.get) if state.exists else ():
+            known[patient].add(day)
+        for batch in batches:
+            for patient, day in zip(batch["patient_id"], batch["day"]):
+                arrived[patient].add(int(day))
+        found = []
+        for patient, days in arrived.items():
+            found += [(patient, dt.date.fromordinal(EPOCH + day), gap) for day, gap in new_alerts(known[patient], days, within)]
+            known[patient] |= days
+        seen = [(patient, day) for patient, days in known.items() for day in sorted(days)]
+        state.update(([patient for patient, _ in seen], [day for _, day in seen]))
+        yield pd.DataFrame(found, columns=["patient_id", "date_of_admission", "days_since"])
 
     return alerts
 
@@ -48,13 +57,15 @@ def alert_stream(stays: DataFrame, within: int = 30) -> DataFrame:
     A late stay may raise an alert again with fewer days; the smallest number holds.
     """
     arrivals = stays.filter(is_person(F.col("patient_id")) & F.col("date_of_admission").isNotNull())
-    days = arrivals.select("patient_id", F.unix_date("date_of_admission").alias("day"))
-    return days.groupBy("patient_id").applyInPandasWithState(_alerts(within), ALERT_SCHEMA, "days array<int>", "append", GroupStateTimeout.NoTimeout)
+    group = F.pmod(F.xxhash64("patient_id"), F.lit(GROUPS)).alias("group")
+    days = arrivals.select(group, "patient_id", F.unix_date("date_of_admission").alias("day")).groupBy("group")
+    known = "patients array<string>, days array<int>"
+    return days.applyInPandasWithState(_alerts(within), ALERT_SCHEMA, known, "append", GroupStateTimeout.NoTimeout)
 
 
 def readmission_alerts(spark: SparkSession, folder: str) -> DataFrame:
     """Read all ward stays that have arrived since the last run, append their alerts and return those that hold."""
-    root = stream_root(spark, "readmission_alerts", folder)
+    root = stream_root(spark, "readmission_alerts_grouped", folder)
     stays = read_table_stream(spark, folder, "ward_stay", DETAIL_SCHEMAS["ward_stay"])
     query = (
         alert_stream(stays)

@@ -7,6 +7,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from carecost.plans.care_sql import READMISSION_ALERTS_SQL
+from carecost.streaming import alerts
 from carecost.streaming.alerts import new_alerts, readmission_alerts
 
 from frames import assert_same_rows, duckdb_over
@@ -41,6 +42,17 @@ def test_late_stays_and_a_stop_half_way_lose_no_alert(spark, data_root, tmp_path
     assert_same_rows(found, duckdb_over(f"{data_root}/sf0.001").execute(READMISSION_ALERTS_SQL).df())
 
 
+def test_patients_of_one_group_do_not_mix(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(alerts, "GROUPS", 1)
+    for part, day in enumerate(("2020-01-01", "2020-01-11")):
+        # Made-up stays: every patient has one in the first delivery, and every tenth comes back in the second.
+        stays = spark.range(0, 50, 10 if part else 1).selectExpr("concat('P', id) AS patient_id", f"date_add(DATE'{day}', CAST(id AS int)) AS date_of_admission")
+        stays = stays.selectExpr("*", "CAST(date_of_admission AS timestamp_ntz) AS moved_in", "CAST(NULL AS timestamp_ntz) AS moved_out", "'A' AS ward_class")
+        stays.write.mode("append").parquet(f"{tmp_path}/ward_stay.parquet")
+        found = {(r.patient_id, r.days_since) for r in readmission_alerts(spark, str(tmp_path)).collect()}
+        assert found == ({(f"P{i}", 10) for i in range(0, 50, 10)} if part else set())
+
+
 def test_a_late_admission_shortens_the_gap_after_it():
     assert new_alerts(set(), {100, 120, 150}, 30) == [(120, 20)]
     assert new_alerts({100, 120, 150}, {110, 121}, 30) == [(110, 10), (120, 10), (121, 1), (150, 29)]
