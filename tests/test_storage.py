@@ -8,6 +8,7 @@ import pytest
 
 from carecost import jobs
 from carecost.plans import storage
+from carecost.sources.tables import dedupe
 
 
 def test_tables_that_fail_their_check_are_never_read(spark):
@@ -23,3 +24,10 @@ def test_tables_that_fail_their_check_are_never_read(spark):
     assert storage.read_table(spark, location).count() == 5
     storage.replace_checked(spark, spark.range(9), name, unique)
     assert storage.read_table(spark, location).count() == 9
+
+
+def test_removing_repeats_keeps_the_sessions_partitions(spark):
+    bills = spark.range(100).selectExpr("id % 50 AS bill_id", "'P1' AS patient_id", "DATE'2020-01-01' AS date_of_admission")
+    rows = dedupe(bills, "bill_id")
+    assert rows.count() == 50
+    assert rows.rdd.getNumPartitions() == int(spark.conf.get("spark.sql.shuffle.partitions"))
