@@ -31,3 +31,12 @@ def test_removing_repeats_keeps_the_sessions_partitions(spark):
     rows = dedupe(bills, "bill_id")
     assert rows.count() == 50
     assert rows.rdd.getNumPartitions() == int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def test_repeats_are_removed_by_the_sort_that_the_next_join_needs(spark, capsys):
+    """Rows that share a key but differ otherwise stay; hash tables of whole rows would take most of a task's memory."""
+    bills = spark.createDataFrame([(1, "P1"), (1, "P1"), (1, None), (1, None), (None, "P2"), (None, "P2"), (2, "P1")], "bill_id long, patient_id string")
+    rows = dedupe(bills, "bill_id")
+    assert sorted(map(str, rows.collect())) == sorted(map(str, bills.distinct().collect()))
+    rows.explain()
+    assert "HashAggregate" not in capsys.readouterr().out
