@@ -13,6 +13,8 @@ from pyspark.sql import functions as F
 from carecost.plans.storage import reuse
 
 PATTERNS_AT_A_TIME = 1024
+#: Equal rows go to FP-growth in portions of this size, so a combination that most rows have spreads over many tasks.
+PORTION = 100_000
 
 
 def _pattern_sums(patterns: np.ndarray):
@@ -31,6 +33,20 @@ def _pattern_sums(patterns: np.ndarray):
     return sums
 
 
+def transactions(combinations: DataFrame, n_conditions: int) -> DataFrame:
+    """One row of ``items``, the numbers of the present conditions, for each row that ``combinations`` counts.
+
+    Equal rows come from few portions. FP-growth sums up each task's rows in trees that it sends to one task per condition,
+    and so these trees follow the number of distinct combinations and not that of the rows.
+    """
+    held = [F.when(F.col("present").bitwiseAND(F.lit(1 << i)) != 0, F.lit(i)) for i in range(n_conditions)]
+    starts = F.explode(F.sequence(F.lit(0).cast("long"), F.col("n") - 1, F.lit(PORTION).cast("long"))).alias("start")
+    tasks = int(combinations.sparkSession.conf.get("spark.sql.shuffle.partitions"))  # else few bytes of portions go to one task
+    portions = combinations.select("present", "n", starts).repartition(tasks, "present", "start")
+    size = F.least(F.lit(PORTION), F.col("n") - F.col("start")).cast("int")
+    return portions.select(F.array_compact(F.array(*held)).alias("items"), F.explode(F.array_repeat(F.lit(0), size))).select("items")
+
+
 def common_patterns(rows: DataFrame, conditions: Sequence[str], value: str, least_percent: int = 5) -> DataFrame:
     """Sets of two or more conditions that are present together in at least ``least_percent`` of the rows.
 
@@ -44,11 +60,10 @@ def common_patterns(rows: DataFrame, conditions: Sequence[str], value: str, leas
     )
     combinations = reuse(combinations)
     total = combinations.agg(F.sum("n").alias("n"), F.sum("priced").alias("priced"), F.sum("cost").alias("cost")).first()
-    items = F.array_compact(F.array(*[F.when(F.col(c) == 1, F.lit(c)) for c in conditions])).alias("items")
     # A little less support than asked for, so that rounding loses no set; the exact counts decide below.
-    model = FPGrowth(itemsCol="items", minSupport=least_percent / 100 * (1 - 1e-9)).fit(rows.select(items))
+    model = FPGrowth(itemsCol="items", minSupport=least_percent / 100 * (1 - 1e-9)).fit(transactions(combinations, len(conditions)))
     frequent = model.freqItemsets.where(F.size("items") > 1).select("items").collect()
-    patterns = np.array([sum(bits[c] for c in r["items"]) for r in frequent], np.int64)
+    patterns = np.array([sum(1 << i for i in r["items"]) for r in frequent], np.int64)
     sums = combinations.mapInArrow(_pattern_sums(patterns), "pattern long, n double, priced double, cost double")
     sums = sums.groupBy("pattern").agg(*[F.sum(c).alias(c) for c in ("n", "priced", "cost")])
     held = [F.when(F.col("pattern").bitwiseAND(F.lit(bit)) != 0, F.lit(c)) for c, bit in bits.items()]

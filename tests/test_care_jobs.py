@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -11,7 +12,7 @@ from pyspark.sql import functions as F
 from carecost import care_jobs, jobs
 from carecost.functions import columns as C
 from carecost.functions.distributions import chi2_sf
-from carecost.operators import returns, wards
+from carecost.operators import patterns, returns, wards
 from carecost.plans import care_sql as S
 
 from frames import assert_same_rows, duckdb_over
@@ -99,3 +100,11 @@ def test_patients_are_followed_to_their_return_or_the_end(spark):
     admissions = spark.createDataFrame(rows, "patient_id string, day string").select("patient_id", F.to_date("day").alias("date_of_admission"))
     found = {r.patient_id: (r.days, r.returned) for r in returns.first_returns(admissions).collect()}
     assert found == {"a": (10, True), "b": (27, False), "c": (0, False)}
+
+
+def test_equal_admissions_reach_pattern_mining_in_few_portions(spark, monkeypatch):
+    monkeypatch.setattr(patterns, "PORTION", 10)
+    combinations = spark.createDataFrame([(0b00, 3), (0b01, 25), (0b11, 10)], "present long, n long")
+    rows = patterns.transactions(combinations, 2)
+    assert Counter(tuple(r["items"]) for r in rows.collect()) == {(): 3, (0,): 25, (0, 1): 10}
+    assert rows.rdd.getNumPartitions() == int(spark.conf.get("spark.sql.shuffle.partitions"))
