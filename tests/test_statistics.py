@@ -9,7 +9,9 @@ from __future__ import annotations
 import math
 
 import numpy as np
+import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
 from carecost.functions import distributions as D
 from carecost.operators import inference, models, profile
@@ -259,6 +261,29 @@ def test_chi2_feature_scores_match_definition(spark):
 # ----------------------------------------------------------- Shapiro-Wilk
 
 
+@pytest.mark.parametrize("buckets", [2, 3, 8, 17, 100])
+def test_values_fall_between_the_cuts_around_them(spark, buckets):
+    values = spark.range(400).selectExpr("id % 2 AS g", "CAST(pow(id % 150, 2) AS double) AS v", "1L AS __c")
+    cuts = values.groupBy("g").agg(F.percentile_approx("v", [i / buckets for i in range(1, buckets)], 10 * buckets).alias("cuts")).collect()
+    cuts = {r["g"]: r["cuts"] for r in cuts}
+    found = profile._bucketed(values, ["g"], "v", buckets)
+    assert all(r["__b"] == sum(c < r["v"] for c in cuts[r["g"]]) for r in found.collect())
+
+
+def test_rank_scores_of_many_values_are_taken_together(monkeypatch):
+    calls = []
+    monkeypatch.setattr(inference, "norm_ppf_many", lambda p: calls.append(len(p)) or D.norm_ppf_many(p))
+    monkeypatch.setattr(inference, "_RANKS_AT_A_TIME", 1000)
+    count = np.array([1, 3, 4096, 1, 1, 900] + [1] * 500)
+    start, value = np.cumsum(count) - count, np.linspace(-2, 5, len(count))
+    found = inference._score_sums.func(*map(pd.Series, (start, count, np.full(len(count), count.sum()), value)))
+    scores = D.norm_ppf_many((np.arange(1, count.sum() + 1) - 0.375) / (count.sum() + 0.25))
+    parts = np.split(scores, start[1:])
+    assert np.allclose(found["sm"], [part.sum() * v for part, v in zip(parts, value)])
+    assert np.allclose(found["smm"], [(part**2).sum() for part in parts])
+    assert sum(calls) == count.sum() and len(calls) < 10
+
+
 def test_shapiro_wilk_behaves_like_the_test(spark):
     n = 400
     normal_scores = [D.norm_ppf((i - 0.375) / (n + 0.25)) for i in range(1, n + 1)]
