@@ -18,7 +18,7 @@ from carecost.plans.merge import StoredExplorationMart, StoredPatientDimension
 from carecost.plans.reports_sql import DAILY_ADMISSION_COST_SQL
 from carecost.sources.tables import SCHEMAS, read_raw
 from carecost.streaming import jobs as stream_jobs
-from carecost.streaming.incremental import BATCH_BYTES, read_table_stream
+from carecost.streaming.incremental import BATCH_BYTES, new_rows, read_table_stream
 
 from frames import assert_same_rows, duckdb_over
 
@@ -91,6 +91,17 @@ def test_small_files_share_a_micro_batch(spark, tmp_path):
         assert len(counts) == batches and sum(counts) == 20
 
 
+def test_streams_keep_each_bill_and_amount_once_in_the_state(spark, tmp_path):
+    bills = spark.range(20).select(F.col("id").alias("bill_id"), F.lit("P1").alias("patient_id"), F.lit(None).cast("date").alias("date_of_admission"))
+    bills.unionByName(bills).write.parquet(f"{tmp_path}/bill_id.parquet")
+    spark.range(10, 25).select(F.col("id").alias("bill_id"), F.lit(1).cast("decimal(18,6)").alias("amount")).write.parquet(f"{tmp_path}/bill_amount.parquet")
+    counts = []
+    query = new_rows(spark, str(tmp_path)).writeStream.foreachBatch(lambda rows, _: counts.append(rows.count())).trigger(availableNow=True).start()
+    query.awaitTermination()
+    assert sum(counts) == 35
+    assert sum(kept["numRowsTotal"] for kept in query.lastProgress["stateOperators"]) == 35
+
+
 def _halves(spark, folder):
     """Two loads that together hold every raw row; some rows (and repeats) land in both."""
     first, second = {}, {}
