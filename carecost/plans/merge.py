@@ -10,14 +10,16 @@ same state and the same table.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from carecost.operators import cleaning
 from carecost.plans import marts, storage
-from carecost.sources.tables import SCHEMAS, RawTables, dedupe
+from carecost.sources.tables import SCHEMAS, RawTables, dedupe, drop_copies
 
 BUCKETS = 64
+#: Patient id and day of an admission as billed, kept beside the mart's columns to find its row again.
+BILLED_AS = ("billed_patient", "billed_day")
 
 
 def _bucket(col: str, buckets: int = BUCKETS):
@@ -37,6 +39,17 @@ def _semi(df: DataFrame, keys: DataFrame, pid: str = "patient_id", day: str = "d
     return df.join(k, cond, "left_semi")
 
 
+def _contents(load: dict[str, DataFrame]) -> str:
+    """Row counts and sums of two row hashes per table; loads of the same rows in any order agree."""
+    found = []
+    for name in sorted(load):
+        columns = SCHEMAS[name].names
+        # A hash passes over NULLs, so it is told where they are.
+        sums = [F.sum(F.xxhash64(F.lit(seed), *columns, *[F.col(c).isNull() for c in columns]).cast("decimal(20,0)")) for seed in (1, 2)]
+        found.append(f"{name}:{[str(value) for value in load[name].agg(F.count(F.lit(1)), *sums).first()]}")
+    return " ".join(found)
+
+
 def _write_buckets(df: DataFrame, location: str) -> None:
     """Write new versions of the buckets present in ``df``, each by one task, so a bucket is one file.
 
@@ -45,6 +58,18 @@ def _write_buckets(df: DataFrame, location: str) -> None:
     storage.write_table(df.repartition("bucket"), location, ["bucket"])
 
 
+def _bucketed_mart(tables: RawTables, buckets: int) -> DataFrame:
+    """Exploration mart with its admissions as billed and their buckets."""
+    return marts.exploration_frame(tables, billed_as=BILLED_AS).withColumn("bucket", _bucket(BILLED_AS[0], buckets))
+
+
+def _newest(stored: DataFrame, merged: DataFrame) -> DataFrame:
+    """The merged rows, and the stored rows of admissions that have none; one shuffle brings a bucket to one task."""
+    rows = stored.withColumn("__new", F.lit(0)).unionByName(merged.withColumn("__new", F.lit(1))).repartition("bucket")
+    admission = Window.partitionBy("bucket", *BILLED_AS)
+    return rows.withColumn("__newest", F.max("__new").over(admission)).filter("__new = __newest").drop("__new", "__newest")
+
+
 def _stored(spark: SparkSession, location: str) -> DataFrame:
     table = storage.read_buckets(spark, location)
     if table is None:
@@ -55,8 +80,9 @@ def _stored(spark: SparkSession, location: str) -> DataFrame:
 class StoredExplorationMart:
     """An exploration mart kept current by merging loads of raw rows.
 
-    Layout under ``location``: ``state/<table>/load=<id>`` for raw rows and
-    ``mart`` for the bucketed mart (bucket = hash of the billing patient id).
+    Layout under ``location``: ``state/<table>/load=<id>`` for raw rows,
+    ``mart`` for the bucketed mart (bucket = hash of the billing patient id)
+    and ``log`` for the loads begun and merged.
     """
 
     def __init__(self, spark: SparkSession, location: str, buckets: int = BUCKETS):
@@ -64,6 +90,7 @@ class StoredExplorationMart:
         self.location = location.rstrip("/")
         self.buckets = buckets
         self.mart_path = f"{self.location}/mart"
+        self.log_path = f"{self.location}/log"
 
     def _state_path(self, name: str) -> str:
         return f"{self.location}/state/{name}"
@@ -75,6 +102,18 @@ class StoredExplorationMart:
             return self.spark.createDataFrame([], SCHEMAS[name])
         return self.spark.read.schema(SCHEMAS[name]).parquet(path).select(*SCHEMAS[name].names)
 
+    def _log(self, load_id: str, contents: str | None) -> None:
+        """Note that a load is begun (no contents) or merged."""
+        step = self.spark.read.parquet(self.log_path).count() if _exists(self.spark, self.log_path) else 0
+        self.spark.createDataFrame([(load_id, step, contents)], "load_id string, step long, contents string").coalesce(1).write.mode("append").parquet(self.log_path)
+
+    def _is_merged(self, load_id: str, contents: str) -> bool:
+        """Whether the last merge of this load id was of the same rows and came to its end."""
+        if not _exists(self.spark, self.log_path):
+            return False
+        last = self.spark.read.parquet(self.log_path).filter(F.col("load_id") == load_id).orderBy(F.desc("step")).first()
+        return last is not None and last["contents"] == contents
+
     def _touched(self, load: dict[str, DataFrame]) -> DataFrame:
         """Admission keys whose mart rows a load may change; some may have no bill."""
         day, bills = "date_of_admission", self._loaded("bill_id")
@@ -95,34 +134,42 @@ class StoredExplorationMart:
         """Merge one load of raw rows (any of the four tables) and return the stored mart.
 
         Rows of earlier loads are cut to the touched admissions before repeats are removed and tables joined, so
-        only these are shuffled.
+        only these are shuffled. A load that was merged before is known by its rows and changes nothing.
         """
         if not load:
             return self.current()
+        contents = _contents(load)
+        if self._is_merged(load_id, contents):
+            return self.current()
+        self._log(load_id, None)
         for name, df in load.items():
             df.select(*SCHEMAS[name].names).write.mode("overwrite").parquet(f"{self._state_path(name)}/load={load_id}")
+        if storage.latest_version(self.spark, self.mart_path) is None:
+            # There is no mart yet, so every admission is new.
+            _write_buckets(_bucketed_mart(RawTables(lambda name: dedupe(self._loaded(name), name)), self.buckets), self.mart_path)
+        else:
+            self._merge_touched({name: self.spark.read.schema(SCHEMAS[name]).parquet(f"{self._state_path(name)}/load={load_id}") for name in load})
+        self._log(load_id, contents)
+        return self.current()
+
+    def _merge_touched(self, load: dict[str, DataFrame]) -> None:
+        """Compute the touched admissions anew and put them in the place of their stored rows."""
         touched = storage.reuse(self._touched(load))
-        bills = storage.reuse(_semi(self._loaded("bill_id"), touched).distinct())
-        scoped = {
-            "bill_id": bills,
-            "bill_amount": self._loaded("bill_amount").join(bills, "bill_id", "left_semi"),
-            "demographics": self._loaded("demographics").join(touched, "patient_id", "left_semi"),
-            "clinical_data": _semi(self._loaded("clinical_data"), touched, "id"),
+        bills = storage.reuse(_semi(self._loaded("bill_id"), touched))
+        days = touched.withColumnRenamed("patient_id", "id")
+        tables = {
+            "bill_id": lambda: dedupe(bills, "bill_id"),
+            "bill_amount": lambda: drop_copies(self._loaded("bill_amount").join(bills, "bill_id", "left_semi"), "bill_amount"),
+            "demographics": lambda: drop_copies(self._loaded("demographics").join(touched, "patient_id", "left_semi"), "demographics"),
+            "clinical_data": lambda: drop_copies(self._loaded("clinical_data").join(days, ["id", "date_of_admission"], "left_semi"), "clinical_data"),
         }
-        tables = RawTables(lambda name: dedupe(scoped[name], name))
-        merged = self._with_bucket(marts.exploration_frame(tables), bills)
+        merged = _bucketed_mart(RawTables(lambda name: tables[name]()), self.buckets)
         ids = [r["bucket"] for r in bills.select(_bucket("patient_id", self.buckets).alias("bucket")).distinct().collect()]
         stored = storage.read_buckets(self.spark, self.mart_path, only=ids)
-        if stored is not None:
-            # A stored row belongs to the admission of the bill that its id_ names.
-            merged = merged.unionByName(stored.join(bills.select(F.col("bill_id").alias("id_")), "id_", "left_anti"))
-        _write_buckets(merged, self.mart_path)
-        return self.current()
-
-    def _with_bucket(self, mart: DataFrame, bills: DataFrame) -> DataFrame:
-        owner = bills.select(F.col("bill_id").alias("__id"), F.col("patient_id").alias("__pid"))
-        joined = mart.join(owner, mart["id_"] == owner["__id"], "left")
-        return joined.select(*marts.EXPLORATION_COLUMNS, _bucket("__pid", self.buckets).alias("bucket"))
+        if stored is None:
+            _write_buckets(merged, self.mart_path)
+        else:
+            storage.write_table(_newest(stored.select(merged.columns), merged), self.mart_path, ["bucket"])
 
     def current(self) -> DataFrame:
         """The stored mart (the 40 exploration columns)."""

@@ -125,6 +125,19 @@ def test_merged_mart_equals_rebuilt_mart(spark, data_root):
     assert_same_rows(replayed.select(*expected.columns).toPandas(), expected)
 
 
+def test_repeated_load_writes_nothing_and_changed_load_is_merged(spark, data_root):
+    first, second = _halves(spark, f"{data_root}/sf0.001")
+    stored = StoredExplorationMart(spark, f"{storage.shared_dir(spark)}/repeat-{uuid.uuid4().hex}", buckets=4)
+    stored.merge("one", first)
+    version = storage.latest_version(spark, stored.mart_path)
+    stored.merge("one", {name: rows.repartition(3) for name, rows in first.items()})
+    assert storage.latest_version(spark, stored.mart_path) == version
+    bill = first["bill_id"].filter("patient_id is not null").limit(1).withColumn("bill_id", F.lit(10**15))
+    late = {"bill_id": bill}
+    assert stored.merge("two", late).filter(F.col("id_") == 10**15).count() == 1
+    assert storage.latest_version(spark, stored.mart_path) != version
+
+
 def _stops_before_commit(df, location, partition_by):
     """A write whose job ends after its files are there and before its commit marker is."""
     unmarked = df.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false")
