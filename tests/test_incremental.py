@@ -6,6 +6,7 @@ Each is also re-run to show that a second pass over the same input changes nothi
 from __future__ import annotations
 
 import uuid
+from pathlib import Path
 
 import duckdb
 import pytest
@@ -18,7 +19,7 @@ from carecost.plans.merge import StoredExplorationMart, StoredPatientDimension
 from carecost.plans.reports_sql import DAILY_ADMISSION_COST_SQL
 from carecost.sources.tables import SCHEMAS, read_raw
 from carecost.streaming import jobs as stream_jobs
-from carecost.streaming.incremental import BATCH_BYTES, new_rows, read_table_stream
+from carecost.streaming.incremental import BATCH_BYTES, new_rows, read_table_stream, stream_root
 
 from frames import assert_same_rows, duckdb_over
 
@@ -39,6 +40,17 @@ def test_stream_equals_batch_and_resumes(spark, data_root, name, stream_job, bat
     assert_same_rows(again, expected)
 
 
+def test_stream_state_has_no_more_partitions_than_buckets(spark, data_root, tmp_path):
+    """Every partition of the state costs files and time in each micro-batch; the session keeps its own setting."""
+    for name in ("bill_id", "bill_amount"):
+        (tmp_path / f"{name}.parquet").symlink_to(f"{data_root}/sf0.001/{name}.parquet")
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    stream_jobs.patient_year_totals_stream(spark, str(tmp_path), buckets=3)
+    state = Path(stream_root(spark, "patient_year_totals", str(tmp_path)).removeprefix("file:")) / "checkpoint/state/0"
+    assert sorted(part.name for part in state.iterdir() if part.name.isdigit()) == ["0", "1", "2"]
+    assert spark.conf.get("spark.sql.shuffle.partitions") == before
+
+
 def test_streams_survive_late_bills_new_ids_and_a_stop(spark, data_root, tmp_path, monkeypatch):
     """Files in reverse order bring early bills late, and amounts before their bills; later bills change an admission's id."""
     source = duckdb.connect()
